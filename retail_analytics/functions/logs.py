@@ -66,3 +66,10 @@ def logged_time_utc(line: Column) -> Column:
     )
     offset = F.when(part(7) == "-", -1).otherwise(1) * (part(8).cast("int") * 60 + part(9).cast("int"))
     return F.when(inside.rlike(_LOG_TIME), F.timestamp_add("MINUTE", -offset, wall))
+
+
+def hour_start(ts: Column) -> Column:
+    """The start of the hour of a ``timestamp_ntz``, without passing through a zone."""
+    return F.make_timestamp_ntz(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
+    )

@@ -1,8 +1,10 @@
 """Where jobs keep the tables they write.
 
 Jobs write results, quarantines and streaming checkpoints under the shared folder the
-cluster names in ``spark.checkpoint.dir``. The folder is read from the session; the
-library never invents a machine-local location.
+cluster names in ``spark.checkpoint.dir``. The folder is read from the session; when
+the session names none, the session's table warehouse (``spark.sql.warehouse.dir``)
+is used, since that is where the cluster keeps tables. The library never invents a
+machine-local location.
 """
 
 from __future__ import annotations
@@ -11,8 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def results_root(spark: SparkSession) -> str:
-    """The shared folder for written tables: ``spark.checkpoint.dir`` of the session."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared folder for written tables: ``spark.checkpoint.dir`` of the session,
+    else its checkpoint directory, else its table warehouse."""
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir", None)
+    )
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set: configure a shared folder that every "
