@@ -17,13 +17,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TRIM = 5  # characters cut from the end of each line before taking the last token
-# A non-space, whitespace, then the last token: each failed start costs O(1), so very
-# long paths do not make the search quadratic.
-_LAST_TOKEN = r"(?U)\S\s+(\S+)\s*\z"
+# Matched against the reversed cut text: optional trailing whitespace, the last token,
+# whitespace and one more non-space. Anchored at the start, so only the end of the line
+# is ever examined, however long its path is.
+_LAST_TOKEN_REVERSED = r"(?U)^\s*(\S+)\s+\S"
 MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec"  # English month abbreviations
-_LOG_TIME = (
-    r"^(\d{2})/(" + MONTHS.replace(" ", "|") + r")/(\d{4}):(\d{2}):(\d{2}):(\d{2}) ([+-])(\d{2})(\d{2})\z"
-)
+_LOG_TIME = r"^\d{2}/(?:" + MONTHS.replace(" ", "|") + r")/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}\z"
 
 
 def cut_line(line: Column, trim: int = TRIM) -> Column:
@@ -32,13 +31,14 @@ def cut_line(line: Column, trim: int = TRIM) -> Column:
 
 def last_token(line: Column, trim: int = TRIM) -> Column:
     """The user agent token, or NULL when fewer than two tokens survive the cut."""
-    token = F.regexp_extract(cut_line(line, trim), _LAST_TOKEN, 1)
-    return F.when(token != "", token)
+    token = F.reverse(F.regexp_extract(F.reverse(cut_line(line, trim)), _LAST_TOKEN_REVERSED, 1))
+    return F.nullif(token, F.lit(""))
 
 
-def request_fields(line: Column, trim: int = TRIM) -> dict[str, Column]:
-    """``ip``, ``user_agent`` and ``valid`` of a log line; NULL fields when invalid."""
-    token = last_token(line, trim)
+def request_fields(line: Column, token: Column) -> dict[str, Column]:
+    """``ip``, ``user_agent`` and ``valid`` of a log line given its ``last_token``;
+    NULL fields when invalid. Pass the token as a computed column so the regular
+    expression runs once per line."""
     valid = F.coalesce((F.instr(line, " ") > 0) & token.isNotNull(), F.lit(False))
     return {
         "ip": F.when(valid, F.substring_index(line, " ", 1)),
@@ -47,25 +47,29 @@ def request_fields(line: Column, trim: int = TRIM) -> dict[str, Column]:
     }
 
 
-def logged_time_utc(line: Column) -> Column:
-    """The logged time of a line converted to UTC, or NULL when missing or malformed.
+def logged_time_text(line: Column) -> Column:
+    """The text between the first ``[`` and the next ``]``."""
+    return F.regexp_extract(line, r"\[([^\]]*)\]", 1)
 
-    The time is the text between the first ``[`` and the next ``]``, in the form
-    ``dd/Mon/yyyy:HH:MM:SS +hhmm``. The wall time is built without a zone and the
-    offset subtracted, so the result does not depend on the session time zone.
+
+def logged_time_utc(text: Column) -> Column:
+    """A ``logged_time_text`` converted to UTC, or NULL when malformed.
+
+    The text must be exactly ``dd/Mon/yyyy:HH:MM:SS +hhmm``, a fixed-width form, so
+    after one shape test the fields are read by position. The wall time is built
+    without a zone and the offset subtracted, so the result does not depend on the
+    session time zone.
     """
-    inside = F.regexp_extract(line, r"\[([^\]]*)\]", 1)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(inside, _LOG_TIME, i)
+    def num(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).try_cast("int")
 
-    month = (F.instr(F.lit(MONTHS), part(2)) + 3) / 4
+    month = (F.instr(F.lit(MONTHS), F.substring(text, 4, 3)) + 3) / 4
     wall = F.try_make_timestamp_ntz(
-        part(3).cast("int"), month.cast("int"), part(1).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), part(6).cast("decimal(8,6)"),
+        num(8, 4), month.cast("int"), num(1, 2), num(13, 2), num(16, 2), num(19, 2).cast("decimal(8,6)")
     )
-    offset = F.when(part(7) == "-", -1).otherwise(1) * (part(8).cast("int") * 60 + part(9).cast("int"))
-    return F.when(inside.rlike(_LOG_TIME), F.timestamp_add("MINUTE", -offset, wall))
+    offset = F.when(F.substring(text, 22, 1) == "-", -1).otherwise(1) * (num(23, 2) * 60 + num(25, 2))
+    return F.when(text.rlike(_LOG_TIME), F.timestamp_add("MINUTE", -offset, wall))
 
 
 def hour_start(ts: Column) -> Column:

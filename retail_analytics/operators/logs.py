@@ -12,12 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_analytics.functions.logs import request_fields
+from retail_analytics.functions.logs import last_token, request_fields
+
+_TOKEN = "_last_token"
 
 
 def parse_requests(log: DataFrame) -> DataFrame:
-    """Each line with its ``ip``, ``user_agent`` and ``valid`` flag; NULLs when invalid."""
-    return log.withColumns(request_fields(F.col("line")))
+    """Each line with its ``ip``, ``user_agent`` and ``valid`` flag; NULLs when invalid.
+
+    The token is its own projection so its regular expression runs once per line;
+    the optimizer keeps a non-trivial expression that is used several times in a
+    separate projection rather than copying it.
+    """
+    tokens = log.withColumn(_TOKEN, last_token(F.col("line")))
+    return tokens.withColumns(request_fields(F.col("line"), F.col(_TOKEN))).drop(_TOKEN)
 
 
 def valid_requests(log: DataFrame) -> DataFrame:
@@ -78,7 +86,7 @@ def rejects_by_file(log: DataFrame) -> DataFrame:
     )
 
 
-def distinct_counts_approx(log: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_counts_approx(log: DataFrame, rsd: float = 0.015) -> DataFrame:
     """Exact request count with HyperLogLog++ estimates of distinct addresses and
     browsers; ``rsd`` is the relative standard deviation of the estimates."""
     return parse_requests(log).agg(

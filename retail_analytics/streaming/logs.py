@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from retail_analytics.functions.logs import hour_start, logged_time_utc
+from retail_analytics.functions.logs import hour_start, logged_time_text, logged_time_utc
 from retail_analytics.operators import logs as lg
 from retail_analytics.plans.logs import PARSED_LOG_SQL
 from retail_analytics.sources.tables import stream_table
@@ -59,7 +59,10 @@ def log_requests_per_hour_stream(
 ) -> DataFrame:
     """Valid requests per UTC hour of their logged time; late lines still count."""
     valid = lg.valid_requests(_lines(spark, tables_dir, max_files_per_trigger))
-    hours = valid.select(hour_start(logged_time_utc(F.col("line"))).alias("hour_start"))
+    # One projection per step, so each parsed value is computed once and reused.
+    texts = valid.select(logged_time_text(F.col("line")).alias("logged"))
+    times = texts.select(logged_time_utc(F.col("logged")).alias("logged_utc"))
+    hours = times.select(hour_start(F.col("logged_utc")).alias("hour_start"))
     hours = hours.filter(F.col("hour_start").isNotNull())
     return _counted(spark, tables_dir, "log_requests_per_hour", hours, "hour_start", TimestampNTZType())
 
