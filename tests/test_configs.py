@@ -115,3 +115,33 @@ def test_undecodable_and_line_endings(spark, folder):
         crlf = c.count(b"\r\n")
         ends.append((h, len(c), crlf, c.count(b"\n") - crlf, c.count(b"\r") - crlf, c[-1:] in (b"\n", b"\r")))
     assert_same(rows_of(jobs.config_line_endings(spark, folder)), _norm(ends))
+
+
+def _account_names(content: str):
+    pieces = content.split("\n")
+    if pieces and pieces[-1] == "":
+        pieces.pop()
+    names = []
+    for p in pieces:
+        p = p[:-1] if p.endswith("\r") else p
+        tokens = p.split(":", 1)[0].split()
+        names.append(tokens[0] if tokens else None)
+    return names
+
+
+def test_host_fleet_report(spark, folder):
+    from retail_analytics.plans import hosts
+
+    accounts = pq.read_table(os.path.join(folder, "account_files.parquet")).to_pylist()
+    ksa = {r["host"]: int("cblock" in _account_names(r["content"])) for r in accounts}
+    cfg = {}
+    for h, c in _files(folder):
+        lines = ref.decode(c)
+        if lines is None:
+            cfg[h] = (True, False, None, None)
+        else:
+            cfg[h] = (True, True, sum(ref.blankable(t, e) for t, e in lines), ref.needs_defaults(lines))
+    expected = [
+        (h, ksa.get(h), *cfg.get(h, (False, None, None, None))) for h in set(ksa) | set(cfg)
+    ]
+    assert_same(rows_of(hosts.host_fleet_report(spark, folder)), _norm(expected))

@@ -47,6 +47,7 @@ def test_legacy_layout_keeps_cell_in_series(spark):
 
 
 def test_log_lines(spark):
+    # Made-up log lines for the test, including malformed ones.
     cases = [
         ('10.0.0.1 - "Mozilla/5.0 Safari/537.36" "-"', "10.0.0.1", "Safari/537.36"),
         ('10.0.0.1 - "Mozilla/5.0 Safari/537.36"', "10.0.0.1", "Safari/53"),
@@ -65,6 +66,7 @@ def test_log_lines(spark):
 
 
 def test_logged_time(spark):
+    # Made-up log lines for the test.
     lines = [
         "a - - [06/May/2026:14:06:18 +0300] x",
         "a - - [06/May/2026:00:30:00 +0530] x",

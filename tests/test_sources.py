@@ -17,6 +17,7 @@ from retail_analytics.sources.tables import load_table, schema
 
 def test_text_log_keeps_blank_lines_and_all_line_ends(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # A made-up log for the test, with blank, garbage and CR-ended lines.
     with open(os.path.join(folder, "a.log"), "wb") as f:
         f.write(b'1.1.1.1 - "agent/1" "-"\n\n2.2.2.2 - "agent/2" "-"\r\ngarbage\r3.3.3.3 - "agent/1" "-"')
     log = read_log(spark, folder)
