@@ -59,21 +59,28 @@ def log_requests_per_hour_stream(
 ) -> DataFrame:
     """Valid requests per UTC hour of their logged time; late lines still count."""
     valid = lg.valid_requests(_lines(spark, tables_dir, max_files_per_trigger))
-    # One projection per step, so each parsed value is computed once and reused.
+    # One projection per step, so each parsed value is computed once and reused. Lines
+    # with a malformed time are counted under a NULL hour, which the read drops: a
+    # filter here would be pushed below the projections and repeat the parsing in it.
     texts = valid.select(logged_time_text(F.col("line")).alias("logged"))
     times = texts.select(logged_time_utc(F.col("logged")).alias("logged_utc"))
     hours = times.select(hour_start(F.col("logged_utc")).alias("hour_start"))
-    hours = hours.filter(F.col("hour_start").isNotNull())
-    return _counted(spark, tables_dir, "log_requests_per_hour", hours, "hour_start", TimestampNTZType())
+    counts = _counted(spark, tables_dir, "log_requests_per_hour", hours, "hour_start", TimestampNTZType())
+    return counts.filter(F.col("hour_start").isNotNull())
 
 
 def _summary_parts(batch: DataFrame):
+    """One pass over a micro-batch: every line counts as a request, and each valid line
+    adds its address and browser token. Partial aggregation collapses repeats before
+    the shuffle."""
     parsed = lg.parse_requests(batch)
-    return [
-        ("requests", parsed.agg(F.count(F.lit(1)).alias("requests"))),
-        ("addresses", parsed.filter("valid").select(F.col("ip").alias("value")).distinct()),
-        ("browsers", parsed.filter("valid").select(F.col("user_agent").alias("value")).distinct()),
-    ]
+    parts = F.array(
+        F.struct(F.lit("requests").alias("part"), F.lit(None).cast("string").alias("value")),
+        F.struct(F.lit("addresses").alias("part"), F.col("ip").alias("value")),
+        F.struct(F.lit("browsers").alias("part"), F.col("user_agent").alias("value")),
+    )
+    rows = parsed.select(F.inline(F.filter(parts, lambda x: (x["part"] == "requests") | x["value"].isNotNull())))
+    return [("parts", rows.groupBy("part", "value").agg(F.count(F.lit(1)).alias("n")))]
 
 
 def log_summary_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -81,15 +88,12 @@ def log_summary_stream(spark: SparkSession, tables_dir: str, max_files_per_trigg
     folder = stream_folder(spark, "log_summary", tables_dir)
     lines = _lines(spark, tables_dir, max_files_per_trigger)
     run(lines.writeStream.foreachBatch(batch_sink(f"{folder}/sink", _summary_parts)), f"{folder}/checkpoint")
-
-    value = StructType([StructField("value", StringType(), True)])
-    counts = read_batches(spark, f"{folder}/sink/requests", StructType([StructField("requests", LongType(), True)]))
-    parts = counts.select(F.lit("requests").alias("part"), "requests", F.lit(None).cast("string").alias("value"))
-    for name in ("addresses", "browsers"):
-        seen = read_batches(spark, f"{folder}/sink/{name}", value)
-        parts = parts.unionByName(seen.select(F.lit(name).alias("part"), F.lit(None).cast("bigint").alias("requests"), "value"))
+    schema = StructType([
+        StructField("part", StringType(), True), StructField("value", StringType(), True), StructField("n", LongType(), True),
+    ])
+    parts = read_batches(spark, f"{folder}/sink/parts", schema)
     return parts.agg(
-        F.coalesce(F.sum("requests"), F.lit(0)).cast("bigint").alias("requests"),
+        F.coalesce(F.sum(F.when(F.col("part") == "requests", F.col("n"))), F.lit(0)).cast("bigint").alias("requests"),
         F.count_distinct(F.when(F.col("part") == "addresses", F.col("value"))).alias("distinct_addresses"),
         F.count_distinct(F.when(F.col("part") == "browsers", F.col("value"))).alias("distinct_browsers"),
     )
