@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_analytics.functions import configs as rules
-from retail_analytics.functions.charset import has_undefined_byte, undefined_byte_count
+from retail_analytics.functions.charset import decode_cp1251, has_undefined_byte, undefined_byte_count
 
 
 def undecodable_files(files: DataFrame) -> DataFrame:
@@ -44,8 +44,21 @@ def explode_lines(file_lines_df: DataFrame) -> DataFrame:
 
 
 def config_lines(files: DataFrame) -> DataFrame:
-    """Numbered lines of every decodable file."""
-    return explode_lines(file_lines(files))
+    """Numbered lines of every decodable file, one row per line.
+
+    The same split as ``functions.configs.split_lines``, exploded with ``posexplode``
+    so that no per-line struct has to be built first.
+    """
+    parts = decodable_files(files).select(
+        "host", F.split(decode_cp1251(F.col("content")), rules.LINE_BREAK, -1).alias("parts")
+    )
+    pieces = parts.select("host", F.posexplode("parts").alias("pos", "line"), F.size("parts").alias("n"))
+    return pieces.filter((F.col("pos") < F.col("n") - 1) | (F.col("line") != "")).select(
+        "host",
+        (F.col("pos") + 1).cast("int").alias("line_no"),
+        "line",
+        (F.col("pos") < F.col("n") - 1).alias("has_eol"),
+    )
 
 
 def line_endings(files: DataFrame) -> DataFrame:
