@@ -105,3 +105,103 @@ def config_shift_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def config_insert_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cfg.rewritten_lines(_files(spark, tables_dir), rules.insert_defaults)
+
+
+# ------------------------------------------------------------------ reference SQL
+#
+# DuckDB has no Windows-1251 decoder, so the SQL decodes byte by byte: the content's
+# hex digits are cut into bytes and each byte is looked up in the code points below.
+
+# Code point of each byte value 0-255 in Windows-1251 (0 for the undefined 0x98),
+# from Python's standard cp1251 codec.
+_CP1251_CODE_POINTS = "[" + ",".join(
+    str(ord(bytes([b]).decode("cp1251"))) if b != 0x98 else "0" for b in range(256)
+) + "]"
+
+FILE_BYTES_SQL = "SELECT host, content, regexp_extract_all(hex(content), '..') AS b FROM config_files"
+
+CONFIG_LINES_SQL = f"""
+WITH files AS ({FILE_BYTES_SQL}),
+texts AS (SELECT host, array_to_string(list_transform(b, lambda x: chr({_CP1251_CODE_POINTS}[('0x' || x)::INTEGER + 1])), '')
+                 AS text
+          FROM files WHERE NOT list_contains(b, '98')),
+parts AS (SELECT host, regexp_split_to_array(text, '\\r\\n|\\r|\\n') AS p FROM texts),
+numbered AS (SELECT host, p, unnest(range(1, len(p) + 1)) AS i FROM parts)
+SELECT host, CAST(i AS INTEGER) AS line_no, p[i] AS line, i < len(p) AS has_eol
+FROM numbered WHERE NOT (i = len(p) AND p[i] = '')
+"""
+
+CONFIG_DECODE_SQL = CONFIG_LINES_SQL
+
+_BLANKABLE = "(strpos(line, '=') > 0 AND has_eol AND (suffix(line, '# АКЦИЯ #') OR suffix(line, 'АКЦИЯ')))"
+_KEY = "substring(line, 1, strpos(line, '=') - 1)"
+
+CONFIG_ENTRIES_SQL = f"""
+SELECT host, line_no, {_KEY} AS key, substring(line, strpos(line, '=') + 1) AS value
+FROM ({CONFIG_LINES_SQL}) WHERE strpos(line, '=') > 0
+"""
+
+CONFIG_MATCH_SQL = f"""
+SELECT * FROM (
+  SELECT host, line_no, line,
+         starts_with(line, 'PrinterFeedText') OR starts_with(line, 'PrinteredFeedText')
+           OR starts_with(line, 'PassDel') AS by_prefix,
+         has_eol AND (suffix(line, '# АКЦИЯ #') OR suffix(line, 'АКЦИЯ')) AS by_suffix
+  FROM ({CONFIG_LINES_SQL}))
+WHERE by_prefix OR by_suffix
+"""
+
+CONFIG_BLANK_VALUES_SQL = f"""
+SELECT host, line_no, CASE WHEN {_BLANKABLE} THEN {_KEY} || '=' ELSE line END AS line, has_eol,
+       {_BLANKABLE} AS changed
+FROM ({CONFIG_LINES_SQL})
+"""
+
+CONFIG_DIFF_SQL = f"""
+SELECT host, line_no, line AS old_line, {_KEY} || '=' AS new_line
+FROM ({CONFIG_LINES_SQL}) WHERE {_BLANKABLE} AND line <> {_KEY} || '='
+"""
+
+CONFIG_KEY_INVENTORY_SQL = f"""
+SELECT key, count(DISTINCT host) AS hosts, count(*) AS lines, count(DISTINCT value) AS distinct_values
+FROM ({CONFIG_ENTRIES_SQL}) GROUP BY key
+"""
+
+CONFIG_SET_VALUES_SQL = f"""
+SELECT host, line_no,
+       CASE WHEN strpos(line, '=') = 0 THEN line
+            WHEN starts_with(line, 'PrinteredFeedText') THEN {_KEY} || '=2'
+            WHEN starts_with(line, 'PrinterFeedText1') THEN {_KEY} || '=ЗАКАЗ ОНЛАЙН'
+            WHEN starts_with(line, 'PrinterFeedText2') THEN {_KEY} || '=тел. 000-00-00'
+            WHEN starts_with(line, 'PrinterFeedText3') THEN {_KEY} || '=shop.example'
+            WHEN starts_with(line, 'PrinterFeedText4') THEN {_KEY} || '='
+            WHEN starts_with(line, 'PrinterFeedText5') THEN {_KEY} || '='
+            ELSE line END AS line,
+       has_eol
+FROM ({CONFIG_LINES_SQL})
+"""
+
+CONFIG_SHIFT_VALUES_SQL = f"""
+WITH l AS ({CONFIG_LINES_SQL}),
+m AS (SELECT host, line_no, {_KEY} AS key,
+             lag(substring(line, strpos(line, '=') + 1)) OVER (PARTITION BY host ORDER BY line_no) AS prev
+      FROM l WHERE strpos(line, '=') > 0 AND starts_with(line, 'PrinterFeedText'))
+SELECT l.host, l.line_no, CASE WHEN m.prev IS NOT NULL THEN m.key || '=' || m.prev ELSE l.line END AS line, l.has_eol
+FROM l LEFT JOIN m ON m.host = l.host AND m.line_no = l.line_no
+"""
+
+CONFIG_UNDECODABLE_FILES_SQL = f"""
+SELECT host, CAST(octet_length(content) AS BIGINT) AS content_bytes,
+       CAST(len(list_filter(b, lambda x: x = '98')) AS BIGINT) AS bad_bytes
+FROM ({FILE_BYTES_SQL}) WHERE list_contains(b, '98')
+"""
+
+CONFIG_LINE_ENDINGS_SQL = f"""
+SELECT host, content_bytes, crlf, lf - crlf AS lf_only, cr - crlf AS cr_only, ends_with_eol
+FROM (SELECT host, CAST(octet_length(content) AS BIGINT) AS content_bytes,
+             CAST(len(list_filter(range(1, len(b)), lambda i: b[i] = '0D' AND b[i + 1] = '0A')) AS BIGINT) AS crlf,
+             CAST(len(list_filter(b, lambda x: x = '0A')) AS BIGINT) AS lf,
+             CAST(len(list_filter(b, lambda x: x = '0D')) AS BIGINT) AS cr,
+             coalesce(b[-1] IN ('0A', '0D'), false) AS ends_with_eol
+      FROM ({FILE_BYTES_SQL}))
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_analytics.operators import hosts as hs
+from retail_analytics.plans.configs import CONFIG_LINES_SQL, FILE_BYTES_SQL
 from retail_analytics.sources.tables import load_tables
 
 
@@ -48,3 +49,23 @@ SELECT a.host, CAST(coalesce(max(CASE WHEN n.name = 'cblock' THEN 1 ELSE 0 END),
 FROM account_files a LEFT JOIN ({ACCOUNT_NAMES_SQL}) n ON n.host = a.host
 GROUP BY a.host
 """
+
+HOST_FLEET_REPORT_SQL = f"""
+WITH per_file AS (
+  SELECT host,
+         count(*) FILTER (WHERE strpos(line, '=') > 0 AND has_eol
+                          AND (suffix(line, '# АКЦИЯ #') OR suffix(line, 'АКЦИЯ'))) AS blanked,
+         min(line_no) FILTER (WHERE starts_with(line, 'PassDel')) AS first_anchor,
+         min(line_no) FILTER (WHERE starts_with(line, 'PrinterFeedText')
+                              OR starts_with(line, 'PrinteredFeedText')) AS first_guard
+  FROM ({CONFIG_LINES_SQL}) GROUP BY host),
+cfg AS (
+  SELECT f.host, NOT list_contains(f.b, '98') AS decodable, p.blanked, p.first_anchor, p.first_guard
+  FROM ({FILE_BYTES_SQL}) f LEFT JOIN per_file p ON p.host = f.host)
+SELECT coalesce(a.host, c.host) AS host, a.ksa_type, c.host IS NOT NULL AS has_config, c.decodable,
+       CAST(CASE WHEN c.decodable THEN coalesce(c.blanked, 0) END AS INTEGER) AS lines_blanked,
+       CASE WHEN c.decodable
+            THEN c.first_anchor IS NOT NULL AND (c.first_guard IS NULL OR c.first_guard > c.first_anchor) END
+         AS needs_defaults
+FROM ({HOST_TYPE_SQL}) a FULL OUTER JOIN cfg c ON a.host = c.host
+"""

@@ -6,12 +6,12 @@ import os
 
 import pytest
 
-from retail_analytics.plans import documents, hosts, inventory, linked, logs, values
+from retail_analytics.plans import configs, documents, hosts, inventory, linked, logs, values
 from retail_analytics.streaming import logs as log_streams
 from tests.compare import assert_same, duck_rows, rows_of
 from tests.conftest import duck_connection
 
-MODULES = [inventory, linked, logs, hosts, values, documents]
+MODULES = [inventory, linked, logs, configs, hosts, values, documents]
 CASES = [
     (module.__name__.rsplit(".", 1)[-1], name)
     for module in MODULES
@@ -37,7 +37,7 @@ def con(folder):
 
 
 def test_every_query_module_has_cases():
-    assert len(CASES) >= 38
+    assert len(CASES) >= 49
 
 
 @pytest.mark.parametrize("module, name", CASES)
