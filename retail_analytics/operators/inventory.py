@@ -65,6 +65,25 @@ def sum_reserved(lines: DataFrame) -> DataFrame:
     )
 
 
+def reserved_by_status(
+    orders: DataFrame,
+    contents: DataFrame,
+    statuses: Sequence[int] = RESERVING_STATUSES,
+    kind: int = ORDINARY_KIND,
+) -> DataFrame:
+    """Per reserving status: orders with lines, order lines and the quantity they
+    reserve, so negative and positive statuses can be told apart."""
+    return (
+        reserving_order_lines(orders, contents, statuses, kind)
+        .groupBy("status")
+        .agg(
+            F.count_distinct("orders_idd").alias("orders"),
+            F.count(F.lit(1)).alias("lines"),
+            F.coalesce(F.sum("quantity"), F.lit(0)).cast("decimal(38,4)").alias("quantity"),
+        )
+    )
+
+
 def reserved_quantity(
     orders: DataFrame,
     contents: DataFrame,

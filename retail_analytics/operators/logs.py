@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_analytics.functions.logs import last_token, request_fields
+from retail_analytics.functions.logs import hour_start, last_token, logged_time_text, logged_time_utc, request_fields
 
 _TOKEN = "_last_token"
 
@@ -51,6 +51,46 @@ def log_summary(log: DataFrame) -> DataFrame:
     return parse_requests(log).agg(*_summary_aggs())
 
 
+def summary_parts(log: DataFrame, with_rejects: bool = True) -> DataFrame:
+    """The log folded into ``(part, log_file, value, n)`` rows in one pass.
+
+    Every line adds to the ``requests`` count of its file; a valid line adds its
+    address (``addresses``) and browser token (``browsers``); an invalid line adds its
+    text (``rejects``). Rows are grouped, so repeats collapse map-side into counts and
+    the result holds each distinct address, browser and rejected line once per file.
+    ``summary_from_parts`` and ``rejects_from_parts`` read the figures back.
+    """
+    parsed = parse_requests(log)
+    entries = [
+        F.struct(F.lit("requests").alias("part"), F.lit(None).cast("string").alias("value")),
+        F.struct(F.lit("addresses").alias("part"), F.col("ip").alias("value")),
+        F.struct(F.lit("browsers").alias("part"), F.col("user_agent").alias("value")),
+    ]
+    if with_rejects:
+        entries.append(
+            F.struct(F.lit("rejects").alias("part"), F.when(~F.col("valid"), F.col("line")).alias("value"))
+        )
+    kept = F.filter(F.array(*entries), lambda x: (x["part"] == "requests") | x["value"].isNotNull())
+    rows = parsed.select("log_file", F.inline(kept))
+    return rows.groupBy("part", "log_file", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def summary_from_parts(parts: DataFrame) -> DataFrame:
+    """The one-row log summary from ``summary_parts`` rows (of one or many batches)."""
+    return parts.agg(
+        F.coalesce(F.sum(F.when(F.col("part") == "requests", F.col("n"))), F.lit(0)).cast("bigint").alias("requests"),
+        F.count_distinct(F.when(F.col("part") == "addresses", F.col("value"))).alias("distinct_addresses"),
+        F.count_distinct(F.when(F.col("part") == "browsers", F.col("value"))).alias("distinct_browsers"),
+    )
+
+
+def rejects_from_parts(parts: DataFrame) -> DataFrame:
+    """Rejected lines with the number of times each occurs in its file."""
+    return parts.filter(F.col("part") == "rejects").select(
+        "log_file", F.col("value").alias("line"), F.col("n").alias("copies")
+    )
+
+
 def log_summary_by_file(log: DataFrame) -> DataFrame:
     return parse_requests(log).groupBy("log_file").agg(*_summary_aggs())
 
@@ -94,3 +134,22 @@ def distinct_counts_approx(log: DataFrame, rsd: float = 0.015) -> DataFrame:
         F.approx_count_distinct("ip", rsd).alias("approx_addresses"),
         F.approx_count_distinct("user_agent", rsd).alias("approx_browsers"),
     )
+
+
+def logged_hours(log: DataFrame) -> DataFrame:
+    """``hour_start`` (UTC) of every valid line; NULL when its logged time is malformed.
+
+    One projection per step, so each parsed value is computed once. Callers drop the
+    NULL hour after aggregating: a filter here would be pushed below the projections
+    and repeat the parsing inside it.
+    """
+    texts = valid_requests(log).select(logged_time_text(F.col("line")).alias("logged"))
+    times = texts.select(logged_time_utc(F.col("logged")).alias("logged_utc"))
+    return times.select(hour_start(F.col("logged_utc")).alias("hour_start"))
+
+
+def requests_per_hour(log: DataFrame) -> DataFrame:
+    """Valid requests per UTC hour of their logged time."""
+    counts = logged_hours(log).groupBy("hour_start").agg(F.count("hour_start").alias("requests"))
+    # The NULL hour counts 0 requests; filtering on the count is not pushed down.
+    return counts.filter(F.col("requests") > 0)

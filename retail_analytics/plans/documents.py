@@ -26,8 +26,15 @@ def write_document_layout(spark: SparkSession, tables_dir: str) -> str:
     return path
 
 
-def document_lookup(spark: SparkSession, tables_dir: str, kind: int = KIND, source_id: int = SOURCE) -> DataFrame:
-    path = write_document_layout(spark, tables_dir)
+def document_lookup(
+    spark: SparkSession, tables_dir: str, kind: int = KIND, source_id: int = SOURCE, rebuild: bool = True
+) -> DataFrame:
+    """Documents of one kind from one source order, answered from the clustered table.
+
+    With ``rebuild`` the layout is rewritten from ``skko_document`` first; many lookups
+    against the same data should build it once and pass ``rebuild=False``.
+    """
+    path = write_document_layout(spark, tables_dir) if rebuild else output_path(spark, "skko_document_by_kind_source")
     table = read_clustered(spark, path, schema("skko_document"))
     return lookup(table, kind=kind, source_id=source_id)
 

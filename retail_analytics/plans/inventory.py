@@ -68,6 +68,11 @@ def reserved_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inv.reserved_quantity(orders, contents)
 
 
+def reserved_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    orders, contents = load_tables(spark, tables_dir, "pos_orders", "order_contents")
+    return inv.reserved_by_status(orders, contents)
+
+
 def over_reserved_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
     lots, orders, contents = load_tables(spark, tables_dir, "price_list", "pos_orders", "order_contents")
     return inv.over_reserved_lots(lots, orders, contents)
@@ -180,6 +185,14 @@ WHERE {_RESERVING} AND oc.tmc_id IS NOT NULL AND oc.measure_name IS NOT NULL
 GROUP BY oc.tmc_id, oc.measure_name
 """
 
+RESERVED_BY_STATUS_SQL = f"""
+SELECT o.status, count(DISTINCT oc.orders_idd) AS orders, count(*) AS lines,
+       CAST(coalesce(sum(oc.quantity), 0) AS DECIMAL(38,4)) AS quantity
+FROM order_contents oc JOIN pos_orders o ON oc.orders_idd = o.idd
+WHERE {_RESERVING}
+GROUP BY o.status
+"""
+
 OVER_RESERVED_LOTS_SQL = f"""
 SELECT * FROM (SELECT idd, loc_warehouse_id, tmc_id, measure_name, rest, {_RESERV} AS reserv FROM price_list p)
 WHERE rest IS NOT NULL AND reserv > rest

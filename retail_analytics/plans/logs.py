@@ -17,10 +17,16 @@ TOP_K = 10  # addresses in the busiest-clients report
 
 
 def log_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests, distinct addresses and browsers; rejected lines go to quarantine."""
+    """Requests, distinct addresses and browsers; rejected lines go to quarantine.
+
+    The log is scanned once: it is folded into a small table of per-file counts,
+    distinct addresses, distinct browsers and rejected lines, from which both the
+    quarantine (each rejected line with its number of copies) and the summary are read.
+    """
     (log,) = load_tables(spark, tables_dir, "access_log")
-    write_table(lg.log_rejects(log), output_path(spark, "quarantine", "access_log_rejects"))
-    return lg.log_summary(log)
+    parts = write_table(lg.summary_parts(log), output_path(spark, "log_summary_parts"))
+    write_table(lg.rejects_from_parts(parts), output_path(spark, "quarantine", "access_log_rejects"))
+    return lg.summary_from_parts(parts)
 
 
 def log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,6 +69,12 @@ def log_summary_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lg.log_summary_by_file(log)
 
 
+def log_requests_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid requests per UTC hour of their logged time, over the whole log."""
+    (log,) = load_tables(spark, tables_dir, "access_log")
+    return lg.requests_per_hour(log)
+
+
 def log_distinct_counts_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     (log,) = load_tables(spark, tables_dir, "access_log")
     return lg.distinct_counts_approx(log)
@@ -114,3 +126,16 @@ SELECT log_file, count(*) AS requests, count(DISTINCT ip) AS distinct_addresses,
        count(DISTINCT user_agent) AS distinct_browsers
 FROM ({PARSED_LOG_SQL}) GROUP BY log_file
 """
+
+_TIME_SHAPE = (
+    "\\d{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/\\d{4}:\\d{2}:\\d{2}:\\d{2} [+-]\\d{4}"
+)
+
+LOG_REQUESTS_PER_HOUR_SQL = f"""
+SELECT hour_start, count(*) AS requests
+FROM (SELECT date_trunc('hour', timezone('UTC', try_strptime(inside, '%d/%b/%Y:%H:%M:%S %z'))) AS hour_start
+      FROM (SELECT regexp_extract(line, '\\[([^\\]]*)\\]', 1) AS inside FROM ({PARSED_LOG_SQL}) WHERE valid)
+      WHERE regexp_full_match(inside, '{_TIME_SHAPE}'))
+WHERE hour_start IS NOT NULL
+GROUP BY hour_start
+"""

@@ -6,7 +6,7 @@
   counts per key, updated rows written per micro-batch. The hourly count has no
   watermark on purpose: a line counts in the hour of its logged time however late it
   arrives, and the state is one counter per hour.
-* ``log_summary_stream``: per micro-batch, the request count and the distinct
+* ``log_summary_stream``: per micro-batch, the request counts and the distinct
   addresses and browsers seen in it; the summary over all batches is exact whatever
   the arrival order or batch boundaries.
 """
@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from retail_analytics.functions.logs import hour_start, logged_time_text, logged_time_utc
 from retail_analytics.operators import logs as lg
 from retail_analytics.plans.logs import PARSED_LOG_SQL
 from retail_analytics.sources.tables import stream_table
@@ -58,58 +57,27 @@ def log_requests_per_hour_stream(
     spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Valid requests per UTC hour of their logged time; late lines still count."""
-    valid = lg.valid_requests(_lines(spark, tables_dir, max_files_per_trigger))
-    # One projection per step, so each parsed value is computed once and reused. Lines
-    # with a malformed time are counted under a NULL hour, which the read drops: a
-    # filter here would be pushed below the projections and repeat the parsing in it.
-    texts = valid.select(logged_time_text(F.col("line")).alias("logged"))
-    times = texts.select(logged_time_utc(F.col("logged")).alias("logged_utc"))
-    hours = times.select(hour_start(F.col("logged_utc")).alias("hour_start"))
+    # Lines with a malformed time are counted under a NULL hour, which the read drops.
+    hours = lg.logged_hours(_lines(spark, tables_dir, max_files_per_trigger))
     counts = _counted(spark, tables_dir, "log_requests_per_hour", hours, "hour_start", TimestampNTZType())
     return counts.filter(F.col("hour_start").isNotNull())
 
 
 def _summary_parts(batch: DataFrame):
-    """One pass over a micro-batch: every line counts as a request, and each valid line
-    adds its address and browser token. Partial aggregation collapses repeats before
-    the shuffle."""
-    parsed = lg.parse_requests(batch)
-    parts = F.array(
-        F.struct(F.lit("requests").alias("part"), F.lit(None).cast("string").alias("value")),
-        F.struct(F.lit("addresses").alias("part"), F.col("ip").alias("value")),
-        F.struct(F.lit("browsers").alias("part"), F.col("user_agent").alias("value")),
-    )
-    rows = parsed.select(F.inline(F.filter(parts, lambda x: (x["part"] == "requests") | x["value"].isNotNull())))
-    return [("parts", rows.groupBy("part", "value").agg(F.count(F.lit(1)).alias("n")))]
+    return [("parts", lg.summary_parts(batch, with_rejects=False))]
 
 
 def log_summary_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Requests and exact distinct addresses and browsers over all arrived lines."""
+    """Requests and exact distinct addresses and browsers over all arrived lines.
+
+    Each micro-batch is folded in one pass into per-file counts and distinct values
+    (``operators.logs.summary_parts``); the summary over all batches is read from them.
+    """
     folder = stream_folder(spark, "log_summary", tables_dir)
     lines = _lines(spark, tables_dir, max_files_per_trigger)
     run(lines.writeStream.foreachBatch(batch_sink(f"{folder}/sink", _summary_parts)), f"{folder}/checkpoint")
     schema = StructType([
-        StructField("part", StringType(), True), StructField("value", StringType(), True), StructField("n", LongType(), True),
+        StructField("part", StringType(), True), StructField("log_file", StringType(), True),
+        StructField("value", StringType(), True), StructField("n", LongType(), True),
     ])
-    parts = read_batches(spark, f"{folder}/sink/parts", schema)
-    return parts.agg(
-        F.coalesce(F.sum(F.when(F.col("part") == "requests", F.col("n"))), F.lit(0)).cast("bigint").alias("requests"),
-        F.count_distinct(F.when(F.col("part") == "addresses", F.col("value"))).alias("distinct_addresses"),
-        F.count_distinct(F.when(F.col("part") == "browsers", F.col("value"))).alias("distinct_browsers"),
-    )
-
-
-# ------------------------------------------------------------------ reference SQL
-
-_TIME_SHAPE = (
-    "\\d{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/\\d{4}:\\d{2}:\\d{2}:\\d{2} [+-]\\d{4}"
-)
-
-LOG_REQUESTS_PER_HOUR_SQL = f"""
-SELECT hour_start, count(*) AS requests
-FROM (SELECT date_trunc('hour', timezone('UTC', try_strptime(inside, '%d/%b/%Y:%H:%M:%S %z'))) AS hour_start
-      FROM (SELECT regexp_extract(line, '\\[([^\\]]*)\\]', 1) AS inside FROM ({PARSED_LOG_SQL}) WHERE valid)
-      WHERE regexp_full_match(inside, '{_TIME_SHAPE}'))
-WHERE hour_start IS NOT NULL
-GROUP BY hour_start
-"""
+    return lg.summary_from_parts(read_batches(spark, f"{folder}/sink/parts", schema))

@@ -19,7 +19,7 @@ CASES = [
     if hasattr(module, f"{name.upper()}_SQL") and callable(getattr(module, name))
 ]
 STREAM_CASES = [
-    (log_streams.log_requests_per_hour_stream, log_streams.LOG_REQUESTS_PER_HOUR_SQL),
+    (log_streams.log_requests_per_hour_stream, logs.LOG_REQUESTS_PER_HOUR_SQL),
     (log_streams.log_summary_stream, logs.LOG_SUMMARY_SQL),
     (log_streams.log_requests_by_browser_stream, logs.LOG_REQUESTS_BY_BROWSER_SQL),
     (log_streams.log_rejects_stream, logs.LOG_REJECTS_SQL),
@@ -37,7 +37,7 @@ def con(folder):
 
 
 def test_every_query_module_has_cases():
-    assert len(CASES) >= 49
+    assert len(CASES) >= 51
 
 
 @pytest.mark.parametrize("module, name", CASES)
