@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from retail_analytics.functions import configs as rules
 from retail_analytics.operators import configs as cfg
 from retail_analytics.sources.configs import write_config_files
-from retail_analytics.sources.storage import output_path, write_table
+from retail_analytics.sources.storage import job_path, write_table
 from retail_analytics.sources.tables import load_tables, table_path
 
 # The value rules of the set-values job, in the order they are tried.
@@ -28,18 +28,19 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cfg.config_lines(_files(spark, tables_dir))
 
 
-def quarantine_undecodable(files: DataFrame, name: str = "config_files") -> DataFrame:
-    return write_table(cfg.undecodable_files(files), output_path(files.sparkSession, "quarantine", name))
+def quarantine_undecodable(files: DataFrame, path: str) -> DataFrame:
+    """Write the undecodable files, with their host, to the quarantine table at ``path``."""
+    return write_table(cfg.undecodable_files(files), path)
 
 
 def _rewrite_and_export(
     spark: SparkSession, tables_dir: str, files: DataFrame, rewritten: DataFrame, name: str, export_dir: str | None
 ) -> DataFrame:
-    export_dir = export_dir or output_path(spark, name, "files")
+    export_dir = export_dir or job_path(spark, name, tables_dir, "files")
     if export_dir.rstrip("/") == table_path(tables_dir, "config_files"):
         raise ValueError("the export folder must differ from the input table")
-    quarantine_undecodable(files)
-    result = write_table(rewritten, output_path(spark, name, "table"))
+    quarantine_undecodable(files, job_path(spark, name, tables_dir, "quarantine"))
+    result = write_table(rewritten, job_path(spark, name, tables_dir, "table"))
     write_config_files(result, export_dir)
     return result
 
@@ -59,7 +60,7 @@ def config_rewrite_full(spark: SparkSession, tables_dir: str, export_dir: str |
 def config_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbered lines of every decodable file; undecodable files go to quarantine."""
     files = _files(spark, tables_dir)
-    quarantine_undecodable(files)
+    quarantine_undecodable(files, job_path(spark, "config_decode", tables_dir, "quarantine"))
     return cfg.config_lines(files)
 
 

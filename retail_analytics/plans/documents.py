@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_analytics.sources.layout import lookup, read_clustered, write_clustered
-from retail_analytics.sources.storage import output_path
+from retail_analytics.sources.storage import job_path
 from retail_analytics.sources.tables import load_tables, schema
 
 KIND = 1  # document kind of the lookup
@@ -21,7 +21,7 @@ SOURCE = 2000000007  # source order of the lookup
 def write_document_layout(spark: SparkSession, tables_dir: str) -> str:
     """Write ``skko_document`` ordered by (kind, source_id) and return its path."""
     (docs,) = load_tables(spark, tables_dir, "skko_document")
-    path = output_path(spark, "skko_document_by_kind_source")
+    path = job_path(spark, "skko_document_by_kind_source", tables_dir)
     write_clustered(docs, path, ["kind", "source_id"], tie_breaker="doc_id")
     return path
 
@@ -34,7 +34,7 @@ def document_lookup(
     With ``rebuild`` the layout is rewritten from ``skko_document`` first; many lookups
     against the same data should build it once and pass ``rebuild=False``.
     """
-    path = write_document_layout(spark, tables_dir) if rebuild else output_path(spark, "skko_document_by_kind_source")
+    path = write_document_layout(spark, tables_dir) if rebuild else job_path(spark, "skko_document_by_kind_source", tables_dir)
     table = read_clustered(spark, path, schema("skko_document"))
     return lookup(table, kind=kind, source_id=source_id)
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_analytics.operators import inventory as inv
-from retail_analytics.sources.storage import output_path, write_table
+from retail_analytics.sources.storage import job_path, write_table
 from retail_analytics.sources.tables import load_tables
 
 WAREHOUSE = 1  # warehouse of the point lookups
@@ -30,7 +30,7 @@ def price_detail(spark: SparkSession, tables_dir: str, warehouse: int = WAREHOUS
 def price_detail_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price detail of every lot, written as a table (replacing an earlier run)."""
     lots, orders, contents = load_tables(spark, tables_dir, "price_list", "pos_orders", "order_contents")
-    return write_table(inv.price_detail(lots, orders, contents), output_path(spark, "price_detail_all"))
+    return write_table(inv.price_detail(lots, orders, contents), job_path(spark, "price_detail_all", tables_dir))
 
 
 def lot_decode(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from retail_analytics.operators import inventory as inv
 from retail_analytics.operators import linked as lk
 from retail_analytics.plans.inventory import ITEM, WAREHOUSE
-from retail_analytics.sources.storage import output_path, write_table
+from retail_analytics.sources.storage import job_path, write_table
 from retail_analytics.sources.tables import LOT_COLUMNS, load_tables
 
 
@@ -50,7 +50,7 @@ def cheapest_linked_lots(
 def cheapest_linked_lots_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cheapest linked lots of every item and warehouse, written as a table."""
     links, lots = load_tables(spark, tables_dir, "add_tmc", "price_list")
-    return write_table(lk.cheapest_linked_lots(links, lots), output_path(spark, "cheapest_linked_lots_all"))
+    return write_table(lk.cheapest_linked_lots(links, lots), job_path(spark, "cheapest_linked_lots_all", tables_dir))
 
 
 def linked_lots_with_reserv(spark: SparkSession, tables_dir: str) -> DataFrame:

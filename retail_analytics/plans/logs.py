@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_analytics.operators import logs as lg
-from retail_analytics.sources.storage import output_path, write_table
+from retail_analytics.sources.storage import job_path, write_table
 from retail_analytics.sources.tables import load_tables
 
 TOP_K = 10  # addresses in the busiest-clients report
@@ -24,8 +24,8 @@ def log_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine (each rejected line with its number of copies) and the summary are read.
     """
     (log,) = load_tables(spark, tables_dir, "access_log")
-    parts = write_table(lg.summary_parts(log), output_path(spark, "log_summary_parts"))
-    write_table(lg.rejects_from_parts(parts), output_path(spark, "quarantine", "access_log_rejects"))
+    parts = write_table(lg.summary_parts(log), job_path(spark, "log_summary", tables_dir, "parts"))
+    write_table(lg.rejects_from_parts(parts), job_path(spark, "log_summary", tables_dir, "quarantine"))
     return lg.summary_from_parts(parts)
 
 

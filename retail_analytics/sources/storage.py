@@ -9,6 +9,8 @@ machine-local location.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -33,6 +35,13 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([results_root(spark), "retail_analytics", *parts])
 
 
+def job_path(spark: SparkSession, job: str, source: str, *parts: str) -> str:
+    """A folder for one job's output over one source folder, so runs over different
+    sources, and different jobs, never overwrite each other."""
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    return output_path(spark, f"{job}-{digest}", *parts)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing an earlier run, and read it back.
 

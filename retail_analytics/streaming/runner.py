@@ -15,7 +15,6 @@ Sinks follow two patterns:
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,15 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
-from retail_analytics.sources.storage import output_path
+from retail_analytics.sources.storage import job_path
 
 BATCH = "batch_id"
 
 
 def stream_folder(spark: SparkSession, job: str, source: str) -> str:
     """The folder holding one job's checkpoint and sink for one source."""
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return output_path(spark, "streams", f"{job}-{digest}")
+    return job_path(spark, f"{job}_stream", source)
 
 
 def run(writer: DataStreamWriter, checkpoint: str, once: bool = True):
