@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 CONTROL_BLOCK_ACCOUNT = "cblock"  # the account that marks a control-block terminal
 
 
-def split_account_lines(content: Column) -> Column:
-    """Numbered lines of an LF-separated list: blank lines count, a CR before the LF is
-    dropped, and an empty piece after the final LF is not a line."""
-    parts = F.split(content, "\n", -1)
+def split_accounts(content: Column) -> Column:
+    """The LF-separated pieces of an account list; number them with ``number_accounts``."""
+    return F.split(content, "\n", -1)
+
+
+def number_accounts(parts: Column) -> Column:
+    """Numbered lines from ``split_accounts`` pieces held in a column: blank lines
+    count, a CR before the LF is dropped, and an empty piece after the final LF is not
+    a line. The pieces must be a column, since the lambda reads their size."""
     n = F.size(parts)
     numbered = F.transform(
         parts,

@@ -10,6 +10,11 @@ and the size of any one unit of work is one file.
 Line-level rules (``blank_line``, ``set_line_values``) are plain ``Column`` functions
 of a line; ``map_lines`` applies them to every element. Order-dependent rules
 (``shift_values``, ``insert_defaults``) fold over the lines in order.
+
+A rule reads its input more than once (a fold starts from an empty array of the input's
+type, and numbering reads the array's size inside its lambda). Apply rules to a
+*column* - one projection per step, as ``operators.configs`` does - never to a nested
+expression, or every read would recompute the whole chain before it.
 """
 
 from __future__ import annotations
@@ -19,7 +24,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from retail_analytics.functions.charset import decode_cp1251, encode_cp1251
 
 LINE_TYPE = "struct<line_no:int,line:string,has_eol:boolean>"
 LINES_TYPE = f"array<{LINE_TYPE}>"
@@ -57,9 +61,13 @@ CONTACT_LINES = (
 
 # ---------------------------------------------------------------- text <-> lines
 
-def split_lines(text: Column) -> Column:
-    """Numbered lines of ``text``."""
-    parts = F.split(text, LINE_BREAK, -1)
+def split_text(text: Column) -> Column:
+    """The pieces of ``text`` between line ends; number them with ``number_lines``."""
+    return F.split(text, LINE_BREAK, -1)
+
+
+def number_lines(parts: Column) -> Column:
+    """Numbered lines from the ``split_text`` pieces held in a column."""
     n = F.size(parts)
     numbered = F.transform(
         parts,
@@ -80,16 +88,6 @@ def join_lines(lines: Column, line_end: str = CRLF) -> Column:
     )
 
 
-def decode_lines(content: Column) -> Column:
-    """Binary Windows-1251 file content to numbered lines."""
-    return split_lines(decode_cp1251(content))
-
-
-def encode_lines(lines: Column, context: Column | None = None) -> Column:
-    """Numbered lines to Windows-1251 bytes with CR LF line ends."""
-    return encode_cp1251(join_lines(lines), context)
-
-
 def renumber(lines: Column) -> Column:
     return F.transform(
         lines,
@@ -237,13 +235,18 @@ def needs_defaults(
     return first_anchor.isNotNull() & (first_guard.isNull() | (first_guard > first_anchor))
 
 
-def full_rewrite(lines: Column) -> Column:
-    """The printer-settings rewrite, rules in order, each on the previous result:
-    shift printed lines, set the receipt mode, insert default keys, set the header line,
-    blank promotions, set the contact lines."""
-    lines = shift_values(lines, FEED_PREFIX)
-    lines = set_values(lines, RECEIPT_MODE)
-    lines = insert_defaults(lines)
-    lines = set_values(lines, HEADER_LINE)
-    lines = blank_values(lines)
-    return set_values(lines, CONTACT_LINES)
+# A rewrite is a sequence of rules, each applied to the previous one's result.
+Rule = Callable[[Column], Column]
+
+BLANK_PROMOTIONS: tuple[Rule, ...] = (blank_values,)
+
+# The printer-settings rewrite: shift printed lines, set the receipt mode, insert the
+# default keys, set the header line, blank promotions, set the contact lines.
+FULL_REWRITE: tuple[Rule, ...] = (
+    shift_values,
+    lambda lines: set_values(lines, RECEIPT_MODE),
+    insert_defaults,
+    lambda lines: set_values(lines, HEADER_LINE),
+    blank_values,
+    lambda lines: set_values(lines, CONTACT_LINES),
+)

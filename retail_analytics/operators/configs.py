@@ -11,13 +11,13 @@ Files holding byte 0x98 are not Windows-1251; they yield no lines and are listed
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_analytics.functions import configs as rules
-from retail_analytics.functions.charset import decode_cp1251, has_undefined_byte, undefined_byte_count
+from retail_analytics.functions.charset import decode_cp1251, encode_cp1251, has_undefined_byte, undefined_byte_count
 
 
 def undecodable_files(files: DataFrame) -> DataFrame:
@@ -33,9 +33,29 @@ def decodable_files(files: DataFrame) -> DataFrame:
     return files.filter(~has_undefined_byte(F.col("content")))
 
 
+def with_lines(files: DataFrame, *keep: str | Column) -> DataFrame:
+    """Decode and split each file in one projection, number its lines in the next, so
+    numbering reads the pieces as a column. Undecodable files get NULL lines."""
+    decodable = ~has_undefined_byte(F.col("content"))
+    pieces = files.select(
+        "host", *keep, F.when(decodable, rules.split_text(decode_cp1251(F.col("content")))).alias("parts")
+    )
+    names = [c for c in pieces.columns if c != "parts"]
+    return pieces.select(*names, rules.number_lines(F.col("parts")).alias("lines"))
+
+
+def apply_rules(df: DataFrame, steps: Sequence[rules.Rule]) -> DataFrame:
+    """Apply each rule to the ``lines`` column in its own projection. A rule that reads
+    its input twice then reads a column, not a copy of every earlier step."""
+    others = [c for c in df.columns if c != "lines"]
+    for step in steps:
+        df = df.select(*others, step(F.col("lines")).alias("lines"))
+    return df
+
+
 def file_lines(files: DataFrame) -> DataFrame:
     """``(host, lines)``: each decodable file as an array of numbered lines."""
-    return decodable_files(files).select("host", rules.decode_lines(F.col("content")).alias("lines"))
+    return with_lines(decodable_files(files))
 
 
 def explode_lines(file_lines_df: DataFrame) -> DataFrame:
@@ -46,7 +66,7 @@ def explode_lines(file_lines_df: DataFrame) -> DataFrame:
 def config_lines(files: DataFrame) -> DataFrame:
     """Numbered lines of every decodable file, one row per line.
 
-    The same split as ``functions.configs.split_lines``, exploded with ``posexplode``
+    The same split as ``functions.configs.number_lines``, exploded with ``posexplode``
     so that no per-line struct has to be built first.
     """
     parts = decodable_files(files).select(
@@ -79,37 +99,65 @@ def line_endings(files: DataFrame) -> DataFrame:
     )
 
 
-def rewrite_files(files: DataFrame, rewrite: Callable[[Column], Column]) -> DataFrame:
-    """``(host, content)`` of every decodable file after ``rewrite(lines) -> lines``,
+def _encoded(df: DataFrame, *keep: str) -> DataFrame:
+    """Encode the ``text`` column as Windows-1251 ``content``.
+
+    The text is its own projection: the encoder reads it twice (check, then encode),
+    and the rule chain that produced it must not run twice.
+    """
+    return df.select(*keep, encode_cp1251(F.col("text"), F.col("host")).alias("content"))
+
+
+def rewrite_files(files: DataFrame, steps: Sequence[rules.Rule]) -> DataFrame:
+    """``(host, content)`` of every decodable file after the rules ``steps``,
     re-encoded as Windows-1251 with CR LF line ends."""
-    return file_lines(files).select(
-        "host", rules.encode_lines(rewrite(F.col("lines")), F.col("host")).alias("content")
+    texts = apply_rules(file_lines(files), steps).select("host", rules.join_lines(F.col("lines")).alias("text"))
+    return _encoded(texts, "host")
+
+
+def rewrite_or_reject(files: DataFrame, steps: Sequence[rules.Rule]) -> DataFrame:
+    """Every file once: ``(host, content, content_bytes, bad_bytes)``, where ``content``
+    is the rewritten file for a decodable one and NULL for one holding byte 0x98.
+    ``rewritten_files`` and ``rejected_files`` split it."""
+    sized = with_lines(
+        files,
+        F.octet_length("content").cast("bigint").alias("content_bytes"),
+        undefined_byte_count(F.col("content")).cast("bigint").alias("bad_bytes"),
     )
+    texts = apply_rules(sized, steps).select(
+        "host", "content_bytes", "bad_bytes", rules.join_lines(F.col("lines")).alias("text")
+    )
+    return _encoded(texts, "host", "content_bytes", "bad_bytes").select("host", "content", "content_bytes", "bad_bytes")
+
+
+def rewritten_files(staged: DataFrame) -> DataFrame:
+    return staged.filter(F.col("bad_bytes") == 0).select("host", "content")
+
+
+def rejected_files(staged: DataFrame) -> DataFrame:
+    return staged.filter(F.col("bad_bytes") > 0).select("host", "content_bytes", "bad_bytes")
 
 
 def blank_promotions(files: DataFrame, suffixes: Sequence[str] = rules.PROMO_SUFFIXES) -> DataFrame:
     """The promotion-blanking rewrite of every decodable file."""
-    return rewrite_files(files, lambda lines: rules.blank_values(lines, suffixes))
+    return rewrite_files(files, [lambda lines: rules.blank_values(lines, suffixes)])
 
 
 def full_rewrite(files: DataFrame) -> DataFrame:
     """The full printer-settings rewrite of every decodable file."""
-    return rewrite_files(files, rules.full_rewrite)
+    return rewrite_files(files, rules.FULL_REWRITE)
 
 
-def rewritten_lines(files: DataFrame, rewrite: Callable[[Column], Column]) -> DataFrame:
-    """One row per line after ``rewrite``."""
-    return explode_lines(file_lines(files).select("host", rewrite(F.col("lines")).alias("lines")))
+def rewritten_lines(files: DataFrame, steps: Sequence[rules.Rule]) -> DataFrame:
+    """One row per line after the rules ``steps``."""
+    return explode_lines(apply_rules(file_lines(files), steps))
 
 
 def encode_lines(lines: DataFrame) -> DataFrame:
     """Free-standing line rows ``(host, line_no, line, has_eol)`` back to one file per
     host. Lines are grouped by host (one file's worth per group) and ordered by number."""
-    return (
-        lines.groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "line", "has_eol"))).alias("lines"))
-        .select("host", rules.encode_lines(F.col("lines"), F.col("host")).alias("content"))
-    )
+    files = lines.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("line_no", "line", "has_eol"))).alias("lines"))
+    return _encoded(files.select("host", rules.join_lines(F.col("lines")).alias("text")), "host")
 
 
 def config_entries(lines: DataFrame) -> DataFrame:

@@ -13,13 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_analytics.functions import configs as rules
-from retail_analytics.functions.accounts import CONTROL_BLOCK_ACCOUNT, account_name, split_account_lines
+from retail_analytics.functions.accounts import CONTROL_BLOCK_ACCOUNT, account_name, number_accounts, split_accounts
 from retail_analytics.functions.charset import has_undefined_byte
+from retail_analytics.operators.configs import with_lines
+
+
+def _numbered_accounts(accounts: DataFrame) -> DataFrame:
+    """``(host, lines)``; the pieces are a column before they are numbered."""
+    pieces = accounts.select("host", split_accounts(F.col("content")).alias("parts"))
+    return pieces.select("host", number_accounts(F.col("parts")).alias("lines"))
 
 
 def account_lines(accounts: DataFrame) -> DataFrame:
     """``(host, line_no, line)`` for every line of every account list."""
-    return accounts.select("host", F.inline(split_account_lines(F.col("content"))))
+    return _numbered_accounts(accounts).select("host", F.inline("lines"))
 
 
 def host_accounts(accounts: DataFrame) -> DataFrame:
@@ -35,8 +42,8 @@ def host_accounts(accounts: DataFrame) -> DataFrame:
 
 def host_type(accounts: DataFrame, marker: str = CONTROL_BLOCK_ACCOUNT) -> DataFrame:
     """1 when the host has an account named exactly ``marker``, else 0."""
-    has_marker = F.exists(split_account_lines(F.col("content")), lambda x: account_name(x["line"]) == marker)
-    return accounts.select("host", F.coalesce(has_marker, F.lit(False)).cast("int").alias("ksa_type"))
+    has_marker = F.exists(F.col("lines"), lambda x: account_name(x["line"]) == marker)
+    return _numbered_accounts(accounts).select("host", F.coalesce(has_marker, F.lit(False)).cast("int").alias("ksa_type"))
 
 
 def host_fleet_report(
@@ -50,13 +57,13 @@ def host_fleet_report(
     ``lines_blanked`` and ``needs_defaults`` from the config file (NULL without one, and
     the last two NULL for an undecodable file). One shuffle: the outer join by host.
     """
-    decodable = ~has_undefined_byte(F.col("content"))
-    lines = rules.decode_lines(F.col("content"))
+    decodable = F.col("decodable")
+    lines = F.col("lines")
     blanked = F.size(F.filter(lines, lambda x: rules.is_blankable(x["line"], x["has_eol"], suffixes)))
-    config_side = files.select(
+    config_side = with_lines(files, (~has_undefined_byte(F.col("content"))).alias("decodable")).select(
         "host",
         F.lit(True).alias("has_config"),
-        decodable.alias("decodable"),
+        "decodable",
         F.when(decodable, blanked).cast("int").alias("lines_blanked"),
         F.when(decodable, rules.needs_defaults(lines)).alias("needs_defaults"),
     )

@@ -95,16 +95,24 @@ def log_summary_by_file(log: DataFrame) -> DataFrame:
     return parse_requests(log).groupBy("log_file").agg(*_summary_aggs())
 
 
+def _valid_counts(log: DataFrame, key: str) -> DataFrame:
+    """Valid lines per ``key``. Invalid lines fall into the NULL group, whose count of
+    non-NULL keys is 0; dropping it after the aggregate, on that count, keeps the
+    filter from being pushed below the parse, where it would run the pattern again."""
+    counts = parse_requests(log).groupBy(key).agg(F.count(key).alias("requests"))
+    return counts.filter(F.col("requests") > 0)
+
+
 def log_browsers(log: DataFrame) -> DataFrame:
-    return valid_requests(log).select("user_agent").distinct()
+    return _valid_counts(log, "user_agent").select("user_agent")
 
 
 def requests_by_browser(log: DataFrame) -> DataFrame:
-    return valid_requests(log).groupBy("user_agent").agg(F.count(F.lit(1)).alias("requests"))
+    return _valid_counts(log, "user_agent")
 
 
 def requests_by_address(log: DataFrame) -> DataFrame:
-    return valid_requests(log).groupBy("ip").agg(F.count(F.lit(1)).alias("requests"))
+    return _valid_counts(log, "ip")
 
 
 def top_addresses(log: DataFrame, k: int = 10) -> DataFrame:

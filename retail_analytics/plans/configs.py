@@ -7,6 +7,8 @@ per-host files are exported to a separate folder, replacing only the hosts rewri
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_analytics.functions import configs as rules
@@ -34,27 +36,28 @@ def quarantine_undecodable(files: DataFrame, path: str) -> DataFrame:
 
 
 def _rewrite_and_export(
-    spark: SparkSession, tables_dir: str, files: DataFrame, rewritten: DataFrame, name: str, export_dir: str | None
+    spark: SparkSession, tables_dir: str, steps: Sequence[rules.Rule], name: str, export_dir: str | None
 ) -> DataFrame:
+    """Rewrite every file in one scan of the input, then quarantine and export from
+    the written result: the input is read once however many outputs follow."""
     export_dir = export_dir or job_path(spark, name, tables_dir, "files")
     if export_dir.rstrip("/") == table_path(tables_dir, "config_files"):
         raise ValueError("the export folder must differ from the input table")
-    quarantine_undecodable(files, job_path(spark, name, tables_dir, "quarantine"))
-    result = write_table(rewritten, job_path(spark, name, tables_dir, "table"))
+    staged = write_table(cfg.rewrite_or_reject(_files(spark, tables_dir), steps), job_path(spark, name, tables_dir, "table"))
+    write_table(cfg.rejected_files(staged), job_path(spark, name, tables_dir, "quarantine"))
+    result = cfg.rewritten_files(staged)
     write_config_files(result, export_dir)
     return result
 
 
 def config_rewrite(spark: SparkSession, tables_dir: str, export_dir: str | None = None) -> DataFrame:
     """Blank promotion lines in every decodable file and export the files per host."""
-    files = _files(spark, tables_dir)
-    return _rewrite_and_export(spark, tables_dir, files, cfg.blank_promotions(files), "config_rewrite", export_dir)
+    return _rewrite_and_export(spark, tables_dir, rules.BLANK_PROMOTIONS, "config_rewrite", export_dir)
 
 
 def config_rewrite_full(spark: SparkSession, tables_dir: str, export_dir: str | None = None) -> DataFrame:
     """The full printer-settings rewrite of every decodable file, exported per host."""
-    files = _files(spark, tables_dir)
-    return _rewrite_and_export(spark, tables_dir, files, cfg.full_rewrite(files), "config_rewrite_full", export_dir)
+    return _rewrite_and_export(spark, tables_dir, rules.FULL_REWRITE, "config_rewrite_full", export_dir)
 
 
 def config_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,15 +100,15 @@ def config_key_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def config_set_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cfg.rewritten_lines(_files(spark, tables_dir), lambda lines: rules.set_values(lines, SET_RULES))
+    return cfg.rewritten_lines(_files(spark, tables_dir), [lambda lines: rules.set_values(lines, SET_RULES)])
 
 
 def config_shift_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cfg.rewritten_lines(_files(spark, tables_dir), rules.shift_values)
+    return cfg.rewritten_lines(_files(spark, tables_dir), [rules.shift_values])
 
 
 def config_insert_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cfg.rewritten_lines(_files(spark, tables_dir), rules.insert_defaults)
+    return cfg.rewritten_lines(_files(spark, tables_dir), [rules.insert_defaults])
 
 
 # ------------------------------------------------------------------ reference SQL

@@ -9,23 +9,29 @@ bytes, and a host uploaded again later gets its newest file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
+from retail_analytics.functions import configs as rules
 from retail_analytics.operators import configs as cfg
 from retail_analytics.sources.configs import write_config_files
 from retail_analytics.sources.tables import stream_table
 from retail_analytics.streaming.runner import BATCH, latest_per_key, run, stream_folder
 
-REWRITTEN = StructType([StructField("host", StringType(), True), StructField("content", BinaryType(), True)])
+STAGED = StructType([
+    StructField("host", StringType(), True),
+    StructField("content", BinaryType(), True),
+    StructField("content_bytes", LongType(), True),
+    StructField("bad_bytes", LongType(), True),
+])
 
 
 def _rewrite_batch(folder: str, export_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        cfg.undecodable_files(batch).write.mode("overwrite").parquet(f"{folder}/quarantine/{BATCH}={batch_id}")
         target = f"{folder}/sink/{BATCH}={batch_id}"
-        cfg.blank_promotions(batch).write.mode("overwrite").parquet(target)
-        write_config_files(batch.sparkSession.read.schema(REWRITTEN).parquet(target), export_dir)
+        cfg.rewrite_or_reject(batch, rules.BLANK_PROMOTIONS).write.mode("overwrite").parquet(target)
+        staged = batch.sparkSession.read.schema(STAGED).parquet(target)
+        cfg.rejected_files(staged).write.mode("overwrite").parquet(f"{folder}/quarantine/{BATCH}={batch_id}")
+        write_config_files(cfg.rewritten_files(staged), export_dir)
 
     return write
 
@@ -37,4 +43,4 @@ def config_rewrite_stream(
     export_dir = export_dir or f"{folder}/files"
     files = stream_table(spark, tables_dir, "config_files", max_files_per_trigger).select("host", "content")
     run(files.writeStream.foreachBatch(_rewrite_batch(folder, export_dir)), f"{folder}/checkpoint")
-    return latest_per_key(spark, f"{folder}/sink", REWRITTEN, ["host"]).select("host", F.col("content"))
+    return cfg.rewritten_files(latest_per_key(spark, f"{folder}/sink", STAGED, ["host"]))

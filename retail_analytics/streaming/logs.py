@@ -38,29 +38,29 @@ def log_rejects_stream(spark: SparkSession, tables_dir: str, max_files_per_trigg
 
 
 def _counted(spark: SparkSession, tables_dir: str, job: str, keyed: DataFrame, key: str, key_type) -> DataFrame:
+    """Running count of non-NULL ``key`` values per key. Rows without a key fall into a
+    NULL group counting 0, dropped on read, so no filter sits in front of the parse."""
     folder = stream_folder(spark, job, tables_dir)
-    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("requests"))
+    counts = keyed.groupBy(key).agg(F.count(key).alias("requests"))
     run(counts.writeStream.outputMode("update").foreachBatch(batch_sink(f"{folder}/sink")), f"{folder}/checkpoint")
     schema = StructType([StructField(key, key_type, True), StructField("requests", LongType(), True)])
-    return latest_per_key(spark, f"{folder}/sink", schema, [key])
+    return latest_per_key(spark, f"{folder}/sink", schema, [key]).filter(F.col("requests") > 0)
 
 
 def log_requests_by_browser_stream(
     spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Requests per browser token, kept current as lines stream in."""
-    valid = lg.valid_requests(_lines(spark, tables_dir, max_files_per_trigger))
-    return _counted(spark, tables_dir, "log_requests_by_browser", valid, "user_agent", StringType())
+    parsed = lg.parse_requests(_lines(spark, tables_dir, max_files_per_trigger))
+    return _counted(spark, tables_dir, "log_requests_by_browser", parsed, "user_agent", StringType())
 
 
 def log_requests_per_hour_stream(
     spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Valid requests per UTC hour of their logged time; late lines still count."""
-    # Lines with a malformed time are counted under a NULL hour, which the read drops.
     hours = lg.logged_hours(_lines(spark, tables_dir, max_files_per_trigger))
-    counts = _counted(spark, tables_dir, "log_requests_per_hour", hours, "hour_start", TimestampNTZType())
-    return counts.filter(F.col("hour_start").isNotNull())
+    return _counted(spark, tables_dir, "log_requests_per_hour", hours, "hour_start", TimestampNTZType())
 
 
 def _summary_parts(batch: DataFrame):

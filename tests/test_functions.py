@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retail_analytics.functions import configs as rules
-from retail_analytics.functions.accounts import account_name, split_account_lines
+from retail_analytics.functions.accounts import account_name, number_accounts, split_accounts
 from retail_analytics.functions.charset import decode_cp1251, encode_cp1251
 from retail_analytics.functions.logs import hour_start, logged_time_text, logged_time_utc
 from retail_analytics.functions.lots import legacy_lot_fields, lot_fields
@@ -111,7 +111,8 @@ def test_account_names(spark):
     # Made-up account list for the test.
     content = "root:x:0\r\ncashier:x:1\n\n guest user:x:2\ncashier:x:3\n:x:4\ncblock\nlast"
     df = spark.createDataFrame([(content,)], "content string")
-    lines = df.select(F.inline(split_account_lines(F.col("content"))))
+    parts = df.select(split_accounts(F.col("content")).alias("parts"))
+    lines = parts.select(F.inline(number_accounts(F.col("parts"))))
     got = lines.select("line_no", account_name(F.col("line"))).collect()
     assert [tuple(r) for r in got] == [
         (1, "root"), (2, "cashier"), (3, None), (4, "guest"), (5, "cashier"), (6, None), (7, "cblock"), (8, "last"),
