@@ -2,8 +2,8 @@
 
 Each ``*_SQL`` constant is an independent statement of the same result in DuckDB SQL
 over the tables as views; the tests compare each job with it. The reservation SQL is
-written as the correlated subquery the procedure used, so it shares no shape with the
-Spark plan (aggregate, then left join).
+written as a correlated subquery per lot, so it shares no shape with the Spark plan
+(aggregate, then left join).
 """
 
 from __future__ import annotations

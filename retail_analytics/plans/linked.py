@@ -1,7 +1,7 @@
 """Jobs over item links: offered items, in-stock minimum prices, cheapest linked lots.
 
-The ``*_SQL`` constants restate each result in DuckDB SQL; the minimum price is the
-procedure's correlated subquery, independent of the Spark aggregate-and-join plan.
+The ``*_SQL`` constants restate each result in DuckDB SQL; the minimum price is a
+correlated subquery there, independent of the Spark aggregate-and-join plan.
 """
 
 from __future__ import annotations
