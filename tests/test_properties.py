@@ -96,3 +96,17 @@ def test_point_lookup_equals_filtered_set_wide(spark, tables_dir):
     point = rows_of(inv.price_detail(lots, orders, contents, 1, 1000042))
     wide = inv.price_detail(lots, orders, contents).filter((F.col("loc_warehouse_id") == 1) & (F.col("tmc_id") == 1000042))
     assert_same(point, rows_of(wide.drop("loc_warehouse_id")))
+
+
+def test_browser_counts_plus_rejects_are_all_lines(spark, tables_dir):
+    from retail_analytics.operators import logs as lg
+
+    log = load_table(spark, tables_dir, "access_log")
+    by_browser = lg.requests_by_browser(log).agg(F.sum("requests")).first()[0]
+    assert by_browser + lg.log_rejects(log).count() == log.count()
+
+
+def test_price_detail_keeps_every_lot(spark, tables_dir):
+    lots, orders, contents = (load_table(spark, tables_dir, n) for n in ("price_list", "pos_orders", "order_contents"))
+    detail = inv.price_detail(lots, orders, contents)
+    assert detail.count() == lots.count() == detail.select("idd").distinct().count()

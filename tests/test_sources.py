@@ -56,3 +56,15 @@ def test_clustered_layout_lookup(spark, tables_dir):
     )
     assert got == want and got
     assert lookup(table, kind=key["kind"], source_id=None).count() == 0
+
+
+def test_document_layout_is_reused_until_the_table_changes(spark, tables_dir):
+    from retail_analytics.plans import documents
+    from retail_analytics.sources.layout import is_current
+    from retail_analytics.sources.tables import table_path
+
+    path = documents.write_document_layout(spark, tables_dir, force=True)
+    assert is_current(spark, path, table_path(tables_dir, "skko_document"))
+    stamp = os.path.getmtime(os.path.join(path.removeprefix("file:"), "_SUCCESS"))
+    assert documents.write_document_layout(spark, tables_dir) == path
+    assert os.path.getmtime(os.path.join(path.removeprefix("file:"), "_SUCCESS")) == stamp
