@@ -15,7 +15,7 @@ from retail_analytics.functions import configs as rules
 from retail_analytics.operators import configs as cfg
 from retail_analytics.sources.configs import write_config_files
 from retail_analytics.sources.tables import stream_table
-from retail_analytics.streaming.runner import BATCH, latest_per_key, run, stream_folder
+from retail_analytics.streaming.runner import BATCH, COMPACT_EVERY, batch_sink, latest, latest_per_key, run, stream_folder
 
 STAGED = StructType([
     StructField("host", StringType(), True),
@@ -25,11 +25,12 @@ STAGED = StructType([
 ])
 
 
-def _rewrite_batch(folder: str, export_dir: str):
+def _rewrite_batch(folder: str, export_dir: str, compact_every: int):
+    keep = batch_sink(f"{folder}/sink", merge=latest(["host"]), compact_every=compact_every)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{folder}/sink/{BATCH}={batch_id}"
-        cfg.rewrite_or_reject(batch, rules.BLANK_PROMOTIONS).write.mode("overwrite").parquet(target)
-        staged = batch.sparkSession.read.schema(STAGED).parquet(target)
+        keep(cfg.rewrite_or_reject(batch, rules.BLANK_PROMOTIONS), batch_id)
+        staged = batch.sparkSession.read.schema(STAGED).parquet(f"{folder}/sink/{BATCH}={batch_id}")
         cfg.rejected_files(staged).write.mode("overwrite").parquet(f"{folder}/quarantine/{BATCH}={batch_id}")
         write_config_files(cfg.rewritten_files(staged), export_dir)
 
@@ -37,10 +38,14 @@ def _rewrite_batch(folder: str, export_dir: str):
 
 
 def config_rewrite_stream(
-    spark: SparkSession, tables_dir: str, export_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    export_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     folder = stream_folder(spark, "config_rewrite", tables_dir)
     export_dir = export_dir or f"{folder}/files"
     files = stream_table(spark, tables_dir, "config_files", max_files_per_trigger).select("host", "content")
-    run(files.writeStream.foreachBatch(_rewrite_batch(folder, export_dir)), f"{folder}/checkpoint")
+    run(files.writeStream.foreachBatch(_rewrite_batch(folder, export_dir, compact_every)), f"{folder}/checkpoint")
     return cfg.rewritten_files(latest_per_key(spark, f"{folder}/sink", STAGED, ["host"]))

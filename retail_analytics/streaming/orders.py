@@ -14,11 +14,11 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 
 from retail_analytics.operators.inventory import reserving_order_lines
 from retail_analytics.sources.tables import MONEY, load_table, stream_table
-from retail_analytics.streaming.runner import batch_sink, latest_per_key, run, stream_folder
+from retail_analytics.streaming.runner import COMPACT_EVERY, batch_sink, latest, latest_per_key, run, stream_folder
 
 
 def reserved_quantity_stream(
-    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY
 ) -> DataFrame:
     folder = stream_folder(spark, "reserved_quantity", tables_dir)
     contents = stream_table(spark, tables_dir, "order_contents", max_files_per_trigger)
@@ -29,7 +29,8 @@ def reserved_quantity_stream(
         .groupBy("tmc_id", "measure_name")
         .agg(F.sum("quantity").alias("reserv"))
     )
-    run(sums.writeStream.outputMode("update").foreachBatch(batch_sink(f"{folder}/sink")), f"{folder}/checkpoint")
+    sink = batch_sink(f"{folder}/sink", merge=latest(["tmc_id", "measure_name"]), compact_every=compact_every)
+    run(sums.writeStream.outputMode("update").foreachBatch(sink), f"{folder}/checkpoint")
     schema = StructType([
         StructField("tmc_id", LongType(), True),
         StructField("measure_name", StringType(), True),

@@ -44,11 +44,48 @@ def run(writer: DataStreamWriter, checkpoint: str, once: bool = True):
     return writer.trigger(processingTime="1 minute").start()
 
 
-def batch_sink(path: str, transform: Callable[[DataFrame], Sequence[tuple[str, DataFrame]]] | None = None):
+# A merge folds batch rows (with ``batch_id``) into the rows a reader needs, keeping a
+# ``batch_id`` so that merged rows can be merged again with later batches.
+Merge = Callable[[DataFrame], DataFrame]
+
+SNAPSHOTS = "_snapshots"  # hidden from table reads, since it starts with an underscore
+COMPACT_EVERY = 20  # micro-batches between snapshots
+
+
+def latest(keys: Sequence[str]) -> Merge:
+    """Keep each key's row from its latest batch."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in keys]
+        newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
+        return newest.select(*keys, *[F.col("v")[c].alias(c) for c in values])
+
+    return merge
+
+
+def summed(keys: Sequence[str], column: str) -> Merge:
+    """Add up ``column`` per key."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum(column).alias(column), F.max(BATCH).alias(BATCH))
+
+    return merge
+
+
+def batch_sink(
+    path: str,
+    transform: Callable[[DataFrame], Sequence[tuple[str, DataFrame]]] | None = None,
+    merge: Merge | dict[str, Merge] | None = None,
+    compact_every: int = COMPACT_EVERY,
+):
     """A ``foreachBatch`` function writing each micro-batch to ``path/batch_id=<n>``.
 
     With ``transform``, a batch is turned into several ``(name, DataFrame)`` outputs,
-    each written to ``path/<name>/batch_id=<n>``.
+    each written to ``path/<name>/batch_id=<n>``. With ``merge`` (one, or one per output
+    name), every ``compact_every`` batches the output is also merged into a snapshot
+    ``<output>/_snapshots/upto=<n>``; readers then read that snapshot and only the later
+    batches, so reading stays bounded however long the stream runs. Nothing is deleted,
+    and a replayed batch rewrites the same snapshot.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -56,14 +93,37 @@ def batch_sink(path: str, transform: Callable[[DataFrame], Sequence[tuple[str, D
         for name, df in outputs:
             target = f"{path}/{name}" if name else path
             df.write.mode("overwrite").parquet(f"{target}/{BATCH}={batch_id}")
+            fold = merge.get(name) if isinstance(merge, dict) else merge
+            if fold is not None and (batch_id + 1) % compact_every == 0:
+                current = current_rows(batch.sparkSession, target, df.schema, fold)
+                current.write.mode("overwrite").parquet(f"{target}/{SNAPSHOTS}/upto={batch_id}")
 
     return write
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """The newest completed snapshot of a batch sink (one with its ``_SUCCESS``)."""
+    fs, hpath = _fs(spark, f"{path}/{SNAPSHOTS}")
+    if not fs.exists(hpath):
+        return None
+    path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    done = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(path_class(status.getPath(), "_SUCCESS")):
+            done.append(int(name.removeprefix("upto=")))
+    return max(done) if done else None
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -74,9 +134,16 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(full).parquet(path)
 
 
+def current_rows(spark: SparkSession, path: str, schema: StructType, merge: Merge) -> DataFrame:
+    """The merged rows of a batch sink: its newest snapshot plus every later batch."""
+    rows = read_batches(spark, path, schema)
+    upto = _latest_snapshot(spark, path)
+    if upto is not None:
+        snapshot = spark.read.schema(rows.schema).parquet(f"{path}/{SNAPSHOTS}/upto={upto}")
+        rows = snapshot.unionByName(rows.filter(F.col(BATCH) > upto))
+    return merge(rows)
+
+
 def latest_per_key(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
     """Each key's row from the latest batch that updated it."""
-    rows = read_batches(spark, path, schema)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
-    return latest.select(*keys, *[F.col("v")[c].alias(c) for c in values])
+    return current_rows(spark, path, schema, latest(keys)).drop(BATCH)

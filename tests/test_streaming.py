@@ -7,6 +7,8 @@ final result must equal the batch job over the whole table.
 
 from __future__ import annotations
 
+import functools
+import glob
 import os
 import tempfile
 
@@ -41,12 +43,17 @@ def _hide(paths):
     return hidden
 
 
+def _compacting(job):
+    """The streaming job with a snapshot every two micro-batches."""
+    return functools.update_wrapper(functools.partial(job, compact_every=2), job)
+
+
 CASES = [
-    ("access_log", log_streams.log_summary_stream, logs.log_summary),
-    ("access_log", log_streams.log_requests_by_browser_stream, logs.log_requests_by_browser),
+    ("access_log", _compacting(log_streams.log_summary_stream), logs.log_summary),
+    ("access_log", _compacting(log_streams.log_requests_by_browser_stream), logs.log_requests_by_browser),
     ("access_log", log_streams.log_rejects_stream, logs.log_rejects),
-    ("order_contents", order_streams.reserved_quantity_stream, inventory.reserved_quantity),
-    ("config_files", config_streams.config_rewrite_stream, configs.config_rewrite),
+    ("order_contents", _compacting(order_streams.reserved_quantity_stream), inventory.reserved_quantity),
+    ("config_files", _compacting(config_streams.config_rewrite_stream), configs.config_rewrite),
 ]
 
 
@@ -74,3 +81,13 @@ def test_hourly_counts_include_late_lines(spark, tables_dir):
     streamed = rows_of(log_streams.log_requests_per_hour_stream(spark, folder, max_files_per_trigger=1))
     whole = rows_of(log_streams.log_requests_per_hour_stream(spark, tables_dir))
     assert_same(streamed, whole)
+
+
+def test_snapshots_are_written_and_used(spark, tables_dir):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _split(tables_dir, folder, "access_log", 5)
+    streamed = rows_of(log_streams.log_requests_by_browser_stream(spark, folder, max_files_per_trigger=1, compact_every=2))
+    snapshots = glob.glob(os.path.join(spark.conf.get("spark.checkpoint.dir"), "**", "_snapshots", "upto=*", "_SUCCESS"),
+                          recursive=True)
+    assert any("upto=1" in s for s in snapshots) and any("upto=3" in s for s in snapshots)
+    assert_same(streamed, rows_of(logs.log_requests_by_browser(spark, tables_dir)))
