@@ -30,16 +30,17 @@ def cut_line(line: Column, trim: int = TRIM) -> Column:
 
 
 def last_token(line: Column, trim: int = TRIM) -> Column:
-    """The user agent token, or NULL when fewer than two tokens survive the cut."""
-    token = F.reverse(F.regexp_extract(F.reverse(cut_line(line, trim)), _LAST_TOKEN_REVERSED, 1))
-    return F.nullif(token, F.lit(""))
+    """The user agent token, or the empty string when fewer than two tokens survive the
+    cut. (Empty rather than NULL: a NULL-if-empty wrapper would repeat the pattern in
+    every expression that tests it.)"""
+    return F.reverse(F.regexp_extract(F.reverse(cut_line(line, trim)), _LAST_TOKEN_REVERSED, 1))
 
 
 def request_fields(line: Column, token: Column) -> dict[str, Column]:
     """``ip``, ``user_agent`` and ``valid`` of a log line given its ``last_token``;
     NULL fields when invalid. Pass the token as a computed column so the regular
     expression runs once per line."""
-    valid = F.coalesce((F.instr(line, " ") > 0) & token.isNotNull(), F.lit(False))
+    valid = F.coalesce((F.instr(line, " ") > 0) & (token != ""), F.lit(False))
     return {
         "ip": F.when(valid, F.substring_index(line, " ", 1)),
         "user_agent": F.when(valid, token),
