@@ -91,3 +91,21 @@ def test_snapshots_are_written_and_used(spark, tables_dir):
                           recursive=True)
     assert any("upto=1" in s for s in snapshots) and any("upto=3" in s for s in snapshots)
     assert_same(streamed, rows_of(logs.log_requests_by_browser(spark, tables_dir)))
+
+
+def test_incomplete_snapshot_is_ignored(spark):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from retail_analytics.streaming.runner import batch_sink, current_rows, latest
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = StructType([StructField("k", StringType()), StructField("v", LongType())])
+    write = batch_sink(folder, merge=latest(["k"]), compact_every=2)
+    for i, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("b", 3)]]):
+        write(spark.createDataFrame(rows, schema), i)
+    # A snapshot folder left without its _SUCCESS marker, as after a crash mid-write.
+    os.makedirs(os.path.join(folder, "_snapshots", "upto=2"))
+    with open(os.path.join(folder, "_snapshots", "upto=2", "part-0.parquet"), "wb") as f:
+        f.write(b"not parquet")
+    got = sorted((r["k"], r["v"]) for r in current_rows(spark, folder, schema, latest(["k"])).collect())
+    assert got == [("a", 2), ("b", 3)]
