@@ -210,6 +210,31 @@ def shared_lot_strings(lots: DataFrame, orders: DataFrame, contents: DataFrame)
     )
 
 
+def lot_series_by_item(lots: DataFrame, orders: DataFrame, contents: DataFrame) -> DataFrame:
+    """One batch series of an item traced through the network.
+
+    Per (item, decoded series): the warehouses and lots holding it, their total stock,
+    and the quantity reserved for its lot strings. Each lot string's reservation is
+    counted once, although the price detail shows it in every warehouse holding it.
+    """
+    decoded = decode_lots(lots).filter(F.col("series").isNotNull())
+    holdings = decoded.groupBy("tmc_id", "series").agg(
+        F.count_distinct("loc_warehouse_id").alias("warehouses"),
+        F.count(F.lit(1)).alias("lots"),
+        F.coalesce(F.sum("rest"), F.lit(0)).cast("decimal(38,4)").alias("rest_total"),
+    )
+    strings = decoded.select("tmc_id", "series", "measure_name").distinct()
+    reserved = (
+        strings.join(reserved_quantity(orders, contents), ["tmc_id", "measure_name"], "inner")
+        .groupBy("tmc_id", "series")
+        .agg(F.sum("reserv").alias("reserv_total"))
+    )
+    return holdings.join(reserved, ["tmc_id", "series"], "left").select(
+        "tmc_id", "series", "warehouses", "lots", "rest_total",
+        F.coalesce(F.col("reserv_total"), F.lit(0)).cast("decimal(38,4)").alias("reserv_total"),
+    )
+
+
 def unmatched_reservations(lots: DataFrame, orders: DataFrame, contents: DataFrame) -> DataFrame:
     """Reserving order lines whose item and lot string name no stock lot."""
     keys = lots.select("tmc_id", "measure_name")

@@ -88,6 +88,11 @@ def reserved_by_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inv.reserved_by_warehouse(lots, orders, contents)
 
 
+def lot_series_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lots, orders, contents = load_tables(spark, tables_dir, "price_list", "pos_orders", "order_contents")
+    return inv.lot_series_by_item(lots, orders, contents)
+
+
 def unmatched_reservations(spark: SparkSession, tables_dir: str) -> DataFrame:
     lots, orders, contents = load_tables(spark, tables_dir, "price_list", "pos_orders", "order_contents")
     return inv.unmatched_reservations(lots, orders, contents)
@@ -212,6 +217,22 @@ FROM (SELECT loc_warehouse_id, {_RESERV} AS reserv FROM price_list p)
 GROUP BY loc_warehouse_id
 """
 
+LOT_SERIES_BY_ITEM_SQL = f"""
+WITH d AS (SELECT * FROM ({DECODED_LOTS_SQL}) WHERE series IS NOT NULL),
+h AS (SELECT tmc_id, series, count(DISTINCT loc_warehouse_id) AS warehouses, count(*) AS lots,
+             CAST(coalesce(sum(rest), 0) AS DECIMAL(38,4)) AS rest_total
+      FROM d GROUP BY tmc_id, series),
+s AS (SELECT DISTINCT tmc_id, series, measure_name FROM d),
+r AS (SELECT s.tmc_id, s.series, sum(oc.quantity) AS reserv_total
+      FROM s JOIN order_contents oc ON oc.tmc_id = s.tmc_id AND oc.measure_name = s.measure_name
+             JOIN pos_orders o ON oc.orders_idd = o.idd
+      WHERE {_RESERVING}
+      GROUP BY s.tmc_id, s.series)
+SELECT h.tmc_id, h.series, h.warehouses, h.lots, h.rest_total,
+       CAST(coalesce(r.reserv_total, 0) AS DECIMAL(38,4)) AS reserv_total
+FROM h LEFT JOIN r ON r.tmc_id = h.tmc_id AND r.series = h.series
+"""
+
 UNMATCHED_RESERVATIONS_SQL = f"""
 SELECT oc.orders_idd, oc.tmc_id, oc.measure_name, oc.quantity
 FROM order_contents oc JOIN pos_orders o ON oc.orders_idd = o.idd

@@ -37,7 +37,7 @@ def con(folder):
 
 
 def test_every_query_module_has_cases():
-    assert len(CASES) >= 51
+    assert len(CASES) >= 52
 
 
 @pytest.mark.parametrize("module, name", CASES)
