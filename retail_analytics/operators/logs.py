@@ -9,7 +9,7 @@ hot client address or a hot log file does not funnel into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_analytics.functions.logs import hour_start, last_token, logged_time_text, logged_time_utc, request_fields
@@ -121,9 +121,13 @@ def top_addresses(log: DataFrame, k: int = 10) -> DataFrame:
     The ordered limit runs as a per-partition top-k followed by one merge of at most
     k rows per partition, so only those rows ever meet in one task.
     """
-    order = [F.col("requests").desc(), F.col("ip").asc()]
-    top = requests_by_address(log).orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "ip", "requests")
+    top = requests_by_address(log).orderBy(F.col("requests").desc(), F.col("ip").asc()).limit(k)
+    # At most k rows remain; number them in the same order from one sorted array.
+    ordered = top.agg(
+        F.sort_array(F.collect_list(F.struct((-F.col("requests")).alias("order"), "ip", "requests"))).alias("top")
+    )
+    ranked = ordered.select(F.posexplode("top").alias("pos", "row"))
+    return ranked.select((F.col("pos") + 1).cast("int").alias("rank"), "row.ip", "row.requests")
 
 
 def rejects_by_file(log: DataFrame) -> DataFrame:

@@ -29,6 +29,9 @@ def test_no_python_udf_or_cartesian(spark, tables_dir, module, name):
     plan = _plan(getattr(module, name)(spark, tables_dir))
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan, f"{name}: {node}"
+    for line in plan.splitlines():
+        if "Window [" in line:
+            assert "partitionBy" in line or "PARTITION BY" in line.upper(), f"{name}: unpartitioned window"
 
 
 def test_point_lookup_pushes_filters(spark, tables_dir):
