@@ -30,12 +30,16 @@ def write_config_files(files: DataFrame, path: str) -> None:
 
     Only the hosts present in ``files`` are replaced; other hosts' files stay. Each host
     is one row, so each host folder receives exactly one file, and a rerun writes the
-    same bytes.
+    same bytes. Hosts are spread over as many tasks as the cluster runs at once, since a
+    task writes its hosts' files one after another; the count is explicit so that
+    adaptive execution does not merge the small partitions back into one.
     """
     raw = F.decode("content", "ISO-8859-1")
     body = F.when(raw.endswith(CRLF), F.substring(raw, F.lit(1), F.length(raw) - 2)).otherwise(raw)
+    tasks = max(1, files.sparkSession.sparkContext.defaultParallelism)
     (
-        files.select("host", F.encode(body, "ISO-8859-1").cast("string").alias("value"))
+        files.repartition(tasks, "host")
+        .select("host", F.encode(body, "ISO-8859-1").cast("string").alias("value"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("lineSep", CRLF)
