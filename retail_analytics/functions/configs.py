@@ -171,31 +171,44 @@ def set_values(lines: Column, rules: Sequence[tuple[str, str]]) -> Column:
     return map_lines(lines, lambda line, eol: set_line_values(line, rules))
 
 
-def _empty_like(lines: Column) -> Column:
-    return F.filter(lines, lambda x: F.lit(False))
+def _empty(element: Column) -> Column:
+    """An empty array of ``element``'s type."""
+    return F.filter(F.array(element), lambda x: F.lit(False))
 
 
 def shift_values(lines: Column, prefix: str = FEED_PREFIX) -> Column:
     """Each matching entry line but the first takes the previous match's input value.
 
     Matching lines contain ``=`` and start with ``prefix``. The first keeps its value,
-    every later one keeps its key, and the last value drops out.
+    every later one keeps its key, and the last value drops out. One pass gathers the
+    positions and values of the matches (few per file); a second maps every line, so
+    the work is linear in the file's length.
     """
 
-    def step(acc: Column, x: Column) -> Column:
-        hit = has_entry(x["line"]) & x["line"].startswith(prefix)
-        shifted = F.struct(
-            x["line_no"].alias("line_no"),
-            F.concat(entry_key(x["line"]), F.lit("="), acc["prev"]).alias("line"),
-            x["has_eol"].alias("has_eol"),
-        )
+    def hit(x: Column) -> Column:
+        return has_entry(x["line"]) & x["line"].startswith(prefix)
+
+    def gather(acc: Column, x: Column) -> Column:
         return F.struct(
-            F.when(hit, entry_value(x["line"])).otherwise(acc["prev"]).alias("prev"),
-            F.array_append(acc["out"], F.when(hit & acc["prev"].isNotNull(), shifted).otherwise(x)).alias("out"),
+            (acc["i"] + 1).alias("i"),
+            F.when(hit(x), F.array_append(acc["pos"], acc["i"])).otherwise(acc["pos"]).alias("pos"),
+            F.when(hit(x), F.array_append(acc["vals"], entry_value(x["line"]))).otherwise(acc["vals"]).alias("vals"),
         )
 
-    start = F.struct(F.lit(None).cast("string").alias("prev"), _empty_like(lines).alias("out"))
-    return F.aggregate(lines, start, step, lambda acc: acc["out"])
+    def shift(acc: Column) -> Column:
+        def line(x: Column, i: Column) -> Column:
+            rank = F.array_position(acc["pos"], i)  # 1-based among the matches, 0 otherwise
+            shifted = F.struct(
+                x["line_no"].alias("line_no"),
+                F.concat(entry_key(x["line"]), F.lit("="), F.element_at(acc["vals"], (rank - 1).cast("int"))).alias("line"),
+                x["has_eol"].alias("has_eol"),
+            )
+            return F.when(rank > 1, shifted).otherwise(x)
+
+        return F.transform(lines, line)
+
+    start = F.struct(F.lit(0).alias("i"), _empty(F.lit(0)).alias("pos"), _empty(F.lit("")).alias("vals"))
+    return F.aggregate(lines, start, gather, shift)
 
 
 def insert_defaults(
@@ -207,23 +220,28 @@ def insert_defaults(
     """Insert ``block`` before every anchor line that no guard line precedes.
 
     Only input lines count as guards, so a file with two unguarded anchors gets two
-    blocks. Inserted lines are ended; all lines are renumbered from 1.
+    blocks. Inserted lines are ended; all lines are renumbered from 1. One pass finds
+    the first guard; a second places the blocks, so the work is linear.
     """
     block_lines = F.array(
         *[F.struct(F.lit(0).alias("line_no"), F.lit(t).alias("line"), F.lit(True).alias("has_eol")) for t in block]
     )
 
-    def step(acc: Column, x: Column) -> Column:
-        insert = starts_with_any(x["line"], anchors) & ~acc["guarded"]
-        return F.struct(
-            (acc["guarded"] | starts_with_any(x["line"], guards)).alias("guarded"),
-            F.when(insert, F.concat(acc["out"], block_lines, F.array(x)))
-            .otherwise(F.array_append(acc["out"], x))
-            .alias("out"),
-        )
+    def first_guard(acc: Column, x: Column) -> Column:
+        found = F.when(starts_with_any(x["line"], guards), acc["i"])
+        return F.struct((acc["i"] + 1).alias("i"), F.coalesce(acc["guard"], found).alias("guard"))
+
+    def place(acc: Column) -> Column:
+        def line(x: Column, i: Column) -> Column:
+            unguarded = acc["guard"].isNull() | (acc["guard"] > i)
+            return F.when(starts_with_any(x["line"], anchors) & unguarded, F.concat(block_lines, F.array(x))).otherwise(
+                F.array(x)
+            )
+
+        return F.flatten(F.transform(lines, line))
 
-    start = F.struct(F.lit(False).alias("guarded"), _empty_like(lines).alias("out"))
-    return renumber(F.aggregate(lines, start, step, lambda acc: acc["out"]))
+    start = F.struct(F.lit(0).alias("i"), F.lit(None).cast("int").alias("guard"))
+    return renumber(F.aggregate(lines, start, first_guard, place))
 
 
 def needs_defaults(

@@ -110,3 +110,17 @@ def test_price_detail_keeps_every_lot(spark, tables_dir):
     lots, orders, contents = (load_table(spark, tables_dir, n) for n in ("price_list", "pos_orders", "order_contents"))
     detail = inv.price_detail(lots, orders, contents)
     assert detail.count() == lots.count() == detail.select("idd").distinct().count()
+
+
+def test_long_file_full_rewrite(spark):
+    # A made-up configuration file of 5000 lines with printed lines and anchors spread through it.
+    rng = random.Random(7)
+    lines = []
+    for i in range(5000):
+        key = rng.choice(["PrinterFeedText1", "PrinterFeedText3", "PassDel", "Footer", ";c"])
+        lines.append(f"{key}=v{i}" if rng.random() < 0.9 else key)
+    content = "\r\n".join(lines).encode("cp1251") + b"\r\n"
+    files = spark.createDataFrame([("long", content)], "host string, content binary")
+    expected = ref.encode(ref.full(ref.decode(content)))
+    got = cfg.rewrite_files(files, rules.FULL_REWRITE).first()["content"]
+    assert bytes(got) == expected
