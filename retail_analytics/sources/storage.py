@@ -38,7 +38,7 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 def job_path(spark: SparkSession, job: str, source: str, *parts: str) -> str:
     """A folder for one job's output over one source folder, so runs over different
     sources, and different jobs, never overwrite each other."""
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return output_path(spark, f"{job}-{digest}", *parts)
 
 
