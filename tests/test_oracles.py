@@ -8,6 +8,7 @@ import pytest
 
 from retail_analytics.plans import configs, documents, hosts, inventory, linked, logs, values
 from retail_analytics.streaming import logs as log_streams
+from retail_analytics.streaming import orders as order_streams
 from tests.compare import assert_same, duck_rows, rows_of
 from tests.conftest import duck_connection
 
@@ -23,6 +24,7 @@ STREAM_CASES = [
     (log_streams.log_summary_stream, logs.LOG_SUMMARY_SQL),
     (log_streams.log_requests_by_browser_stream, logs.LOG_REQUESTS_BY_BROWSER_SQL),
     (log_streams.log_rejects_stream, logs.LOG_REJECTS_SQL),
+    (order_streams.reserved_quantity_stream, inventory.RESERVED_QUANTITY_SQL),
 ]
 
 
