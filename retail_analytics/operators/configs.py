@@ -33,11 +33,21 @@ def decodable_files(files: DataFrame) -> DataFrame:
     return files.filter(~has_undefined_byte(F.col("content")))
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Files hash-spread by host over as many tasks as the cluster runs at once.
+
+    Per-file array work is CPU-heavy while the table is small, and a fleet's files may
+    sit in a handful of Parquet row groups; the explicit count keeps adaptive execution
+    from merging the partitions back into a few tasks.
+    """
+    return files.repartition(max(1, files.sparkSession.sparkContext.defaultParallelism), "host")
+
+
 def with_lines(files: DataFrame, *keep: str | Column) -> DataFrame:
     """Decode and split each file in one projection, number its lines in the next, so
     numbering reads the pieces as a column. Undecodable files get NULL lines."""
     decodable = ~has_undefined_byte(F.col("content"))
-    pieces = files.select(
+    pieces = spread(files).select(
         "host", *keep, F.when(decodable, rules.split_text(decode_cp1251(F.col("content")))).alias("parts")
     )
     names = [c for c in pieces.columns if c != "parts"]
