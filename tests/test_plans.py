@@ -21,7 +21,13 @@ JOBS = [
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    spark = df.sparkSession
+    before = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")  # show whole filter lists
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", before)
 
 
 @pytest.mark.parametrize("module, name", JOBS, ids=[f"{m.__name__.rsplit('.', 1)[-1]}.{n}" for m, n in JOBS])
@@ -48,3 +54,20 @@ def test_document_lookup_prunes_and_pushes(spark, tables_dir):
     plan = _plan(documents.document_lookup(spark, tables_dir))
     assert "PartitionFilters: [isnotnull(kind" in plan and "(kind#" in plan
     assert "EqualTo(source_id,2000000007)" in plan
+
+
+def test_point_lookup_filters_order_lines_too(spark, tables_dir):
+    plan = _plan(inventory.price_detail(spark, tables_dir))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "EqualTo(tmc_id,1000042)" in line]
+    assert len(scans) == 2, "the item filter should reach both the lot and the order-line scans"
+
+
+def test_session_settings_enable_adaptive_execution():
+    from pyspark.sql import SparkSession
+
+    from retail_analytics.session import ADAPTIVE, configure
+
+    builder = configure(SparkSession.builder, "/shared/checkpoints")
+    options = builder._options
+    assert all(options[k] == v for k, v in ADAPTIVE.items())
+    assert options["spark.checkpoint.dir"] == "/shared/checkpoints"
