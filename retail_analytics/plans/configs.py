@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retail_analytics.functions import configs as rules
 from retail_analytics.operators import configs as cfg
-from retail_analytics.sources.configs import write_config_files
+from retail_analytics.sources.configs import read_config_files, write_config_files
 from retail_analytics.sources.storage import job_path, write_table
 from retail_analytics.sources.tables import load_tables, table_path
 
@@ -36,15 +36,15 @@ def quarantine_undecodable(files: DataFrame, path: str) -> DataFrame:
 
 
 def _rewrite_and_export(
-    spark: SparkSession, tables_dir: str, steps: Sequence[rules.Rule], name: str, export_dir: str | None
+    spark: SparkSession, files: DataFrame, source: str, steps: Sequence[rules.Rule], name: str, export_dir: str | None
 ) -> DataFrame:
     """Rewrite every file in one scan of the input, then quarantine and export from
     the written result: the input is read once however many outputs follow."""
-    export_dir = export_dir or job_path(spark, name, tables_dir, "files")
-    if export_dir.rstrip("/") == table_path(tables_dir, "config_files"):
-        raise ValueError("the export folder must differ from the input table")
-    staged = write_table(cfg.rewrite_or_reject(_files(spark, tables_dir), steps), job_path(spark, name, tables_dir, "table"))
-    write_table(cfg.rejected_files(staged), job_path(spark, name, tables_dir, "quarantine"))
+    export_dir = export_dir or job_path(spark, name, source, "files")
+    if export_dir.rstrip("/") in (source.rstrip("/"), table_path(source, "config_files")):
+        raise ValueError("the export folder must differ from the input")
+    staged = write_table(cfg.rewrite_or_reject(files, steps), job_path(spark, name, source, "table"))
+    write_table(cfg.rejected_files(staged), job_path(spark, name, source, "quarantine"))
     result = cfg.rewritten_files(staged)
     write_config_files(result, export_dir)
     return result
@@ -52,12 +52,33 @@ def _rewrite_and_export(
 
 def config_rewrite(spark: SparkSession, tables_dir: str, export_dir: str | None = None) -> DataFrame:
     """Blank promotion lines in every decodable file and export the files per host."""
-    return _rewrite_and_export(spark, tables_dir, rules.BLANK_PROMOTIONS, "config_rewrite", export_dir)
+    return _rewrite_and_export(
+        spark, _files(spark, tables_dir), tables_dir, rules.BLANK_PROMOTIONS, "config_rewrite", export_dir
+    )
 
 
 def config_rewrite_full(spark: SparkSession, tables_dir: str, export_dir: str | None = None) -> DataFrame:
     """The full printer-settings rewrite of every decodable file, exported per host."""
-    return _rewrite_and_export(spark, tables_dir, rules.FULL_REWRITE, "config_rewrite_full", export_dir)
+    return _rewrite_and_export(
+        spark, _files(spark, tables_dir), tables_dir, rules.FULL_REWRITE, "config_rewrite_full", export_dir
+    )
+
+
+def rewrite_config_folder(
+    spark: SparkSession,
+    files_dir: str,
+    export_dir: str | None = None,
+    steps: Sequence[rules.Rule] = rules.BLANK_PROMOTIONS,
+    pattern: str = "*",
+) -> DataFrame:
+    """Rewrite configuration files stored on disk, one file per host folder
+    (``<files_dir>/host=<name>/``), and export the results per host to ``export_dir``.
+
+    Files are read as bytes with the ``binaryFile`` source; undecodable ones are
+    quarantined; the input folder is never written.
+    """
+    files = read_config_files(spark, files_dir, pattern).select("host", "content")
+    return _rewrite_and_export(spark, files, files_dir, steps, "config_folder_rewrite", export_dir)
 
 
 def config_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
