@@ -2,8 +2,10 @@
 
 Input is a DataFrame of files, ``(host, content binary)``, one row per host. Files are
 decoded into line arrays inside their own row (see ``functions.configs``), so decoding,
-rule chains and re-encoding are narrow: the only shuffles are the fleet-wide
-aggregates (key inventory) and re-assembling free-standing line rows by host.
+rule chains and re-encoding need no grouping. Before decoding, files are hash-spread by
+host over the cluster's task slots (``spread``), one shuffle of a small table; the other
+shuffles are the fleet-wide aggregates (key inventory) and re-assembling free-standing
+line rows by host.
 
 Files holding byte 0x98 are not Windows-1251; they yield no lines and are listed by
 ``undecodable_files`` for quarantine.
