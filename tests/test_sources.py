@@ -68,3 +68,13 @@ def test_document_layout_is_reused_until_the_table_changes(spark, tables_dir):
     stamp = os.path.getmtime(os.path.join(path.removeprefix("file:"), "_SUCCESS"))
     assert documents.write_document_layout(spark, tables_dir) == path
     assert os.path.getmtime(os.path.join(path.removeprefix("file:"), "_SUCCESS")) == stamp
+
+
+def test_partial_export_keeps_other_hosts(spark):
+    # Made-up configuration files for the test.
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = spark.createDataFrame([("a", b"K=1\r\n"), ("b", b"K=2\r\n")], "host string, content binary")
+    write_config_files(first, out)
+    write_config_files(spark.createDataFrame([("a", b"K=9\r\n")], "host string, content binary"), out)
+    back = {r["host"]: bytes(r["content"]) for r in read_config_files(spark, out, "*.txt").collect()}
+    assert back == {"a": b"K=9\r\n", "b": b"K=2\r\n"}
