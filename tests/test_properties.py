@@ -124,3 +124,19 @@ def test_long_file_full_rewrite(spark):
     expected = ref.encode(ref.full(ref.decode(content)))
     got = cfg.rewrite_files(files, rules.FULL_REWRITE).first()["content"]
     assert bytes(got) == expected
+
+
+def test_log_summary_quarantine_holds_every_rejected_line(spark, tables_dir):
+    from collections import Counter
+
+    from retail_analytics.operators import logs as lg
+    from retail_analytics.plans import logs as log_jobs
+    from retail_analytics.sources.storage import job_path
+
+    log_jobs.log_summary(spark, tables_dir).collect()
+    quarantine = spark.read.parquet(job_path(spark, "log_summary", tables_dir, "quarantine"))
+    held = Counter()
+    for r in quarantine.collect():
+        held[(r["log_file"], r["line"])] += r["copies"]
+    rejects = Counter((r["log_file"], r["line"]) for r in lg.log_rejects(load_table(spark, tables_dir, "access_log")).collect())
+    assert held == rejects and rejects
