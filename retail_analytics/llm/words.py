@@ -125,3 +125,20 @@ def covered(start: np.ndarray, length: int | np.ndarray, size: int) -> np.ndarra
 def per_text(flags: np.ndarray, first: np.ndarray) -> np.ndarray:
     """For each text, how many of its places are flagged."""
     return np.diff(np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])[first])
+
+
+def stretches(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The hash of the words (or other hashes) of each stretch, as ``windows`` gives it."""
+    return between(running(hashes, _WORD_BASE), start, end, _WORD_BASE)
+
+
+def leftmost_least(values: np.ndarray, width: int) -> np.ndarray:
+    """For each run of ``width`` values, where its least value stands first."""
+    at, reach = np.arange(len(values)), 1
+    while reach < width:
+        step = min(reach, width - reach)
+        if len(at) <= step:
+            return at[:0]
+        here, there = at[:-step], at[step:]
+        at, reach = np.where(values[there] < values[here], there, here), reach + step
+    return at
