@@ -22,7 +22,7 @@ from retail_analytics.llm.tables import written
 
 WORD = r"[^ \t-\r]+"
 OFFSETS = 16
-STRETCH = 50_000
+STRETCH = 2_000
 
 
 def _numbered(sources: DataFrame) -> DataFrame:

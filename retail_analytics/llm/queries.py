@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_analytics.llm import decontamination, extraction, mixing, quality, secrets, warc
+from retail_analytics.llm import decontamination, extraction, mixing, neardup, quality, secrets, substrings, warc
 from retail_analytics.llm.tables import load, text_bytes
 
 
@@ -54,3 +54,13 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article text of each page."""
     return extraction.extract(load(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates of each document, by shingles of two words."""
+    return neardup.find_groups(load(spark, tables_dir, "documents"), length=2, similarity=0.8)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of 20 words that occur earlier."""
+    return substrings.passage_digests(load(spark, tables_dir, "documents"), length=20)
