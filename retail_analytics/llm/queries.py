@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_analytics.llm import decontamination, extraction, mixing, neardup, quality, secrets, substrings, warc
+from retail_analytics.llm import decontamination, extraction, mixing, neardup, quality, secrets, substrings, suffixes, warc
 from retail_analytics.llm.tables import load, text_bytes
 
 
@@ -64,3 +64,8 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages of 20 words that occur earlier."""
     return substrings.passage_digests(load(spark, tables_dir, "documents"), length=20)
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that occur earlier."""
+    return suffixes.remove_repeats(load(spark, tables_dir, "documents"), length=100)

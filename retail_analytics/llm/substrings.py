@@ -74,7 +74,7 @@ def later_copies(hashes: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.n
     return later
 
 
-def _runs(doc: np.ndarray, start: np.ndarray, *same: np.ndarray) -> np.ndarray:
+def runs(doc: np.ndarray, start: np.ndarray, *same: np.ndarray) -> np.ndarray:
     """Where runs of successive windows of one document begin, and the end of the last."""
     cut = (np.diff(doc) != 0) | (np.diff(start) != 1)
     for x in same:
@@ -106,7 +106,7 @@ def _extend(documents: DataFrame, length: int) -> DataFrame:
                     k = later == known
                     h, d, s = hashes[k], doc[k], start[k]
                     split = np.where(hot[anchors[k]], np.arange(len(d)), -1)
-                    edges = _runs(d, s, split) if known else _runs(d, s, anchors[k], split)
+                    edges = runs(d, s, split) if known else runs(d, s, anchors[k], split)
                     begin, n = edges[:-1], np.diff(edges)
                     block_key = np.where((split[begin] >= 0) | known, h[begin], seeds[k][begin]) if len(begin) else h
                     data = [None if known else h[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])]
@@ -148,7 +148,7 @@ def _mark(rows: DataFrame) -> DataFrame:
             docs, starts = np.repeat(doc[open_rows], size), np.repeat(start[open_rows], size) + within
             later = later_copies(hashes, docs, starts)
             docs, starts = docs[later], starts[later]
-            edges = _runs(docs, starts)
+            edges = runs(docs, starts)
             columns = [(doc[settled], docs[edges[:-1]]), (start[settled], starts[edges[:-1]]), (n[settled], np.diff(edges))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(c).astype(t)) for c, t in zip(columns, (np.int64, np.int32, np.int32))],
