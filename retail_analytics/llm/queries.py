@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_analytics.llm import decontamination, extraction, mixing, neardup, quality, secrets, substrings, suffixes, warc
+from retail_analytics.llm import decontamination, extraction, language_model, mixing, neardup, quality, secrets, substrings, suffixes, warc
 from retail_analytics.llm.tables import load, text_bytes
 
 
@@ -69,3 +69,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without strings of 100 bytes that occur earlier."""
     return suffixes.remove_repeats(load(spark, tables_dir, "documents"), length=100)
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a model of four fifths of all documents."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    return language_model.score(load(spark, tables_dir, "documents"), fold == 1)
