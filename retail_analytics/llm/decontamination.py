@@ -17,6 +17,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -156,3 +157,14 @@ def without_passages(text: bytes, bits: bytes) -> bytes:
 def contaminated(n_words: F.Column, n_hit: F.Column) -> F.Column:
     """Whether a twentieth or more of a text's words are benchmark passages."""
     return (n_hit > 0) & (n_hit * 20 >= n_words)
+
+
+def remove_passages(df: DataFrame, benchmark: DataFrame, length: int = WINDOW) -> DataFrame:
+    """``df`` (with a binary ``text_bytes``) whose ``text_bytes`` lacks the words of passages."""
+
+    @F.pandas_udf("binary")
+    def cut(texts: pd.Series, bits: pd.Series) -> pd.Series:
+        return pd.Series([without_passages(t, b) if b else t for t, b in zip(texts, bits)])
+
+    found = find_passages(df, benchmark, length)
+    return found.withColumn("text_bytes", cut("text_bytes", "hit_bits")).drop(*ADDED)

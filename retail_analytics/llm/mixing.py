@@ -107,6 +107,6 @@ def mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float
 def emit(documents: DataFrame, copies: DataFrame) -> DataFrame:
     """The mixed documents: each row once for every copy, numbered in ``copy``."""
     taken = copies.where("copies > 0").select(F.col("doc_id").alias("of_doc"), "copies").dropDuplicates(["of_doc"])
-    rows = documents.join(taken, F.col("doc_id").eqNullSafe(F.col("of_doc")))
+    rows = documents.join(taken, documents["doc_id"].eqNullSafe(taken["of_doc"]))
     return rows.select(*[documents[c] for c in documents.columns if c != "copy"],
-                       F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+                       F.explode(F.sequence(F.lit(1), taken["copies"].cast("int"))).alias("copy"))

@@ -174,8 +174,9 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
     """``documents`` with ``secret_spans``: (start, rule number, end), by start and rule."""
     queries = [trigram_query(r.pattern) for r in rules]
     trigrams = sorted({t for q in queries for s in q for t in s})
-    rows = documents.select(*[documents[c] for c in documents.columns if c != "secret_spans"])
-    names = rows.columns
+    names = [c for c in documents.columns if c != "secret_spans"]
+    rest = F.struct(F.lit(0).alias("_"), *[documents[c] for c in names if c not in ("doc_id", "text")])
+    rows = documents.select("doc_id", "text", rest.alias("others"))
     if trigrams:
         possible = candidates(trigram_index(documents, trigrams), rules)
         rows = rows.join(possible, F.col("doc_id").eqNullSafe(F.col("of_doc")), "left")
@@ -185,7 +186,8 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
         if query != [frozenset()]:
             run = F.coalesce(F.col(f"rule_{n}"), F.lit(False)) & run
         spans.append(F.when(run, _matches(n, rule)).otherwise(F.array().cast(SPAN)))
-    return rows.select(*[F.col(f"`{c}`") for c in names], F.array_sort(F.concat(*spans)).alias("secret_spans"))
+    kept = [F.col(c) if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in names]
+    return rows.select(*kept, F.array_sort(F.concat(*spans)).alias("secret_spans"))
 
 
 def described(spans: F.Column, rules: Sequence[Rule] = RULES) -> F.Column:
