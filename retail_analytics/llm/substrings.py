@@ -108,7 +108,9 @@ def _extend(documents: DataFrame, length: int) -> DataFrame:
                     split = np.where(hot[anchors[k]], np.arange(len(d)), -1)
                     edges = runs(d, s, split) if known else runs(d, s, anchors[k], split)
                     begin, n = edges[:-1], np.diff(edges)
-                    block_key = np.where((split[begin] >= 0) | known, h[begin], seeds[k][begin]) if len(begin) else h
+                    block_key = np.where(split[begin] >= 0, h[begin], seeds[k][begin]) if len(begin) else h
+                    if known:  # settled copies meet nothing more, so they may go anywhere
+                        block_key = w.mix((d + s)[begin].astype(np.uint64))
                     data = [None if known else h[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(block_key.view(np.int64)), pa.array(d[begin]), pa.array(s[begin].astype(np.int32)),
@@ -165,7 +167,7 @@ def repeated_passages(documents: DataFrame, length: int = 20) -> DataFrame:
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text")).where("doc_id is not null")
     seeds = _seeds(rows, length)
-    repeated = seeds.groupBy(F.col("seed").alias("of_seed")).agg(F.count("*").alias("n")).where("n > 1")
+    repeated = written(seeds.groupBy(F.col("seed").alias("of_seed")).agg(F.count("*").alias("n")).where("n > 1"), "seeds")
     met = seeds.join(repeated, F.col("seed") == F.col("of_seed"))
     places = met.groupBy(F.col("doc_id").alias("of_doc")).agg(
         F.collect_list("place").alias("places"), F.collect_list(F.when(F.col("n") > HOT, F.col("place"))).alias("hot_places")

@@ -100,6 +100,8 @@ def _strings(documents: DataFrame, length: int) -> DataFrame:
                     copy[split] = later_copies(whole, doc[split], within[split])
                 edges = runs(doc, within, anchors, key.view(np.int64), copy)
                 begin, n = edges[:-1], np.diff(edges)
+                settled = copy[begin] > 0  # these meet nothing more, so they may go anywhere
+                key[begin[settled]] = w.mix((doc + within)[begin[settled]].astype(np.uint64))
                 data = [
                     None if known else block.data[a:a + k + length - 1].tobytes()
                     for a, k, known in zip(start[begin].tolist(), n.tolist(), copy[begin].tolist())
