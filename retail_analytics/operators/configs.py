@@ -36,13 +36,13 @@ def decodable_files(files: DataFrame) -> DataFrame:
 
 
 def spread(files: DataFrame) -> DataFrame:
-    """Files hash-spread by host over as many tasks as the cluster runs at once.
+    """Files hash-spread by host over ``spark.sql.shuffle.partitions`` tasks.
 
     Per-file array work is CPU-heavy while the table is small, and a fleet's files may
     sit in a handful of Parquet row groups; the explicit count keeps adaptive execution
     from merging the partitions back into a few tasks.
     """
-    return files.repartition(max(1, files.sparkSession.sparkContext.defaultParallelism), "host")
+    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "host")
 
 
 def with_lines(files: DataFrame, *keep: str | Column) -> DataFrame:

@@ -122,6 +122,7 @@ def price_detail(
     contents: DataFrame,
     warehouse: int | None = None,
     item: int | None = None,
+    statuses: Sequence[int] = RESERVING_STATUSES,
 ) -> DataFrame:
     """Lots with decoded attributes and reserved quantity.
 
@@ -132,7 +133,7 @@ def price_detail(
     lots = select_lots(lots, warehouse, item)
     if item is not None:
         contents = contents.filter(F.col("tmc_id") == F.lit(item).cast("bigint"))
-    detail = decode_lots(with_reserved(lots, reserved_quantity(orders, contents)))
+    detail = decode_lots(with_reserved(lots, reserved_quantity(orders, contents, statuses)))
     lead = [] if warehouse is not None and item is not None else ["loc_warehouse_id"]
     return detail.select(*lead, *DETAIL_COLUMNS)
 

@@ -67,7 +67,10 @@ def cheapest_linked_lots(
     """
     if item is not None:
         links = links.filter(F.col("tmc_id") == F.lit(item).cast("bigint"))
-    cheapest = at_min_price_lots(select_lots(lots, warehouse))
+    lots = select_lots(lots, warehouse)
+    if item is not None:  # only the offered items' lots need a minimum
+        lots = lots.join(_offered(links).select("tmc_id").distinct(), "tmc_id", "left_semi").select(*lots.columns)
+    cheapest = at_min_price_lots(lots)
     result = _offered(links).join(cheapest, "tmc_id", "inner")
     if warehouse is not None and item is not None:
         return result.select(*LOT_COLUMNS)

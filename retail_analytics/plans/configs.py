@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from retail_analytics.functions import configs as rules
 from retail_analytics.operators import configs as cfg
 from retail_analytics.sources.configs import read_config_files, write_config_files
-from retail_analytics.sources.storage import job_path, write_table
-from retail_analytics.sources.tables import load_tables, table_path
+from retail_analytics.sources.storage import job_path, refuse_overlap, write_table
+from retail_analytics.sources.tables import load_tables
 
 # The value rules of the set-values job, in the order they are tried.
 SET_RULES = rules.RECEIPT_MODE + rules.HEADER_LINE + rules.CONTACT_LINES
@@ -41,8 +41,7 @@ def _rewrite_and_export(
     """Rewrite every file in one scan of the input, then quarantine and export from
     the written result: the input is read once however many outputs follow."""
     export_dir = export_dir or job_path(spark, name, source, "files")
-    if export_dir.rstrip("/") in (source.rstrip("/"), table_path(source, "config_files")):
-        raise ValueError("the export folder must differ from the input")
+    refuse_overlap(spark, source, export_dir)
     staged = write_table(cfg.rewrite_or_reject(files, steps), job_path(spark, name, source, "table"))
     write_table(cfg.rejected_files(staged), job_path(spark, name, source, "quarantine"))
     result = cfg.rewritten_files(staged)

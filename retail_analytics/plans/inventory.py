@@ -9,6 +9,7 @@ written as a correlated subquery per lot, so it shares no shape with the Spark p
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,10 +22,14 @@ ITEM = 1000042  # item of the point lookups
 EXPIRY_CUTOFF = dt.datetime(2026, 7, 1)  # lots expiring before this day leave sale
 
 
-def price_detail(spark: SparkSession, tables_dir: str, warehouse: int = WAREHOUSE, item: int = ITEM) -> DataFrame:
-    """Lots of one item in one warehouse with decoded attributes and reservation."""
+def price_detail(spark: SparkSession, tables_dir: str, warehouse: int = WAREHOUSE, item: int = ITEM,
+                 statuses: Sequence[int] = inv.RESERVING_STATUSES) -> DataFrame:
+    """Lots of one item in one warehouse with decoded attributes and reservation.
+
+    ``statuses`` are the order statuses that hold stock.
+    """
     lots, orders, contents = load_tables(spark, tables_dir, "price_list", "pos_orders", "order_contents")
-    return inv.price_detail(lots, orders, contents, warehouse, item)
+    return inv.price_detail(lots, orders, contents, warehouse, item, statuses)
 
 
 def price_detail_all(spark: SparkSession, tables_dir: str) -> DataFrame:

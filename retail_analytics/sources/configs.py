@@ -1,48 +1,65 @@
 """Terminal configuration files on disk: one folder per host, ``<root>/host=<name>/``.
 
 Reading uses the ``binaryFile`` source, one row per file, so many small files are read
-in parallel and keep their exact bytes. Spark has no binary file writer; the export
-writes each host's bytes through the text writer, which copies the bytes of a string
-unchanged and ends every row with the line separator. The final CR LF of the content
-is therefore left to the writer: an exported file always ends with CR LF.
+in parallel and keep their exact bytes. Spark has no binary file writer; the export's
+tasks write each host's bytes themselves, under a hidden name that they then rename.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CRLF = "\r\n"
+FILE_NAME = "config.txt"
+SCHEMA = "path string, modificationTime timestamp, length long, content binary, host string"
 
 
 def read_config_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """``(host, content, captured_at)`` for every file under ``path``/host=<name>/."""
+    """``(host, content, captured_at)`` for every file under ``path``/host=<name>/.
+
+    Spark's file sources pass over empty files.
+    """
     return (
         spark.read.format("binaryFile")
+        .schema(SCHEMA)  # else a host named 0042 would be read as a number
         .option("pathGlobFilter", pattern)
         .load(path)
         .select("host", "content", F.col("modificationTime").cast("timestamp_ntz").alias("captured_at"))
     )
 
 
+def _folder(host: str | None) -> str:
+    """The host's folder, named as Spark names partition folders."""
+    if host is None:
+        return "host=__HIVE_DEFAULT_PARTITION__"
+    return "host=" + re.sub(r"[\x00-\x1f\"#%'*/:=?\\{\[\]^\x7f]", lambda m: f"%{ord(m[0]):02X}", host)
+
+
 def write_config_files(files: DataFrame, path: str) -> None:
-    """Write one file per host under ``path``/host=<name>/ with CR LF line ends.
+    """Write each host's exact bytes to one file under ``path``/host=<name>/.
 
-    Only the hosts present in ``files`` are replaced; other hosts' files stay. Each host
-    is one row, so each host folder receives exactly one file, and a rerun writes the
-    same bytes. Hosts are spread over as many tasks as the cluster runs at once, since a
-    task writes its hosts' files one after another; the count is explicit so that
-    adaptive execution does not merge the small partitions back into one.
+    Only the hosts present in ``files`` are replaced; other hosts' files stay, and a rerun
+    writes the same files. ``path`` must be absolute and reachable by every executor.
     """
-    raw = F.decode("content", "ISO-8859-1")
-    body = F.when(raw.endswith(CRLF), F.substring(raw, F.lit(1), F.length(raw) - 2)).otherwise(raw)
-    tasks = max(1, files.sparkSession.sparkContext.defaultParallelism)
-    (
-        files.repartition(tasks, "host")
-        .select("host", F.encode(body, "ISO-8859-1").cast("string").alias("value"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("lineSep", CRLF)
-        .partitionBy("host")
-        .text(path)
-    )
+
+    def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = FileSystem.from_uri(path)
+        for batch in batches:
+            for host, content in zip(batch.column("host").to_pylist(), batch.column("content").to_pylist()):
+                folder = f"{root}/{_folder(host)}"
+                filesystem.create_dir(folder, recursive=True)
+                hidden = f"{folder}/.{uuid.uuid4().hex}"
+                with filesystem.open_output_stream(hidden, compression=None) as out:
+                    out.write(content or b"")
+                filesystem.move(hidden, f"{folder}/{FILE_NAME}")
+            yield batch.select(["host"])
+
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = files.select("host", "content").repartition(tasks, "host")
+    spread.mapInArrow(written, "host string").write.format("noop").mode("overwrite").save()

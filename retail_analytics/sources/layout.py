@@ -19,13 +19,13 @@ from pyspark.sql.types import StructType
 def write_clustered(
     df: DataFrame, path: str, keys: Sequence[str], tie_breaker: str | None = None
 ) -> None:
-    """Write ``df`` at ``path`` ordered by ``keys`` ascending, replacing an earlier run.
+    """Write ``df`` at ``path`` ordered by ``keys`` ascending, NULL first, replacing an earlier run.
 
     The first key becomes the folder partitioning; the rest order the rows in files.
     """
-    order = [*keys, *([tie_breaker] if tie_breaker else [])]
+    order = [F.col(k).asc_nulls_first() for k in [*keys, *([tie_breaker] if tie_breaker else [])]]
     (
-        df.repartitionByRange(*[F.col(k).asc_nulls_last() for k in order])
+        df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .partitionBy(keys[0])
@@ -33,27 +33,6 @@ def write_clustered(
     )
 
 
-def _latest_change(spark: SparkSession, path: str) -> int | None:
-    """Latest modification time (ms) of the files under ``path``; None if it is absent."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    files = fs.listFiles(hpath, True)
-    latest = fs.getFileStatus(hpath).getModificationTime()
-    while files.hasNext():
-        latest = max(latest, files.next().getModificationTime())
-    return latest
-
-
-def is_current(spark: SparkSession, layout_path: str, source_path: str) -> bool:
-    """True when a completed layout exists and was written after the source last changed."""
-    done = _latest_change(spark, f"{layout_path.rstrip('/')}/_SUCCESS")
-    source = _latest_change(spark, source_path)
-    return done is not None and source is not None and done > source
-
-
 def read_clustered(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The clustered table with its original schema and column order."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

@@ -1,10 +1,8 @@
 """Where jobs keep the tables they write.
 
 Jobs write results, quarantines and streaming checkpoints under the shared folder the
-cluster names in ``spark.checkpoint.dir``. The folder is read from the session; when
-the session names none, the session's table warehouse (``spark.sql.warehouse.dir``)
-is used, since that is where the cluster keeps tables. The library never invents a
-machine-local location.
+cluster names in ``spark.checkpoint.dir``. The folder is read from the session; the
+library never invents a machine-local location.
 """
 
 from __future__ import annotations
@@ -16,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 def results_root(spark: SparkSession) -> str:
     """The shared folder for written tables: ``spark.checkpoint.dir`` of the session,
-    else its checkpoint directory, else its table warehouse."""
+    else its checkpoint directory."""
     root = (
         spark.conf.get("spark.checkpoint.dir", None)
         or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir", None)
     )
     if not root:
         raise ValueError(
@@ -42,6 +39,22 @@ def job_path(spark: SparkSession, job: str, source: str, *parts: str) -> str:
     return output_path(spark, f"{job}-{digest}", *parts)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its filesystem, and without ``.`` and ``..``."""
+    jvm = spark.sparkContext._jvm
+    hadoop = jvm.org.apache.hadoop.fs.Path(path)
+    filesystem = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    uri = filesystem.makeQualified(hadoop).toUri().normalize()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}".rstrip("/")
+
+
+def refuse_overlap(spark: SparkSession, source: str, target: str) -> None:
+    """Raise if writing to ``target`` could touch ``source``: one is, or holds, the other."""
+    a, b = (f"{full_path(spark, p)}/" for p in (source, target))
+    if a.startswith(b) or b.startswith(a):
+        raise ValueError(f"the export folder {target} must lie apart from the input {source}")
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing an earlier run, and read it back.
 

@@ -2,18 +2,20 @@
 
 The rewrite is per file, so the stream is stateless: each micro-batch blanks the
 promotion lines of its files, quarantines the undecodable ones and exports one file per
-host. Exports replace only the hosts of the batch, so a replayed batch rewrites the same
+host, the newest upload of the batch. Exports replace only the hosts of the batch, so a replayed batch rewrites the same
 bytes, and a host uploaded again later gets its newest file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from retail_analytics.functions import configs as rules
 from retail_analytics.operators import configs as cfg
 from retail_analytics.sources.configs import write_config_files
+from retail_analytics.sources.storage import refuse_overlap
 from retail_analytics.sources.tables import stream_table
 from retail_analytics.streaming.runner import BATCH, COMPACT_EVERY, batch_sink, latest, latest_per_key, run, stream_folder
 
@@ -29,6 +31,8 @@ def _rewrite_batch(folder: str, export_dir: str, compact_every: int):
     keep = batch_sink(f"{folder}/sink", merge=latest(["host"]), compact_every=compact_every)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        newest = F.row_number().over(Window.partitionBy("host").orderBy(F.col("captured_at").desc_nulls_last(), "content"))
+        batch = batch.withColumn("newest", newest).where("newest = 1").select("host", "content")
         keep(cfg.rewrite_or_reject(batch, rules.BLANK_PROMOTIONS), batch_id)
         staged = batch.sparkSession.read.schema(STAGED).parquet(f"{folder}/sink/{BATCH}={batch_id}")
         cfg.rejected_files(staged).write.mode("overwrite").parquet(f"{folder}/quarantine/{BATCH}={batch_id}")
@@ -46,6 +50,7 @@ def config_rewrite_stream(
 ) -> DataFrame:
     folder = stream_folder(spark, "config_rewrite", tables_dir)
     export_dir = export_dir or f"{folder}/files"
-    files = stream_table(spark, tables_dir, "config_files", max_files_per_trigger).select("host", "content")
+    files = stream_table(spark, tables_dir, "config_files", max_files_per_trigger).select("host", "content", "captured_at")
+    refuse_overlap(spark, tables_dir, export_dir)
     run(files.writeStream.foreachBatch(_rewrite_batch(folder, export_dir, compact_every)), f"{folder}/checkpoint")
     return cfg.rewritten_files(latest_per_key(spark, f"{folder}/sink", STAGED, ["host"]))

@@ -6,12 +6,15 @@ import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from retail_analytics.operators import logs as lg
+from retail_analytics.plans import documents
 from retail_analytics.sources.configs import read_config_files, write_config_files
 from retail_analytics.sources.layout import lookup, read_clustered, write_clustered
 from retail_analytics.sources.logs import read_log
+from retail_analytics.sources.storage import refuse_overlap
 from retail_analytics.sources.tables import load_table, schema
 
 
@@ -34,9 +37,7 @@ def test_config_files_export_and_read_back(spark, tables_dir):
     assert len(glob.glob(os.path.join(out, "host=*", "*.txt"))) == files.count()
     back = {r["host"]: bytes(r["content"]) for r in read_config_files(spark, out, "*.txt").collect()}
     for r in files.collect():
-        original = bytes(r["content"])
-        expected = original if original.endswith(b"\r\n") else original + b"\r\n"
-        assert back[r["host"]] == expected
+        assert back[r["host"]] == bytes(r["content"])
     # A second export of one host replaces only that host's file.
     one = files.filter(F.col("host") == files.first()["host"])
     write_config_files(one, out)
@@ -58,16 +59,35 @@ def test_clustered_layout_lookup(spark, tables_dir):
     assert lookup(table, kind=key["kind"], source_id=None).count() == 0
 
 
-def test_document_layout_is_reused_until_the_table_changes(spark, tables_dir):
-    from retail_analytics.plans import documents
-    from retail_analytics.sources.layout import is_current
-    from retail_analytics.sources.tables import table_path
+def test_lookup_answers_from_a_table_with_an_older_date(spark, tables_dir):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    docs = load_table(spark, tables_dir, "skko_document")
+    key = docs.filter("source_id is not null").first()
+    for rows in (docs, docs.union(docs.filter(F.col("doc_id") == key["doc_id"]).withColumn("doc_id", F.lit(-1).cast("long")))):
+        rows.write.mode("overwrite").parquet(os.path.join(folder, "skko_document.parquet"))
+        for file in glob.glob(os.path.join(folder, "skko_document.parquet", "*")):
+            os.utime(file, (0, 0))
+        found = documents.document_lookup(spark, folder, key["kind"], key["source_id"])
+        ids = {r["doc_id"] for r in found.collect()}
+    assert -1 in ids and key["doc_id"] in ids
+
+
+def test_numeric_host_names_and_exact_bytes(spark):
+    # Made-up configuration files for the test.
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = {"0042": b"A=1", "a/b": b"x", "c": b"K=2\r\n", "d": b"\x98\n"}
+    write_config_files(spark.createDataFrame(list(rows.items()), "host string, content binary"), out)
+    assert {r["host"]: bytes(r["content"]) for r in read_config_files(spark, out).collect()} == rows
+    write_config_files(spark.createDataFrame([("c", b"")], "host string, content binary"), out)
+    assert os.path.getsize(os.path.join(out, "host=c", "config.txt")) == 0
 
-    path = documents.write_document_layout(spark, tables_dir, force=True)
-    assert is_current(spark, path, table_path(tables_dir, "skko_document"))
-    stamp = os.path.getmtime(os.path.join(path.removeprefix("file:"), "_SUCCESS"))
-    assert documents.write_document_layout(spark, tables_dir) == path
-    assert os.path.getmtime(os.path.join(path.removeprefix("file:"), "_SUCCESS")) == stamp
+
+@pytest.mark.parametrize("target", ["{0}", "file:{0}", "{0}/x/..", "{0}/exports"])
+def test_exports_never_touch_the_input(spark, target):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with pytest.raises(ValueError):
+        refuse_overlap(spark, folder, target.format(folder))
+    refuse_overlap(spark, folder, folder + "-exports")
 
 
 def test_partial_export_keeps_other_hosts(spark):
