@@ -30,7 +30,7 @@ SHARE = 200_000
 CLASS_SHARE = 1_000
 ROUNDS = 40
 END = np.uint64(0x5851F42D4C957F2D)
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 
 class Model(NamedTuple):

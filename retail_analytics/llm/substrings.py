@@ -29,7 +29,7 @@ from retail_analytics.llm import words as w
 from retail_analytics.llm.tables import text_bytes, written
 
 SEED = 5
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 HOT = 20_000  # occurrences from which a seed is split
 
 
