@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 UNDEFINED_BYTE = 0x98
 
 # High bytes 0x80-0xFF as ISO-8859-1 characters, and the same bytes as Windows-1251
-# characters, taken from Python's standard cp1251 codec.
+# characters, taken from the standard cp1251 codec.
 _HIGH_BYTES = [b for b in range(0x80, 0x100) if b != UNDEFINED_BYTE]
 LATIN1_HIGH = "".join(chr(b) for b in _HIGH_BYTES)
 CP1251_HIGH = bytes(_HIGH_BYTES).decode("cp1251")

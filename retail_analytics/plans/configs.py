@@ -137,7 +137,7 @@ def config_insert_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
 # hex digits are cut into bytes and each byte is looked up in the code points below.
 
 # Code point of each byte value 0-255 in Windows-1251 (0 for the undefined 0x98),
-# from Python's standard cp1251 codec.
+# from the standard cp1251 codec.
 _CP1251_CODE_POINTS = "[" + ",".join(
     str(ord(bytes([b]).decode("cp1251"))) if b != 0x98 else "0" for b in range(256)
 ) + "]"

@@ -1,6 +1,6 @@
-"""Brute-force statement of the configuration rules in plain Python, for tests.
+"""Brute-force statement of the configuration rules, for tests.
 
-It walks each file's lines one by one with Python's own cp1251 codec, so it shares no
+It walks each file's lines one by one with the standard cp1251 codec, so it shares no
 code with the Spark expressions under test.
 """
 

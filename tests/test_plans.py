@@ -1,4 +1,4 @@
-"""Plan checks: pushdown reaches the scan, no Python UDFs, no Cartesian products."""
+"""Plan checks: pushdown reaches the scan, no user functions, no Cartesian products."""
 
 from __future__ import annotations
 
