@@ -127,19 +127,22 @@ def rewrite_files(files: DataFrame, steps: Sequence[rules.Rule]) -> DataFrame:
     return _encoded(texts, "host")
 
 
-def rewrite_or_reject(files: DataFrame, steps: Sequence[rules.Rule]) -> DataFrame:
+def rewrite_or_reject(files: DataFrame, steps: Sequence[rules.Rule], keep: Sequence[str] = ()) -> DataFrame:
     """Every file once: ``(host, content, content_bytes, bad_bytes)``, where ``content``
-    is the rewritten file for a decodable one and NULL for one holding byte 0x98.
+    is the rewritten file for a decodable one and NULL for one holding byte 0x98. The
+    columns ``keep`` of ``files`` follow.
     ``rewritten_files`` and ``rejected_files`` split it."""
     sized = with_lines(
         files,
+        *keep,
         F.octet_length("content").cast("bigint").alias("content_bytes"),
         undefined_byte_count(F.col("content")).cast("bigint").alias("bad_bytes"),
     )
     texts = apply_rules(sized, steps).select(
-        "host", "content_bytes", "bad_bytes", rules.join_lines(F.col("lines")).alias("text")
+        "host", *keep, "content_bytes", "bad_bytes", rules.join_lines(F.col("lines")).alias("text")
     )
-    return _encoded(texts, "host", "content_bytes", "bad_bytes").select("host", "content", "content_bytes", "bad_bytes")
+    encoded = _encoded(texts, "host", *keep, "content_bytes", "bad_bytes")
+    return encoded.select("host", "content", "content_bytes", "bad_bytes", *keep)
 
 
 def rewritten_files(staged: DataFrame) -> DataFrame:

@@ -52,12 +52,12 @@ SNAPSHOTS = "_snapshots"  # hidden from table reads, since it starts with an und
 COMPACT_EVERY = 20  # micro-batches between snapshots
 
 
-def latest(keys: Sequence[str]) -> Merge:
-    """Keep each key's row from its latest batch."""
+def latest(keys: Sequence[str], by: Sequence[str] = ()) -> Merge:
+    """Keep each key's row with the highest ``by``, and among those the one of the latest batch."""
 
     def merge(rows: DataFrame) -> DataFrame:
         values = [c for c in rows.columns if c not in keys]
-        newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
+        newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*by, BATCH)).alias("v"))
         return newest.select(*keys, *[F.col("v")[c].alias(c) for c in values])
 
     return merge

@@ -12,6 +12,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from retail_analytics.session import configure
+
 TABLES = [
     "price_list", "pos_orders", "order_contents", "add_tmc", "skko_document",
     "access_log", "config_files", "account_files", "triples",
@@ -25,16 +27,15 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    session = (
+    builder = (
         SparkSession.builder.master("local[8]")
         .appName("retail-analytics-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.driver.memory", "8g")
-        .getOrCreate()
     )
+    session = configure(builder, os.path.join(scratch, "checkpoints")).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -7,15 +7,18 @@ final result must equal the batch job over the whole table.
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 import glob
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from retail_analytics.plans import configs, inventory, logs
+from retail_analytics.sources.configs import read_config_files
 from retail_analytics.streaming import configs as config_streams
 from retail_analytics.streaming import logs as log_streams
 from retail_analytics.streaming import orders as order_streams
@@ -109,3 +112,27 @@ def test_incomplete_snapshot_is_ignored(spark):
         f.write(b"not parquet")
     got = sorted((r["k"], r["v"]) for r in current_rows(spark, folder, schema, latest(["k"])).collect())
     assert got == [("a", 2), ("b", 3)]
+
+
+def test_newest_upload_wins_whatever_its_arrival(spark):
+    # Made-up configuration files: host 1 uploads twice at once; host 2's older file arrives last.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    export = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(os.path.join(folder, "config_files.parquet"))
+
+    def upload(name, *rows):
+        hosts, contents, days = zip(*rows)
+        times = pa.array([dt.datetime(2026, 1, day) for day in days], pa.timestamp("us"))
+        pq.write_table(pa.table({"host": hosts, "content": pa.array(contents, pa.binary()), "captured_at": times}),
+                       os.path.join(folder, "config_files.parquet", name))
+        job = config_streams.config_rewrite_stream(spark, folder, export)
+        return {r["host"]: bytes(r["content"]) for r in job.collect()}
+
+    def exported():
+        return {r["host"]: bytes(r["content"]) for r in read_config_files(spark, export).collect()}
+
+    newest = {"1": b"A=new\r\n", "2": b"B=new\r\n"}
+    assert upload("a.parquet", ("1", b"A=new\r\n", 2), ("1", b"A=old\r\n", 1), ("2", b"B=new\r\n", 5)) == newest
+    assert exported() == newest
+    assert upload("b.parquet", ("2", b"B=old\r\n", 4)) == newest
+    assert exported() == newest
