@@ -78,3 +78,40 @@ def hour_start(ts: Column) -> Column:
     return F.make_timestamp_ntz(
         F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
     )
+
+
+# A whole line of the combined log format; anything may follow after a space.
+COMBINED_LINE = (
+    r"(?s)^[^ ]+ [^ ]+ [^ ]+ "
+    r"\[[^ ]{18}[0-5][0-9] [+-](?:(?:0[0-9]|1[0-3])[0-5][0-9]|1400)\] "
+    r'"[^"]*" [0-9]{3} (?:-|[0-9]{1,18}) "[^"]*" "[^"]*"(?: .*)?\z'
+)
+
+
+def combined_parts(line: Column) -> Column:
+    """The line cut at its first five spaces: address, ident, user, the two halves of the
+    time, and the rest. NULL unless the line has the combined format."""
+    return F.when(line.rlike(COMBINED_LINE), F.split(line, " ", 6))
+
+
+def combined_time(head: Column) -> Column:
+    """The logged time of ``combined_parts``, as ``logged_time_utc`` takes it."""
+    return F.concat(F.substring(head[3], 2, 20), F.lit(" "), F.substring(head[4], 1, 5))
+
+
+def combined_fields(head: Column, time: Column, tail: Column) -> dict[str, Column]:
+    """The fields of a request from its ``combined_parts``, ``combined_time`` and their rest cut at the quotes."""
+    request = tail[1]
+    spaced = F.length(request) - F.length(F.replace(request, F.lit(" "), F.lit(""))) >= 2
+    numbers = F.split(tail[2], " ")
+    return {
+        "ip": head[0],
+        "user_name": head[2],
+        "requested_at": logged_time_utc(time),
+        "method": F.when(spaced, F.substring_index(request, " ", 1)),
+        "path": F.when(spaced, F.regexp_extract(request, r"(?s)^[^ ]* (.*) [^ ]*\z", 1)),
+        "status": numbers[1].cast("int"),
+        "bytes": F.when(numbers[2] != "-", numbers[2]).cast("bigint"),
+        "referer": tail[3],
+        "user_agent": tail[5],
+    }

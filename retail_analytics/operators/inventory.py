@@ -23,6 +23,7 @@ from retail_analytics.functions.lots import legacy_lot_fields, lot_fields
 from retail_analytics.sources.tables import MONEY
 
 RESERVING_STATUSES = (-6, 6, -7, 7)  # order statuses that hold stock
+ALTERNATIVE_STATUSES = (6, 7, 8)  # another rule for which statuses hold stock
 ORDINARY_KIND = 0  # order kind of an ordinary sale
 
 DETAIL_HEAD = [
@@ -251,3 +252,30 @@ def orphan_order_lines(orders: DataFrame, contents: DataFrame) -> DataFrame:
     return contents.join(heads, "orders_idd", "left_anti").select(
         "orders_idd", "tmc_id", "measure_name", "quantity"
     )
+
+
+def reservation_rule_impact(
+    lots: DataFrame,
+    orders: DataFrame,
+    contents: DataFrame,
+    statuses: Sequence[int] = RESERVING_STATUSES,
+    alternative: Sequence[int] = ALTERNATIVE_STATUSES,
+) -> DataFrame:
+    """Lots whose reserved quantity would change under another list of reserving statuses.
+
+    Both sums come from one pass over the order lines. Only lot strings whose sums differ
+    meet the lots, since all others are 0 or equal under both rules.
+    """
+
+    def reserved(by: Sequence[int]):
+        return F.coalesce(F.sum(F.when(F.col("status").isin(list(by)), F.col("quantity"))), F.lit(0)).cast(MONEY)
+
+    changed = (
+        reserving_order_lines(orders, contents, sorted({*statuses, *alternative}))
+        .groupBy("tmc_id", "measure_name")
+        .agg(reserved(statuses).alias("reserv"), reserved(alternative).alias("reserv_alternative"))
+        .filter(F.col("reserv") != F.col("reserv_alternative"))
+    )
+    return lots.join(changed, ["tmc_id", "measure_name"]).select(
+        "idd", "loc_warehouse_id", "tmc_id", "measure_name", "rest", "reserv", "reserv_alternative"
+    )

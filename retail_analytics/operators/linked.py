@@ -14,7 +14,7 @@ cheapest lots are found before links multiply them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_analytics.functions.lots import lot_fields
@@ -98,3 +98,24 @@ def linked_items_without_stock(links: DataFrame, lots: DataFrame) -> DataFrame:
     )
     offered = eligible_links(links).select(F.col("tmc_id").alias("source_tmc_id"), "stmc_id").dropDuplicates()
     return offered.join(unstocked, "stmc_id", "inner").select("loc_warehouse_id", "source_tmc_id", "stmc_id")
+
+
+def link_suggestions(contents: DataFrame, links: DataFrame, places: int = 5, min_orders: int = 2) -> DataFrame:
+    """The ``places`` items most often ordered together with each item and not yet linked from it.
+
+    Repeated lines of an item count once per order, so an order adds as many pairs as its
+    distinct items allow. Pairs are counted before anything is ranked, and known links leave
+    before the ranking.
+    """
+    items = contents.filter(F.col("tmc_id").isNotNull()).select("orders_idd", "tmc_id").distinct()
+    others = items.withColumnRenamed("tmc_id", "stmc_id")
+    together = (
+        items.join(others, "orders_idd")
+        .filter(F.col("tmc_id") != F.col("stmc_id"))
+        .groupBy("tmc_id", "stmc_id")
+        .agg(F.count(F.lit(1)).alias("orders_together"))
+        .filter(F.col("orders_together") >= min_orders)
+        .join(links.select("tmc_id", "stmc_id"), ["tmc_id", "stmc_id"], "left_anti")
+    )
+    place = F.row_number().over(Window.partitionBy("tmc_id").orderBy(F.desc("orders_together"), "stmc_id"))
+    return together.withColumn("place", place).filter(F.col("place") <= places)

@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_analytics.functions.logs import hour_start, last_token, logged_time_text, logged_time_utc, request_fields
+from retail_analytics.functions.logs import (
+    combined_fields, combined_parts, combined_time, hour_start, last_token, logged_time_text, logged_time_utc,
+    request_fields,
+)
 
 _TOKEN = "_last_token"
 
@@ -165,3 +168,15 @@ def requests_per_hour(log: DataFrame) -> DataFrame:
     counts = logged_hours(log).groupBy("hour_start").agg(F.count("hour_start").alias("requests"))
     # The NULL hour counts 0 requests; filtering on the count is not pushed down.
     return counts.filter(F.col("requests") > 0)
+
+
+def combined_requests(log: DataFrame) -> DataFrame:
+    """Every line with the fields of the combined log format in their own columns.
+
+    ``requested_at`` (UTC) is NULL exactly for the lines that do not have the format or
+    name a time that does not exist.
+    """
+    heads = log.withColumn("_head", combined_parts(F.col("line")))
+    cut = heads.withColumns({"_time": combined_time(F.col("_head")), "_tail": F.split(F.col("_head")[5], '"', 7)})
+    fields = combined_fields(F.col("_head"), F.col("_time"), F.col("_tail"))
+    return cut.withColumns(fields).drop("_head", "_time", "_tail")

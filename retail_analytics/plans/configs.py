@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retail_analytics.functions import configs as rules
 from retail_analytics.operators import configs as cfg
-from retail_analytics.sources.configs import read_config_files, write_config_files
+from retail_analytics.sources.configs import read_config_files, read_exported_files, write_config_files
 from retail_analytics.sources.storage import job_path, refuse_overlap, write_table
 from retail_analytics.sources.tables import load_tables
 
@@ -56,6 +56,14 @@ def config_rewrite(spark: SparkSession, tables_dir: str, export_dir: str | None
     )
 
 
+def config_export_files(spark: SparkSession, tables_dir: str, export_dir: str | None = None) -> DataFrame:
+    """Export the rewritten files and return them as they then lie on disk, to check an export."""
+    export_dir = export_dir or job_path(spark, "config_export", tables_dir, "files")
+    files = _files(spark, tables_dir)
+    rewritten = _rewrite_and_export(spark, files, tables_dir, rules.BLANK_PROMOTIONS, "config_export", export_dir)
+    return read_exported_files(rewritten, export_dir)
+
+
 def config_rewrite_full(spark: SparkSession, tables_dir: str, export_dir: str | None = None) -> DataFrame:
     """The full printer-settings rewrite of every decodable file, exported per host."""
     return _rewrite_and_export(

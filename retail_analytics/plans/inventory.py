@@ -103,6 +103,12 @@ def unmatched_reservations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inv.unmatched_reservations(lots, orders, contents)
 
 
+def reservation_rule_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lots that would show another reservation if orders of status 6, 7 and 8 held stock."""
+    lots, orders, contents = load_tables(spark, tables_dir, "price_list", "pos_orders", "order_contents")
+    return inv.reservation_rule_impact(lots, orders, contents)
+
+
 def orphan_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders, contents = load_tables(spark, tables_dir, "pos_orders", "order_contents")
     return inv.orphan_order_lines(orders, contents)
@@ -249,3 +255,17 @@ ORPHAN_ORDER_LINES_SQL = """
 SELECT orders_idd, tmc_id, measure_name, quantity FROM order_contents oc
 WHERE NOT EXISTS (SELECT 1 FROM pos_orders o WHERE o.idd = oc.orders_idd)
 """
+
+RESERVATION_RULE_IMPACT_SQL = f"""
+SELECT * FROM (
+    SELECT idd, loc_warehouse_id, tmc_id, measure_name, rest, {_RESERV} AS reserv,
+           {_RESERV.replace("(-6, 6, -7, 7)", "(6, 7, 8)")} AS reserv_alternative
+    FROM price_list p)
+WHERE reserv <> reserv_alternative
+"""
+
+# Order lines with the series of their batch, decoded from the lot string.
+BATCH_SERIES_SQL = f"""
+SELECT tmc_id, {_tail('series2')} AS series, orders_idd, quantity
+FROM (SELECT *, {_tail('series1')} AS series2 FROM (SELECT *, {_tail('measure_name')} AS series1 FROM order_contents))
+"""

@@ -35,6 +35,12 @@ def at_min_price_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lk.at_min_price_lots(lots)
 
 
+def link_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidates for new item links, from what customers order together."""
+    contents, links = load_tables(spark, tables_dir, "order_contents", "add_tmc")
+    return lk.link_suggestions(contents, links)
+
+
 def linked_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
     links, lots = load_tables(spark, tables_dir, "add_tmc", "price_list")
     return lk.linked_lots(links, lots)
@@ -130,3 +136,12 @@ WHERE a.quantity = 0
   AND NOT EXISTS (SELECT 1 FROM price_list q WHERE q.loc_warehouse_id = p.loc_warehouse_id
                   AND q.tmc_id = a.stmc_id AND q.rest > 0 AND q.price_p_all IS NOT NULL)
 """
+
+LINK_SUGGESTIONS_SQL = """
+SELECT a.tmc_id, b.tmc_id AS stmc_id, count(DISTINCT a.orders_idd) AS orders_together,
+       row_number() OVER (PARTITION BY a.tmc_id ORDER BY count(DISTINCT a.orders_idd) DESC, b.tmc_id) AS place
+FROM order_contents a JOIN order_contents b ON a.orders_idd = b.orders_idd AND a.tmc_id <> b.tmc_id
+WHERE NOT EXISTS (SELECT 1 FROM add_tmc l WHERE l.tmc_id = a.tmc_id AND l.stmc_id = b.tmc_id)
+GROUP BY a.tmc_id, b.tmc_id HAVING count(DISTINCT a.orders_idd) >= 2
+QUALIFY place <= 5
+"""

@@ -8,6 +8,7 @@ result in DuckDB SQL, with Unicode whitespace spelled out for its regex engine.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retail_analytics.operators import logs as lg
 from retail_analytics.sources.storage import job_path, write_table
@@ -29,6 +30,24 @@ def log_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lg.summary_from_parts(parts)
 
 
+def log_requests_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log loaded into a table of requests in one folder per UTC day, for queries by day.
+
+    Lines that do not have the combined format lie in the table's folder for no day, from
+    which they are copied to quarantine; so the log is parsed once. A rerun replaces both
+    tables. Tasks write the days they hold without a shuffle, since a gateway logs in time order.
+    """
+    (log,) = load_tables(spark, tables_dir, "access_log")
+    parsed = lg.combined_requests(log).withColumns({
+        "line": F.when(F.col("requested_at").isNull(), F.col("line")),
+        "day": F.to_date("requested_at"),
+    })
+    table = write_table(parsed, job_path(spark, "log_requests_table", tables_dir, "table"), ["day"])
+    rejects = table.filter(F.col("day").isNull()).select("log_file", "line")
+    write_table(rejects, job_path(spark, "log_requests_table", tables_dir, "quarantine"))
+    return table.filter(F.col("day").isNotNull()).drop("line", "day")
+
+
 def log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     (log,) = load_tables(spark, tables_dir, "access_log")
     return lg.parse_requests(log).select("log_file", "line", "ip", "user_agent", "valid")
@@ -139,3 +158,20 @@ FROM (SELECT date_trunc('hour', timezone('UTC', try_strptime(inside, '%d/%b/%Y:%
 WHERE hour_start IS NOT NULL
 GROUP BY hour_start
 """
+
+_COMBINED = (
+    r'(?s)^([^ ]+) [^ ]+ ([^ ]+) \[([^ ]{18}[0-5][0-9] [+-](?:(?:0[0-9]|1[0-3])[0-5][0-9]|1400))\] '
+    r'"([^"]*)" ([0-9]{3}) (-|[0-9]{1,18}) "([^"]*)" "([^"]*)"(?: .*)?$'
+)
+
+LOG_REQUESTS_TABLE_SQL = f"""
+SELECT log_file, f.ip, f.user_name, requested_at,
+       CASE WHEN f.request LIKE '% % %' THEN split_part(f.request, ' ', 1) END AS method,
+       CASE WHEN f.request LIKE '% % %' THEN array_to_string(string_split(f.request, ' ')[2:-2], ' ') END AS path,
+       CAST(f.status AS INT) AS status, TRY_CAST(f.bytes AS BIGINT) AS bytes, f.referer, f.user_agent
+FROM (SELECT *, CASE WHEN regexp_full_match(f.t, '{_TIME_SHAPE}')
+                THEN timezone('UTC', try_strptime(f.t, '%d/%b/%Y:%H:%M:%S %z')) END AS requested_at
+      FROM (SELECT log_file, regexp_extract(line, '{_COMBINED}', ['ip', 'user_name', 't', 'request', 'status',
+                                            'bytes', 'referer', 'user_agent']) AS f FROM access_log))
+WHERE requested_at IS NOT NULL
+"""

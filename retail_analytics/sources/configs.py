@@ -63,3 +63,20 @@ def write_config_files(files: DataFrame, path: str) -> None:
     tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = files.select("host", "content").repartition(tasks, "host")
     spread.mapInArrow(written, "host string").write.format("noop").mode("overwrite").save()
+
+
+def read_exported_files(hosts: DataFrame, path: str) -> DataFrame:
+    """``(host, content)`` of the exported file of each row of ``hosts``, empty files too.
+
+    The tasks open the files by name, so a missing one is an error.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = FileSystem.from_uri(path)
+        for batch in batches:
+            for host in batch.column("host").to_pylist():
+                with filesystem.open_input_stream(f"{root}/{_folder(host)}/{FILE_NAME}", compression=None) as stored:
+                    yield pa.record_batch([pa.array([host], pa.string()), pa.array([stored.read()], pa.binary())],
+                                          ["host", "content"])
+
+    return hosts.select("host").mapInArrow(read, "host string, content binary")

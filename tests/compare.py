@@ -20,6 +20,8 @@ def _norm(v):
         return ("bin", bytes(v))
     if isinstance(v, dt.datetime):
         return ("ts", v.replace(tzinfo=None))
+    if isinstance(v, list):
+        return ("list", tuple(map(_norm, v)))
     return ("v", v)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from retail_analytics.operators import inventory as inv
 from retail_analytics.operators import linked as lk
 from retail_analytics.operators import logs as lg
+from retail_analytics.operators.orders import order_allocation
 from retail_analytics.sources.tables import schema
 
 D = Decimal
@@ -67,3 +69,42 @@ def test_empty_inputs(spark):
     contents = spark.createDataFrame([], schema("order_contents"))
     assert inv.price_detail(lots, orders, contents).count() == 0
     assert inv.reserved_by_warehouse(lots, orders, contents).count() == 0
+
+
+def test_combined_log_fields_of_odd_lines(spark):
+    # Made-up log lines; the last five do not have the format.
+    good = [
+        '1.1.1.1 - bob [01/Jan/2026:01:02:03 +0300] "GET /a b HTTP/1.1" 200 5 "-" ""',
+        'x"y - - [31/Dec/2025:23:59:59 -1400] "-" 499 - "r" "agent 1" "-" more',
+        'a b c [29/Feb/2024:00:00:00 +0000] "G  H" 000 0 "" "z" ',
+    ]
+    bad = [
+        None,
+        "",
+        'a b c [30/Feb/2024:00:00:00 +0000] "G / H" 200 0 "" "z"',
+        'a b c [01/Jan/2026:01:02:60 +0000] "G / H" 200 0 "" "z"',
+        'a b c [01/Jan/2026:01:02:03 +1401] "G / H" 200 0 "" "z"',
+        'a b c [01/Jan/2026:01:02:03 +0000] "G / H" 200 0 "" "z"-',
+        'a  c [01/Jan/2026:01:02:03 +0000] "G / H" 200 0 "" "z"',
+    ]
+    log = spark.createDataFrame([("f", line) for line in good + bad], schema("access_log"))
+    rows = lg.combined_requests(log).drop("log_file", "line").collect()
+    at = dt.datetime
+    assert [tuple(r) for r in rows if r["requested_at"]] == [
+        ("1.1.1.1", "bob", at(2025, 12, 31, 22, 2, 3), "GET", "/a b", 200, 5, "-", ""),
+        ('x"y', "-", at(2026, 1, 1, 13, 59, 59), None, None, 499, None, "r", "agent 1"),
+        ("a", "c", at(2024, 2, 29), "G", "", 0, 0, "", "z"),
+    ]
+
+
+def test_allocation_across_hours_and_ties(spark):
+    lots = _lots(spark, [(1, 1, 10, 5, 3, "L1"), (2, 2, 10, 5, 4, "L1"), (3, 1, 10, 5, 9, None), (4, 1, 10, 5, -2, "L1")])
+    early, late = dt.datetime(2026, 1, 1, 8), dt.datetime(2026, 1, 2, 9)
+    orders = spark.createDataFrame([(4, 6, 0, early), (3, 7, 0, late), (2, -6, 0, late), (1, 8, 0, early)], schema("pos_orders"))
+    contents = spark.createDataFrame(
+        [(4, 10, "L1", D(2)), (4, 10, "L1", D(2)), (3, 10, "L1", D(5)), (2, 10, "L1", D(2)), (1, 10, "L1", D(9)),
+         (2, 10, None, D(1)), (3, None, "L1", D(1)), (4, 10, "L2", None)],
+        schema("order_contents"),
+    )
+    got = {(r["orders_idd"], r["tmc_id"], r["measure_name"]): r["allocated"] for r in order_allocation(lots, orders, contents).collect()}
+    assert got == {(4, 10, "L1"): 4, (2, 10, "L1"): 2, (3, 10, "L1"): 1, (2, 10, None): 0, (3, None, "L1"): 0}

@@ -6,13 +6,13 @@ import os
 
 import pytest
 
-from retail_analytics.plans import configs, documents, hosts, inventory, linked, logs, values
+from retail_analytics.plans import configs, documents, hosts, inventory, linked, logs, orders, values
 from retail_analytics.streaming import logs as log_streams
 from retail_analytics.streaming import orders as order_streams
 from tests.compare import assert_same, duck_rows, rows_of
 from tests.conftest import duck_connection
 
-MODULES = [inventory, linked, logs, configs, hosts, values, documents]
+MODULES = [inventory, linked, logs, configs, hosts, values, documents, orders]
 CASES = [
     (module.__name__.rsplit(".", 1)[-1], name)
     for module in MODULES
@@ -39,7 +39,7 @@ def con(folder):
 
 
 def test_every_query_module_has_cases():
-    assert len(CASES) >= 52
+    assert len(CASES) >= 58
 
 
 @pytest.mark.parametrize("module, name", CASES)

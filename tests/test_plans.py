@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
-from retail_analytics.plans import configs, documents, hosts, inventory, linked, logs, values
+from retail_analytics.plans import configs, documents, hosts, inventory, linked, logs, orders, values
 
-MODULES = [inventory, linked, logs, configs, hosts, values]
+MODULES = [inventory, linked, logs, configs, hosts, values, orders]
 WRITES = {"price_detail_all", "cheapest_linked_lots_all", "config_rewrite", "config_rewrite_full", "config_decode",
-          "log_summary"}
+          "log_summary", "log_requests_table", "config_export_files"}
 JOBS = [
     (m, name)
     for m in MODULES
@@ -37,7 +38,7 @@ def test_no_python_udf_or_cartesian(spark, tables_dir, module, name):
         assert node not in plan, f"{name}: {node}"
     for line in plan.splitlines():
         if "Window [" in line:
-            assert "partitionBy" in line or "PARTITION BY" in line.upper(), f"{name}: unpartitioned window"
+            assert re.search(r"\], \[[^\]]+\], \[", line), f"{name}: unpartitioned window"
 
 
 def test_point_lookup_pushes_filters(spark, tables_dir):

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from retail_analytics.operators import logs as lg
-from retail_analytics.plans import documents
-from retail_analytics.sources.configs import read_config_files, write_config_files
+from retail_analytics.plans import configs, documents
+from retail_analytics.sources.configs import read_config_files, read_exported_files, write_config_files
 from retail_analytics.sources.layout import lookup, read_clustered, write_clustered
 from retail_analytics.sources.logs import read_log
 from retail_analytics.sources.storage import refuse_overlap
@@ -98,3 +98,17 @@ def test_partial_export_keeps_other_hosts(spark):
     write_config_files(spark.createDataFrame([("a", b"K=9\r\n")], "host string, content binary"), out)
     back = {r["host"]: bytes(r["content"]) for r in read_config_files(spark, out, "*.txt").collect()}
     assert back == {"a": b"K=9\r\n", "b": b"K=2\r\n"}
+
+
+def test_exported_files_read_back_with_any_host_name_and_empty_files(spark):
+    # Made-up host names and contents.
+    files = {"0042": b"A=1", "a/b": b"", "100%": b"\r\n", "касса 1": b"B=2\r\n", "x=y": b"C"}
+    table = spark.createDataFrame([(h, bytearray(c)) for h, c in files.items()], "host string, content binary")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_config_files(table, out)
+    assert {r["host"]: bytes(r["content"]) for r in read_exported_files(table, out).collect()} == files
+
+
+def test_config_export_equals_the_rewrite(spark, tables_dir):
+    exported = {r["host"]: bytes(r["content"]) for r in configs.config_export_files(spark, tables_dir).collect()}
+    assert exported == {r["host"]: bytes(r["content"]) for r in configs.config_rewrite(spark, tables_dir).collect()}
