@@ -1,12 +1,12 @@
 """Main text of web pages, by deducing the template that a host's pages share.
 
 A page's containers (``div``, ``article``, ``nav`` ...) are named by their path of tags and
-classes. For every path of a host, the numbers of times that each of its pages opens and
-closes it form its occurrence vectors; a keyed sum stands for each vector, so the vectors of
-all pages are built in partial sums. Paths with equal vectors form an equivalence class. A
-class is valid if its tags nest (opened as often as closed, page for page) and it is on
-enough of the host's pages. The valid classes, nested by their paths, are the template, and
-what stands between its tags are slots.
+classes. A container without an end tag ends with the one around it or with the page, as in
+browsers, so that the containers of every page nest. For every path of a host, the numbers of
+times that each of its pages opens it form its occurrence vector; a keyed sum stands for each
+vector, so the vectors of all pages are built in partial sums. Paths with equal vectors form
+an equivalence class, which is valid if it is on enough of the host's pages. The valid
+classes, nested by their paths, are the template, and what stands between its tags are slots.
 
 Slots of menus, headers, footers, sidebars, notices, adverts, forms and comments are page
 furniture. Of the others, a host's articles are its text; a host without any gives the
@@ -70,13 +70,13 @@ def _label(tag: str, attributes: str) -> tuple[str, bool, bool]:
     return name, tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS), tag == "article" or bool(words & ARTICLE_WORDS)
 
 
-def read_blocks(page: str) -> tuple[list[tuple[str, str, bool]], dict[str, list[int]]]:
-    """A page's text blocks (path, text, whether in links), and per path its opened and closed tags.
+def read_blocks(page: str) -> tuple[list[tuple[str, str, bool]], dict[str, int]]:
+    """A page's text blocks (path, text, whether in links), and how often it opens each path.
 
     A path of furniture begins with ``-``, and a path inside an article with ``+``.
     """
     stack: list[tuple[str, str]] = [("", "")]  # tag, path
-    counts: dict[str, list[int]] = defaultdict(lambda: [0, 0])
+    counts: dict[str, int] = defaultdict(int)
     found: list[tuple[str, str, bool]] = []
     piece: list[str] = []
     linked = in_link = 0
@@ -102,6 +102,8 @@ def read_blocks(page: str) -> tuple[list[tuple[str, str, bool]], dict[str, list[
         tag = tag.lower()
         if tag in BLOCKS:
             end_block()
+            if stack[-1][0] == "head" and not closing and tag != "title":
+                stack.pop()  # the end tag of a head may be left out
         elif tag == "br":
             piece.append(" ")
         elif tag == "a":
@@ -113,14 +115,11 @@ def read_blocks(page: str) -> tuple[list[tuple[str, str, bool]], dict[str, list[
             above = stack[-1][1]
             mark = "-" if furniture or above[:1] == "-" else "+" if article or above[:1] == "+" else ""
             path = f"{mark}{above.lstrip('+-')}/{name}"
-            counts[path][0] += 1
+            counts[path] += 1
             stack.append((tag, path))
         elif any(t == tag for t, _ in stack):
-            while True:
-                t, path = stack.pop()
-                if t == tag:
-                    counts[path][1] += 1
-                    break
+            while stack.pop()[0] != tag:
+                pass
     end_block()
     return found, counts
 
@@ -137,27 +136,27 @@ def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own[0] = zlib.crc32(text.encode("utf-8", "replace"), own[0])
                 own[1] += len(text)
                 own[2] += len(text) * linked
-            for path, (opened, closed) in [*counts.items(), ("", [1, 1])]:
+            for path, opened in [*counts.items(), ("", 1)]:
                 text_hash, size, links = texts.get(path, (0, 0, 0))
-                row = rows.setdefault((host, path), [0, 0, 0, 0, 0, 1 << 32, -1])
-                row[:5] = [row[0] + 1, row[1] + key * opened, row[2] + key * closed, row[3] + size, row[4] + links]
-                row[5:] = [min(row[5], text_hash), max(row[6], text_hash)]
-        columns = [*zip(*rows), *zip(*rows.values())] or [()] * 9
+                row = rows.setdefault((host, path), [0, 0, 0, 0, 1 << 32, -1])
+                row[:4] = [row[0] + 1, row[1] + key * opened, row[2] + size, row[3] + links]
+                row[4:] = [min(row[4], text_hash), max(row[5], text_hash)]
+        columns = [*zip(*rows), *zip(*rows.values())] or [()] * 8
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, pa.string() if k < 2 else pa.int64()) for k, c in enumerate(columns)], names=_SUM_NAMES
         )
 
 
-_SUM_NAMES = ["host", "path", "pages", "opened", "closed", "chars", "link_chars", "least_text", "most_text"]
+_SUM_NAMES = ["host", "path", "pages", "opened", "chars", "link_chars", "least_text", "most_text"]
 
 
 def templates(pages: DataFrame) -> DataFrame:
     """For each host of ``pages`` (host, page_key, html): the template's paths, and those of its text."""
     schema = "host string, path string, " + ", ".join(f"{n} long" for n in _SUM_NAMES[2:])
     paths = pages.mapInArrow(_sums, schema).groupBy("host", "path").agg(
-        *[F.sum(n).alias(n) for n in _SUM_NAMES[2:7]], F.min("least_text").alias("least_text"), F.max("most_text").alias("most_text")
+        *[F.sum(n).alias(n) for n in _SUM_NAMES[2:6]], F.min("least_text").alias("least_text"), F.max("most_text").alias("most_text")
     )
-    classes = paths.where("opened = closed").groupBy("host", "opened", "pages").agg(
+    classes = paths.groupBy("host", "opened", "pages").agg(
         F.collect_list(F.struct("path", "chars", "link_chars", (F.col("least_text") == F.col("most_text")).alias("constant"))).alias("members")
     )
     whole = F.max(F.when(F.exists("members", lambda m: m["path"] == ""), F.col("pages")))
