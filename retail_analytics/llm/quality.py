@@ -6,7 +6,8 @@ Each line with a word is held against three rules:
   marks to more than half;
 * navigation: half or more of its words are bare separators such as ``|`` or ``»``, or it
   is a list of at least three short items between separators;
-* boilerplate: it contains a stock phrase of sites, such as a cookie notice.
+* boilerplate: it has a stock phrase of sites, such as a cookie notice, for every
+  ``PHRASE_WORDS`` of its words; a paragraph that only mentions one stays.
 
 Failing lines are removed. A text is rejected if that takes more than ``most_removed`` of
 its words, if it has too few words, or if most of its words lie in repeated three-word
@@ -30,6 +31,7 @@ SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 MOST_SYMBOLS = 0.2
 MOST_EXCLAMATIONS = 0.5
 SEPARATORS = re.compile(r"\s(?:\||»|›|>|·|•|/)(?=\s|$)".encode())
+PHRASE_WORDS = 15
 STOCK_PHRASES = re.compile(
     rb"(?i)accept (?:all )?cookies|we use cookies|enable javascript|javascript is disabled"
     rb"|skip to (?:main )?content|click here to|sign up for our newsletter|terms of (?:use|service)"
@@ -54,7 +56,7 @@ def line_fails(line: bytes) -> bool:
     separators = len(SEPARATORS.findall(line))
     if separators >= 2 and n <= 6 * (separators + 1) or separators * 2 >= n:
         return True
-    return STOCK_PHRASES.search(line) is not None
+    return len(STOCK_PHRASES.findall(line)) * PHRASE_WORDS >= n
 
 
 def clean_lines(text: bytes) -> tuple[bytes, int, int]:
