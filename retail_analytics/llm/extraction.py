@@ -8,11 +8,12 @@ vector, so the vectors of all pages are built in partial sums. Paths with equal
 an equivalence class, which is valid if it is on enough of the host's pages. The valid
 classes, nested by their paths, are the template, and what stands between its tags are slots.
 
-Slots of menus, headers, footers, sidebars, notices, adverts, forms and comments are page
-furniture. Of the others, a host's articles are its text; a host without any gives the
-slots whose text differs between pages and is not mostly links. Text in a container that is
-no part of the template belongs to the slot around it. A page without any slot of its host's
-text falls back on its own containers.
+A host's text is in the slots that differ between its pages and are not mostly links, above
+all in the largest. Names are a hint for the others: menus, footers, adverts or comments are
+left out, unless the largest slot lies in the same container, and if the largest slot lies in
+an article, so are small slots outside articles. Text in a container that is no part of the
+template belongs to the slot around it. A page without any text in its host's slots is judged
+like a host of its own.
 
 NULL and empty pages give an empty text. Pages whose url has no host share one template;
 repeated rows count as pages of their own.
@@ -26,6 +27,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,6 +36,8 @@ from pyspark.sql import functions as F
 from retail_analytics.llm.tables import written
 
 LEAST_SHARE = 0.1  # of a host's pages, for a valid class
+LEAST_CHARS = 200  # a page, for text in a container named like furniture, if no other pages show that it differs
+SMALL = 0.1  # of the largest slot's text a page
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -58,22 +62,28 @@ FURNITURE_WORDS = frozenset(
     " sharing social related recommended widget toolbar pagination pager copyright search complementary contentinfo".split()
 )
 ARTICLE_WORDS = frozenset("article articlebody post entry story".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+UNMARKED_TAGS = HEADINGS | {"html", "body"}  # their names tell of the page, not of their text
 
 
 @lru_cache(maxsize=4096)
-def _label(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """A container's name in paths, whether it is furniture, and whether it is an article."""
+def _label(tag: str, attributes: str) -> str:
+    """A container's name in paths; ``-`` before it marks furniture, and ``+`` an article."""
     names = " ".join(next(filter(None, m), "") for m in ATTRIBUTE.findall(attributes))
     names = re.sub(r"\d+", "", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names)).lower()
     words = set(re.findall(r"[a-z]+", names)) | set(names.split())
     name = ".".join([tag, *sorted(set(re.findall(r"[\w-]+", names)))])
-    return name, tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS), tag == "article" or bool(words & ARTICLE_WORDS)
+    if tag in UNMARKED_TAGS:
+        return name
+    if tag in FURNITURE_TAGS or words & FURNITURE_WORDS:
+        return f"-{name}"
+    return f"+{name}" if tag == "article" or words & ARTICLE_WORDS else name
 
 
 def read_blocks(page: str) -> tuple[list[tuple[str, str, bool]], dict[str, int]]:
     """A page's text blocks (path, text, whether in links), and how often it opens each path.
 
-    A path of furniture begins with ``-``, and a path inside an article with ``+``.
+    The text of the page's head is left out.
     """
     stack: list[tuple[str, str]] = [("", "")]  # tag, path
     counts: dict[str, int] = defaultdict(int)
@@ -86,7 +96,7 @@ def read_blocks(page: str) -> tuple[list[tuple[str, str, bool]], dict[str, int]]
         if piece:
             raw = "".join(piece)
             text = " ".join(html.unescape(raw).split())
-            if text:
+            if text and all(t != "head" for t, _ in stack):
                 found.append((stack[-1][1], text, linked * 2 > len(raw)))
             piece.clear()
             linked = 0
@@ -111,10 +121,7 @@ def read_blocks(page: str) -> tuple[list[tuple[str, str, bool]], dict[str, int]]
         if tag not in CONTAINERS:
             continue
         if not closing:
-            name, furniture, article = _label(tag, attributes)
-            above = stack[-1][1]
-            mark = "-" if furniture or above[:1] == "-" else "+" if article or above[:1] == "+" else ""
-            path = f"{mark}{above.lstrip('+-')}/{name}"
+            path = f"{stack[-1][1]}/{_label(tag, attributes)}"
             counts[path] += 1
             stack.append((tag, path))
         elif any(t == tag for t, _ in stack):
@@ -150,6 +157,49 @@ def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _SUM_NAMES = ["host", "path", "pages", "opened", "chars", "link_chars", "least_text", "most_text"]
 
 
+class Slot(NamedTuple):
+    path: str
+    pages: int
+    chars: int
+    link_chars: int
+    constant: bool = False  # the same text on all its pages
+
+
+def choose_slots(of_pages: int, slots: list[Slot]) -> list[str]:
+    """The paths of those slots that hold the text of a host with ``of_pages`` pages."""
+    differing = [s for s in slots if s.chars and not (s.constant and s.pages > 2 and s.pages * 2 > of_pages)]
+    few_links = {s.path for s in differing if s.link_chars * 2 <= s.chars}
+    shown = lambda s: of_pages > 2 or "/-" not in s.path
+    able = [s for s in differing if s.path in few_links and (shown(s) or s.chars >= LEAST_CHARS * s.pages)]
+    if not able:
+        return []
+    main = max(able, key=lambda s: (shown(s), s.chars, s.path))
+    around = main.path.split("/")
+
+    def holds_text(s: Slot) -> bool:
+        own = s.path.split("/")
+        shared = next((k for k, (a, b) in enumerate(zip(own, around)) if a != b), min(len(own), len(around)))
+        if any(name.startswith("-") for name in own[shared:]):
+            return False
+        if "/+" not in main.path:
+            return s.path in few_links
+        small = s.chars * main.pages < SMALL * main.chars * s.pages and own[-1].partition(".")[0] not in HEADINGS
+        return "/+" in s.path or s.path in few_links and not small
+
+    return [s.path for s in differing if holds_text(s)]
+
+
+def _chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        hosts, of_pages, slots = (batch.column(c).to_pylist() for c in ("host", "of_pages", "slots"))
+        chosen = [choose_slots(n or 0, [Slot(**s) for s in own]) for n, own in zip(of_pages, slots)]
+        paths = [[s["path"] for s in own] for own in slots]
+        texts = pa.list_(pa.string())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(hosts, pa.string()), pa.array(paths, texts), pa.array(chosen, texts)], names=["of_host", "template", "text_slots"]
+        )
+
+
 def templates(pages: DataFrame) -> DataFrame:
     """For each host of ``pages`` (host, page_key, html): the template's paths, and those of its text."""
     schema = "host string, path string, " + ", ".join(f"{n} long" for n in _SUM_NAMES[2:])
@@ -157,39 +207,38 @@ def templates(pages: DataFrame) -> DataFrame:
         *[F.sum(n).alias(n) for n in _SUM_NAMES[2:6]], F.min("least_text").alias("least_text"), F.max("most_text").alias("most_text")
     )
     classes = paths.groupBy("host", "opened", "pages").agg(
-        F.collect_list(F.struct("path", "chars", "link_chars", (F.col("least_text") == F.col("most_text")).alias("constant"))).alias("members")
+        F.collect_list(F.struct("path", "pages", "chars", "link_chars", (F.col("least_text") == F.col("most_text")).alias("constant"))).alias("members")
     )
     whole = F.max(F.when(F.exists("members", lambda m: m["path"] == ""), F.col("pages")))
     hosts = classes.groupBy("host").agg(whole.alias("of_pages"), F.collect_list(F.struct("pages", "members")).alias("classes"))
     valid = F.flatten(F.transform(F.filter("classes", lambda c: c["pages"] >= F.col("of_pages") * LEAST_SHARE), lambda c: c["members"]))
-    plain = F.filter("slots", lambda s: ~s["path"].startswith("-"))
-    articles = F.filter("slots", lambda s: s["path"].startswith("+"))
-    differing = F.filter(plain, lambda s: (s["chars"] > 0) & (s["link_chars"] * 2 <= s["chars"]) & ~(s["constant"] & (F.col("of_pages") > 2)))
-    chosen = F.when(F.size(articles) > 0, articles).otherwise(differing)
-    return hosts.select(F.col("host").alias("of_host"), "of_pages", valid.alias("slots")).select(
-        "of_host", F.transform("slots", lambda s: s["path"]).alias("template"), F.transform(chosen, lambda s: s["path"]).alias("text_slots")
+    return hosts.select("host", "of_pages", valid.alias("slots")).mapInArrow(
+        _chosen, "of_host string, template array<string>, text_slots array<string>"
     )
 
 
 def slot_of(path: str, template: frozenset[str]) -> str:
     """The innermost container of the template around ``path``."""
-    mark = path[:1] if path[:1] in ("+", "-") else ""
-    rest = path[len(mark):]
-    while rest:
-        for known in (mark + rest, "+" + rest, rest):
-            if known in template:
-                return known
-        rest = rest.rpartition("/")[0]
-    return ""
+    while path and path not in template:
+        path = path.rpartition("/")[0]
+    return path
 
 
 def page_text(page: str, template: frozenset[str], text_slots: frozenset[str]) -> str:
     """The blocks of a page that lie in slots of text, one on a line."""
-    found = [(path, text, linked) for path, text, linked in read_blocks(page)[0] if path[:1] != "-"]
-    kept = [text for path, text, _ in found if slot_of(path, template) in text_slots]
+    found = read_blocks(page)[0]
+    kept = []
+    for path, text, _ in found:
+        slot = slot_of(path, template)
+        if slot in text_slots and "/-" not in path[len(slot):]:
+            kept.append(text)
     if not kept:
-        inside = [text for path, text, _ in found if path[:1] == "+"]
-        kept = inside or [text for _, text, linked in found if not linked]
+        sizes: dict[str, list[int]] = defaultdict(lambda: [0, 0])
+        for path, text, linked in found:
+            sizes[path][0] += len(text)
+            sizes[path][1] += len(text) * linked
+        own = set(choose_slots(1, [Slot(path, 1, *size) for path, size in sizes.items()]))
+        kept = [text for path, text, _ in found if path in own]
     return "\n".join(kept)
 
 
