@@ -1,22 +1,20 @@
 """Scoring of texts by an interpolated n-gram model.
 
 Tokens are the words of a text, with A-Z in lower case, and one end. Three estimates are
-mixed: the word after its context, the word alone, and one equal share for every word. In
-contexts, the words with at least a ``CLASS_SHARE``-th of all tokens stand for themselves
-and all others for one class, so that the pair counts have a fixed largest size. The
-mixture's weights depend on how often the context occurs. Expectation-maximisation learns
-them on deleted counts: each training token in turn is held out of the counts that predict it.
-
-Words are counted over all training texts. Those with at least a ``SHARE``-th of all tokens
-(at most ``SHARE`` words) are sent to every task; the counts of the others reach their texts
-by a join. NULL and empty texts consist of one end. Rows that share an id are scored one by
-one. Without training texts every token has the probability 1.
+mixed: the word after the word before it, the word alone, and one equal share for every word.
+All pairs of words in the training texts are counted. The mixture's weights depend on how
+often the word before occurs. Expectation-maximisation learns them on deleted counts: each
+training token in turn is held out of the counts that predict it.
+
+Pairs are counted in partial sums, joined with the counts of their words, and joined back to
+the texts, so that no task holds a table of all words or pairs. NULL and empty texts consist
+of one end. Rows that share an id are scored one by one. Without training texts every token
+has the probability 1.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,37 +24,11 @@ from pyspark.sql import functions as F
 from retail_analytics.llm import words as w
 from retail_analytics.llm.tables import text_bytes, written
 
-SHARE = 200_000
-CLASS_SHARE = 1_000
 ROUNDS = 40
 END = np.uint64(0x5851F42D4C957F2D)
 BATCH_BYTES = 2 << 20
 
 
-class Model(NamedTuple):
-    words: np.ndarray  # hashes of the frequent words, ascending
-    counts: np.ndarray
-    classes: np.ndarray  # of the frequent words; 0 is the class of all words without their own
-    after: np.ndarray  # share of each class (column) after each class (row)
-    weights: np.ndarray  # of pair, word and equal share, for each context
-    rare_tokens: int  # in class 0
-    tokens: int
-    vocabulary: int
-
-    def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's count (-1: not a frequent word) and class."""
-        if not len(self.words):
-            return np.full(len(tokens), -1), np.zeros(len(tokens), dtype=np.int64)
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        known = self.words[at] == tokens
-        return np.where(known, self.counts[at], -1), np.where(known, self.classes[at], 0)
-
-    def line(self) -> tuple[np.ndarray, np.ndarray]:
-        """For words of class 0 the probability after each context is slope * count + rest."""
-        slope = self.weights[:, 0] * self.after[:, 0] / max(self.rare_tokens, 1) + self.weights[:, 1] / max(self.tokens, 1)
-        return slope, self.weights[:, 2] / (self.vocabulary + 1)
-
-
 def tokens_of(block: w.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's tokens, the token before each (an end before the first), and each text's first."""
     words = w.split(w.LOWER_CASE[block.data], block.bounds)
@@ -76,25 +48,41 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _count_pairs(texts: DataFrame, model: Model) -> np.ndarray:
-    """How often each class follows each other class."""
-    size = int(model.classes.max(initial=0)) + 1
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+def pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return w.mix(w.mix(before) + tokens)
+
+
+def _count_pairs(texts: DataFrame) -> DataFrame:
+    """Every pair of words in ``texts``, and how often (``n``) the training texts hold it."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size * size, dtype=np.int64)
         for batch in batches:
-            for block in w.blocks(batch.column("text")):
-                tokens, before, _ = tokens_of(block)
-                classes = [shared.value.look_up(x)[1] for x in (before, tokens)]
-                total += np.bincount(classes[0] * size + classes[1], minlength=size * size)
-        pairs = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs])], names=["pair", "n"])
+            training = ~batch.column("held_out").to_numpy(zero_copy_only=False)
+            for block in w.blocks(batch.column("text"), BATCH_BYTES):
+                tokens, before, first = tokens_of(block)
+                keys = pair_keys(before, tokens)
+                order = np.argsort(keys)
+                start = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+                n = np.add.reduceat(np.repeat(training[block.rows], np.diff(first))[order].astype(np.int64), start)
+                one = order[start]
+                columns = [pa.array(x[one].view(np.int64)) for x in (keys, before, tokens)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(n)], names=["pair", "before", "word", "n"])
+
+    found = texts.select("held_out", "text").mapInArrow(counted, "pair long, before long, word long, n long")
+    return found.groupBy("pair", "before", "word").agg(F.sum("n").alias("n"))
+
+
+def _with_word_counts(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """pair, n, and how often the word before (``n_before``) and the word (``n_word``) occur."""
+    for column, name in (("before", "n_before"), ("word", "n_word")):
+        counts = words.select(F.col("word").alias("of_word"), F.col("n").alias(name))
+        pairs = pairs.join(counts, F.col(column) == F.col("of_word"), "left").drop("of_word", column)
+    return pairs.select("pair", "n", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_before", "n_word")])
 
-    found = texts.mapInArrow(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(size * size, dtype=np.int64)
-    counts[found["pair"].to_numpy()] = found["n"].to_numpy()
-    return counts.reshape(size, size)
+
+def _bucket() -> F.Column:
+    """Words before are alike if their counts have the same power of two."""
+    return F.floor(F.log2(F.greatest("n_before", F.lit(1)))).cast("int")
 
 
 def learn_weights(n: np.ndarray, estimates: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
@@ -107,85 +95,26 @@ def learn_weights(n: np.ndarray, estimates: np.ndarray, rounds: int = ROUNDS) ->
     return weights
 
 
-def _bucket_weights(pairs: np.ndarray, model: Model, count_of_counts: np.ndarray) -> np.ndarray:
-    """Weights for each context, learned over contexts of like frequency.
+def _weights(pairs: DataFrame, tokens: int, vocabulary: int) -> list[list[float]]:
+    """For each bucket the weights of pair, word and equal share.
 
-    ``count_of_counts`` has rows (count, number of words) for the words of class 0.
+    Pairs of like counts are put together with their mean estimates, so that few rows are left
+    at any size.
     """
-    total = pairs.sum(axis=1)
-    own = np.zeros(len(total))
-    np.add.at(own, model.classes[model.classes > 0], model.counts[model.classes > 0])
-    equal = 1 / (model.vocabulary + 1)
-    bucket = np.floor(np.log2(np.maximum(total, 1))).astype(int)
-    weights = np.zeros((len(total), 3))
-    rare_n = count_of_counts[:, 0] * count_of_counts[:, 1]
-    rare_share = (count_of_counts[:, 0] - 1) / max(model.rare_tokens - 1, 1)
-    for b in np.unique(bucket):
-        rows = np.flatnonzero(bucket == b)
-        at, column = np.nonzero(pairs[rows, 1:])
-        n = pairs[rows[at], column + 1]
-        less = np.maximum(total[rows] - 1, 1)
-        held = [np.column_stack([(n - 1) / less[at], (own[column + 1] - 1) / max(model.tokens - 1, 1), np.full(len(n), equal)])]
-        sizes = [n.astype(float)]
-        to_rare = pairs[rows, 0]
-        if to_rare.sum() and len(rare_n):
-            follows = (to_rare * to_rare / np.maximum(total[rows], 1)).sum() / to_rare.sum()
-            held.append(np.column_stack([follows * rare_share, (count_of_counts[:, 0] - 1) / max(model.tokens - 1, 1), np.full(len(rare_n), equal)]))
-            sizes.append(rare_n * (to_rare.sum() / rare_n.sum()))
-        weights[rows] = learn_weights(np.concatenate(sizes), np.concatenate(held))
+    by_pair = (F.col("n") - 1) / F.greatest(F.col("n_before") - 1, F.lit(1))
+    by_word = (F.col("n_word") - 1) / F.lit(max(tokens - 1, 1))
+    alike = pairs.where("n > 0").groupBy(_bucket().alias("bucket"), F.floor(F.log2("n") * 4).alias("a"), F.floor(F.log2("n_word") * 2).alias("b"))
+    rows = alike.agg(F.sum("n").alias("n"), F.sum(F.col("n") * by_pair).alias("by_pair"), F.sum(F.col("n") * by_word).alias("by_word")).toArrow()
+    bucket, n, of_pair, of_word = (rows[c].to_numpy() for c in ("bucket", "n", "by_pair", "by_word"))
+    estimates = np.column_stack([of_pair / n, of_word / n, np.full(len(n), 1 / (vocabulary + 1))])
+    weights = [[0.0, 0.0, 1.0]] if not len(n) else []
+    for b in range(int(bucket.max(initial=-1)) + 1):
+        own = bucket == b
+        # No word before has such a count in training; a word that is new there has bucket 0.
+        weights.append(learn_weights(n[own], estimates[own]).tolist() if own.any() else weights[-1] if weights else [0.0, 0.5, 0.5])
     return weights
 
 
-def train(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of ``texts`` (binary ``text``), and the counts of all words (word, n)."""
-    counts = written(_count_words(texts), "words")
-    size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-    frequent = counts.where(F.col("n") * SHARE >= size["tokens"]).toArrow()  # at most SHARE rows
-    words, n = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
-    order = np.argsort(words)
-    words, n = words[order], n[order]
-    common = n * CLASS_SHARE >= size["tokens"]
-    classes = np.where(common, np.cumsum(common), 0)
-    model = Model(words, n, classes, np.zeros((1, 1)), np.zeros((1, 3)), size["tokens"] - int(n[common].sum()), size["tokens"], size["words"])
-    pairs = _count_pairs(texts, model)
-    # Counts above 1000 are rounded to three digits, so that few rows are left at any size.
-    step = F.pow(F.lit(10.0), F.greatest(F.floor(F.log10("n")) - 2, F.lit(0)))
-    rare = counts.where(F.col("n") * CLASS_SHARE < size["tokens"]).groupBy((F.floor(F.col("n") / step) * step).alias("n")).agg(F.count("*").alias("words"))
-    of_counts = np.array([(r["n"], r["words"]) for r in rare.collect()], dtype=float).reshape(-1, 2)
-    weights = _bucket_weights(pairs, model, of_counts)
-    return model._replace(after=pairs / np.maximum(pairs.sum(axis=1), 1)[:, None], weights=weights), counts
-
-
-def _frequent_scores(texts: DataFrame, model: Model) -> DataFrame:
-    """Per text the sums over its frequent words, and its other words with their contexts."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
-        slope, rest = m.line()
-        for batch in batches:
-            for block in w.blocks(batch.column("text")):
-                tokens, before, first = tokens_of(block)
-                count, own = m.look_up(tokens)
-                context = m.look_up(before)[1]
-                known = count > 0
-                base = np.log10((np.maximum(count, 0) + 0.5) / (m.tokens + 0.5 * (m.vocabulary + 1)))
-                by_class = m.weights[context, 0] * m.after[context, own] + m.weights[context, 1] * count / max(m.tokens, 1) + rest[context]
-                score = np.log10(np.where(own > 0, by_class, slope[context] * np.maximum(count, 0) + rest[context]), where=known, out=np.zeros(len(count)))
-                sums = [np.diff(np.concatenate([[0.0], np.cumsum(x * known)])[first]) for x in (base, score)]
-                open_first = np.concatenate([[0], np.cumsum(~known)])[first].astype(np.int32)
-                lists = [pa.ListArray.from_arrays(open_first, pa.array(x)) for x in (tokens[~known].view(np.int64), context[~known].astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("row")[block.rows], batch.column("doc_id")[block.rows], batch.column("held_out")[block.rows],
-                     pa.array(np.diff(first)), pa.array(w.per_text(known, first)), *map(pa.array, sums), *lists],
-                    names=["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "score", "words", "contexts"],
-                )
-
-    return texts.mapInArrow(
-        scored, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, words array<long>, contexts array<int>"
-    )
-
-
 def score(documents: DataFrame, held_out: F.Column) -> DataFrame:
     """Scores of all ``documents`` by a model of those that are not ``held_out``.
 
@@ -196,21 +125,28 @@ def score(documents: DataFrame, held_out: F.Column) -> DataFrame:
         F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"), text_bytes().alias("text"),
     )
-    model, counts = train(texts.where(~F.col("held_out")).select("text"))
-    partial = written(_frequent_scores(texts, model), "scores")
-    slope, rest = model.line()
-    lines = documents.sparkSession.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(zip(slope, rest))], "of_context int, slope double, rest double")
-    others = partial.select("row", F.explode(F.arrays_zip("words", "contexts")).alias("x")).select("row", "x.words", "x.contexts")
-    n = F.coalesce("n", F.lit(0))
-    others = others.join(counts, F.col("words") == F.col("word"), "left").join(F.broadcast(lines), F.col("contexts") == F.col("of_context"))
-    sums = others.groupBy(F.col("row").alias("of_row")).agg(
-        F.sum((n > 0).cast("long")).alias("more_known"),
-        F.sum(F.log10((n + 0.5) / F.lit(model.tokens + 0.5 * (model.vocabulary + 1)))).alias("more_base"),
-        F.sum(F.log10(F.col("slope") * n + F.col("rest"))).alias("more_score"),
-    )
-    found = partial.drop("words", "contexts").join(sums, F.col("row") == F.col("of_row"), "left")
-    plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias({"base": "base_score"}.get(a, a))
-    return found.select(
-        "doc_id", "held_out", "n_tokens", plus("n_known", "more_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
-        plus("base", "more_base"), plus("score", "more_score"),
+    words = written(_count_words(texts.where(~F.col("held_out")).select("text")), "words")
+    size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
+    tokens, vocabulary = size["tokens"], size["words"]
+    pairs = written(_with_word_counts(_count_pairs(texts), words), "pairs")
+    weights = F.array(*[F.array(*map(F.lit, x)) for x in _weights(pairs, tokens, vocabulary)])[_bucket()]
+    mixed = (weights[0] * F.col("n") / F.greatest("n_before", F.lit(1)) + weights[1] * F.col("n_word") / F.lit(max(tokens, 1))
+             + weights[2] / F.lit(vocabulary + 1))
+    scored = pairs.select(
+        F.col("pair").alias("of_pair"), (F.col("n_word") > 0).cast("long").alias("known"),
+        F.log10((F.col("n_word") + 0.5) / F.lit(tokens + 0.5 * (vocabulary + 1))).alias("base"), F.log10(mixed).alias("mixed"),
     )
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in w.blocks(batch.column("text")):
+                own, before, first = tokens_of(block)
+                text = np.repeat(np.arange(block.rows.start, block.rows.stop), np.diff(first))
+                columns = [batch.column(c).take(pa.array(text)) for c in ("row", "doc_id", "held_out")]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(pair_keys(before, own).view(np.int64))], names=["row", "doc_id", "held_out", "pair"])
+
+    found = texts.mapInArrow(listed, "row long, doc_id long, held_out boolean, pair long").join(scored, F.col("pair") == F.col("of_pair"))
+    return found.groupBy("row", "doc_id", "held_out").agg(
+        F.count("*").alias("n_tokens"), F.sum("known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        F.sum("base").alias("base_score"), F.sum("mixed").alias("score"),
+    ).drop("row")
