@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_analytics.llm import decontamination, extraction, language_model, mixing, neardup, quality, secrets, substrings, suffixes, warc
+from retail_analytics.llm import (
+    decontamination, extraction, filter_audit, language_model, mixing, neardup, neighbours, quality, secrets, spelling, substrings,
+    suffixes, warc,
+)
 from retail_analytics.llm.tables import load, text_bytes
 
 
@@ -75,3 +78,20 @@ def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is under a model of four fifths of all documents."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
     return language_model.score(load(spark, tables_dir, "documents"), fold == 1)
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words one edit apart and the common form of each, with slips planted in one of 199 words of a document."""
+    words = spelling.count_words(load(spark, tables_dir, "documents"), slip_every=199)
+    return spelling.group_variants(words)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove in each order in which they may run, per source."""
+    audited = filter_audit.audit(load(spark, tables_dir, "documents"), load(spark, tables_dir, "labels"))
+    return audited.select("part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    return neighbours.nearest(load(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
