@@ -6,18 +6,21 @@ All pairs of words in the training texts are counted. The mixture's weights depe
 often the word before occurs. Expectation-maximisation learns them on deleted counts: each
 training token in turn is held out of the counts that predict it.
 
-Pairs are counted in partial sums, joined with the counts of their words, and joined back to
-the texts, so that no task holds a table of all words or pairs. NULL and empty texts consist
-of one end. Rows that share an id are scored one by one. Without training texts every token
-has the probability 1.
+Texts are kept in chunks of a few megabytes. Each chunk sends its different words and pairs
+with its own counts to the tasks that add them up, and gets the sums back, all as packed
+arrays; so no task holds a table of all words or pairs, and a frequent pair travels once a
+chunk. NULL and empty texts consist of one end. Rows that share an id are scored one by one.
+Without training texts every token has the probability 1.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +29,14 @@ from retail_analytics.llm.tables import text_bytes, written
 
 ROUNDS = 40
 END = np.uint64(0x5851F42D4C957F2D)
-BATCH_BYTES = 2 << 20
+LEAST_EQUAL = 1e-3  # weight of the equal share, at least
+CHUNK_BYTES = 16 << 20  # of text
+PART_BYTES = 64 << 20  # of keys, about
+CHUNK = pa.schema([
+    ("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("training", pa.int64()),
+    ("first", pa.binary()), ("words", pa.binary()), ("places", pa.binary()),
+])
+SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
 def tokens_of(block: w.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -38,81 +48,175 @@ def tokens_of(block: w.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, before, first
 
 
-def _count_words(texts: DataFrame) -> DataFrame:
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in w.blocks(batch.column("text"), BATCH_BYTES):
-                words, n = np.unique(tokens_of(block)[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
+def pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return w.mix(w.mix(before) + tokens)
 
-    return texts.mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers compressed by planes of bytes, as the high planes of small numbers are empty."""
+    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel().astype(np.int64)
 
-def pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return w.mix(w.mix(before) + tokens)
 
+def steps(ascending: np.ndarray) -> bytes:
+    """Hashes in ascending order, packed by their differences."""
+    return packed(np.diff(ascending, prepend=np.uint64(0)))
 
-def _count_pairs(texts: DataFrame) -> DataFrame:
-    """Every pair of words in ``texts``, and how often (``n``) the training texts hold it."""
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def from_steps(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data).view(np.uint64), dtype=np.uint64)
+
+
+def _chunks(texts: DataFrame) -> DataFrame:
+    """Texts by the chunk: the chunk's distinct words, and its tokens as places in them."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in w.blocks(batch.column("text"), CHUNK_BYTES):
+                tokens, _, first = tokens_of(block)
+                words, places = np.unique(tokens, return_inverse=True)
+                ids, held_out = (batch.column(c).slice(block.rows.start, len(first) - 1) for c in ("doc_id", "held_out"))
+                training = np.diff(first)[~held_out.to_numpy(zero_copy_only=False)].sum()
+                columns = [[batch.column("row")[block.rows.start].as_py()], [ids.to_pylist()], [held_out.to_pylist()], [training], [packed(first)], [steps(words)], [packed(places)]]
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, CHUNK)], schema=CHUNK)
+
+    return texts.mapInArrow(listed, "chunk long, doc_ids array<long>, held_out array<boolean>, training long, first binary, words binary, places binary")
+
+
+class Keys(NamedTuple):
+    """What a chunk has to know the counts of: its words, then its pairs of words."""
+
+    first: np.ndarray  # token of each text, and the number of tokens
+    training: np.ndarray  # whether each token is of a training text
+    places: np.ndarray  # each token's word, among the keys
+    before: np.ndarray  # the word before each token, among the keys
+    pairs: np.ndarray  # each token's pair, among the pairs
+    n_words: int
+    hashes: np.ndarray  # of the keys
+    order: np.ndarray  # the keys by part, words before pairs
+    bounds: np.ndarray  # where each part begins in that order, and their end
+
+
+def _keys(row: dict, parts: int) -> Keys:
+    words, places, first = from_steps(row["words"]), unpacked(row["places"]), unpacked(row["first"])
+    end = np.searchsorted(words, END)
+    before = np.concatenate([[end], places[:-1]])
+    pairs, of_token = np.unique(pair_keys(words[before], words[places]), return_inverse=True)
+    hashes = np.concatenate([words, pairs])
+    part = ((hashes & np.uint64(0xFFFF)) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    training = np.repeat(~np.array(row["held_out"], dtype=bool), np.diff(first))
+    return Keys(first, training, places, before, of_token, len(words), hashes, order, np.searchsorted(part[order], np.arange(parts + 1)))
+
+
+def _counted(chunks: DataFrame, parts: int) -> DataFrame:
+    """The chunks with the counts of their words (``n_words``) and of each token's pair (``n_pairs``) in the training texts.
+
+    Every chunk sends its keys and own counts to the parts, and each part sends back the sums in
+    the order in which it got the keys. A key travels without its last two bytes,
+    which choose the part. ``vocabulary`` adds up to the number of different training words.
+    """
+
+    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            training = ~batch.column("held_out").to_numpy(zero_copy_only=False)
-            for block in w.blocks(batch.column("text"), BATCH_BYTES):
-                tokens, before, first = tokens_of(block)
-                keys = pair_keys(before, tokens)
-                order = np.argsort(keys)
-                start = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
-                n = np.add.reduceat(np.repeat(training[block.rows], np.diff(first))[order].astype(np.int64), start)
-                one = order[start]
-                columns = [pa.array(x[one].view(np.int64)) for x in (keys, before, tokens)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(n)], names=["pair", "before", "word", "n"])
-
-    found = texts.select("held_out", "text").mapInArrow(counted, "pair long, before long, word long, n long")
-    return found.groupBy("pair", "before", "word").agg(F.sum("n").alias("n"))
-
-
-def _with_word_counts(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """pair, n, and how often the word before (``n_before``) and the word (``n_word``) occur."""
-    for column, name in (("before", "n_before"), ("word", "n_word")):
-        counts = words.select(F.col("word").alias("of_word"), F.col("n").alias(name))
-        pairs = pairs.join(counts, F.col(column) == F.col("of_word"), "left").drop("of_word", column)
-    return pairs.select("pair", "n", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_before", "n_word")])
-
-
-def _bucket() -> F.Column:
+            for row in batch.to_pylist():
+                k = _keys(row, parts)
+                n = np.bincount(np.concatenate([k.places[k.training], k.n_words + k.pairs[k.training]]), minlength=len(k.hashes))[k.order]
+                short = k.hashes[k.order] >> np.uint64(16)
+                spans = [(p, a, b) for p, (a, b) in enumerate(zip(k.bounds[:-1], k.bounds[1:])) if a < b]
+                columns = [
+                    pa.array([row["chunk"]] * len(spans), pa.int64()), pa.array([p for p, _, _ in spans], pa.int32()),
+                    pa.array([int((k.order[a:b] < k.n_words).sum()) for _, a, b in spans], pa.int64()),
+                    pa.array([steps(short[a:b]) for _, a, b in spans], pa.binary()), pa.array([packed(n[a:b]) for _, a, b in spans], pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=["chunk", "part", "words", "keys", "n"])
+
+    def summed(group: pa.Table) -> pa.Table:
+        short = [from_steps(x) for x in group.column("keys").to_pylist()]
+        sizes = np.array([len(x) for x in short])
+        is_word = np.concatenate([np.arange(n) < words for n, words in zip(sizes, group.column("words").to_pylist())])
+        keys, at = np.unique(np.concatenate(short), return_inverse=True)
+        totals = np.bincount(at, np.concatenate([unpacked(x) for x in group.column("n").to_pylist()]), len(keys)).astype(np.int64)
+        vocabulary = len(np.unique(at[is_word & (totals[at] > 0)]))
+        back = [packed(x) for x in np.split(totals[at], np.cumsum(sizes)[:-1])]
+        return pa.table([group.column("chunk"), group.column("part"), pa.array([vocabulary] + [0] * (len(sizes) - 1), pa.int64()), pa.array(back, pa.binary())],
+                        names=["chunk", "part", "vocabulary", "totals"])
+
+    def resolved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, row in enumerate(batch.select(["held_out", "first", "words", "places", "totals"]).to_pylist()):
+                k = _keys(row, parts)
+                totals = np.empty(len(k.hashes), dtype=np.int64)
+                totals[k.order] = np.concatenate([unpacked(x) for x in row["totals"]])
+                end = int(np.searchsorted(from_steps(row["words"]), END))
+                own = [pa.array([x]) for x in (packed(totals[:k.n_words]), packed(totals[k.n_words:][k.pairs]), end)]
+                yield pa.RecordBatch.from_arrays([batch.column(c).slice(i, 1) for c in kept] + own, names=[*kept, "n_words", "n_pairs", "end"])
+
+    kept = ["doc_ids", "held_out", "first", "places", "vocabulary"]
+    keys = chunks.select("chunk", "held_out", "first", "words", "places").mapInArrow(sent, "chunk long, part int, words long, keys binary, n binary")
+    sums = keys.groupBy("part").applyInArrow(summed, "chunk long, part int, vocabulary long, totals binary")
+    sums = sums.groupBy("chunk").agg(F.sum("vocabulary").alias("vocabulary"), F.sort_array(F.collect_list(F.struct("part", "totals")))["totals"].alias("totals"))
+    return chunks.join(sums, "chunk").mapInArrow(
+        resolved, "doc_ids array<long>, held_out array<boolean>, first binary, places binary, vocabulary long, n_words binary, n_pairs binary, end long")
+
+
+def _token_counts(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's first token, and how often the training texts hold each token's pair, the word before it and its word."""
+    n_words, places = unpacked(row["n_words"]), unpacked(row["places"])
+    return unpacked(row["first"]), unpacked(row["n_pairs"]), n_words[np.concatenate([[row["end"]], places[:-1]])], n_words[places]
+
+
+def _bucket(n_before: np.ndarray) -> np.ndarray:
     """Words before are alike if their counts have the same power of two."""
-    return F.floor(F.log2(F.greatest("n_before", F.lit(1)))).cast("int")
+    return np.log2(np.maximum(n_before, 1)).astype(np.int64)
 
 
 def learn_weights(n: np.ndarray, estimates: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
-    """The weights under which ``n`` held-out tokens are likeliest; a row of estimates for each."""
+    """The weights under which ``n`` held-out tokens are likeliest; a row of estimates for each.
+
+    The last estimate, the equal share, keeps a least weight, so that a new word has a bounded cost.
+    """
     weights = np.full(estimates.shape[1], 1 / estimates.shape[1])
     for _ in range(rounds if n.sum() else 0):
         shares = estimates * weights
         shares *= (n / shares.sum(axis=1))[:, None]
         weights = shares.sum(axis=0) / n.sum()
-    return weights
+    return (1 - LEAST_EQUAL) * weights + LEAST_EQUAL * (np.arange(len(weights)) == len(weights) - 1)
 
 
-def _weights(pairs: DataFrame, tokens: int, vocabulary: int) -> list[list[float]]:
+def _weights(counted: DataFrame, tokens: int, vocabulary: int) -> np.ndarray:
     """For each bucket the weights of pair, word and equal share.
 
-    Pairs of like counts are put together with their mean estimates, so that few rows are left
+    Tokens of like counts are put together with their mean estimates, so that few rows are left
     at any size.
     """
-    by_pair = (F.col("n") - 1) / F.greatest(F.col("n_before") - 1, F.lit(1))
-    by_word = (F.col("n_word") - 1) / F.lit(max(tokens - 1, 1))
-    alike = pairs.where("n > 0").groupBy(_bucket().alias("bucket"), F.floor(F.log2("n") * 4).alias("a"), F.floor(F.log2("n_word") * 2).alias("b"))
-    rows = alike.agg(F.sum("n").alias("n"), F.sum(F.col("n") * by_pair).alias("by_pair"), F.sum(F.col("n") * by_word).alias("by_word")).toArrow()
+    names = ["bucket", "a", "b", "n", "by_pair", "by_word"]
+
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                first, *counts = _token_counts(row)
+                training = np.repeat(~np.array(row["held_out"], dtype=bool), np.diff(first))
+                n, n_before, n_word = (x[training] for x in counts)
+                kinds = np.column_stack([_bucket(n_before), 4 * np.log2(n), 2 * np.log2(n_word)]).astype(np.int64)
+                kinds, kind = np.unique(kinds, axis=0, return_inverse=True)
+                sums = [np.bincount(kind.ravel(), x, len(kinds)) for x in (np.ones(len(n)), (n - 1) / np.maximum(n_before - 1, 1), (n_word - 1) / max(tokens - 1, 1))]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, kinds.T), *[pa.array(x, pa.float64()) for x in sums]], names=names)
+
+    found = counted.mapInArrow(alike, "bucket long, a long, b long, n double, by_pair double, by_word double")
+    rows = found.groupBy("bucket", "a", "b").agg(*[F.sum(c).alias(c) for c in names[3:]]).toArrow()
     bucket, n, of_pair, of_word = (rows[c].to_numpy() for c in ("bucket", "n", "by_pair", "by_word"))
     estimates = np.column_stack([of_pair / n, of_word / n, np.full(len(n), 1 / (vocabulary + 1))])
-    weights = [[0.0, 0.0, 1.0]] if not len(n) else []
+    weights = [np.array([0.0, 0.0, 1.0])] if not len(n) else []
     for b in range(int(bucket.max(initial=-1)) + 1):
         own = bucket == b
         # No word before has such a count in training; a word that is new there has bucket 0.
-        weights.append(learn_weights(n[own], estimates[own]).tolist() if own.any() else weights[-1] if weights else [0.0, 0.5, 0.5])
-    return weights
+        weights.append(learn_weights(n[own], estimates[own]) if own.any() else weights[-1] if weights else np.array([0.0, 0.5, 0.5]))
+    return np.array(weights)
 
 
 def score(documents: DataFrame, held_out: F.Column) -> DataFrame:
@@ -125,28 +229,22 @@ def score(documents: DataFrame, held_out: F.Column) -> DataFrame:
         F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"), text_bytes().alias("text"),
     )
-    words = written(_count_words(texts.where(~F.col("held_out")).select("text")), "words")
-    size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-    tokens, vocabulary = size["tokens"], size["words"]
-    pairs = written(_with_word_counts(_count_pairs(texts), words), "pairs")
-    weights = F.array(*[F.array(*map(F.lit, x)) for x in _weights(pairs, tokens, vocabulary)])[_bucket()]
-    mixed = (weights[0] * F.col("n") / F.greatest("n_before", F.lit(1)) + weights[1] * F.col("n_word") / F.lit(max(tokens, 1))
-             + weights[2] / F.lit(vocabulary + 1))
-    scored = pairs.select(
-        F.col("pair").alias("of_pair"), (F.col("n_word") > 0).cast("long").alias("known"),
-        F.log10((F.col("n_word") + 0.5) / F.lit(tokens + 0.5 * (vocabulary + 1))).alias("base"), F.log10(mixed).alias("mixed"),
-    )
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chunks = written(_chunks(texts), "chunks")
+    size = chunks.agg(F.coalesce(F.sum("training"), F.lit(0)).alias("training"), F.coalesce(F.sum(F.octet_length("places")), F.lit(0)).alias("bytes")).first()
+    parts = max(documents.sparkSession.sparkContext.defaultParallelism, -(-size["bytes"] // PART_BYTES))
+    counted = written(_counted(chunks, parts), "counted")
+    tokens, vocabulary = size["training"], counted.agg(F.coalesce(F.sum("vocabulary"), F.lit(0))).first()[0]
+    weights = _weights(counted, tokens, vocabulary)
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in w.blocks(batch.column("text")):
-                own, before, first = tokens_of(block)
-                text = np.repeat(np.arange(block.rows.start, block.rows.stop), np.diff(first))
-                columns = [batch.column(c).take(pa.array(text)) for c in ("row", "doc_id", "held_out")]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(pair_keys(before, own).view(np.int64))], names=["row", "doc_id", "held_out", "pair"])
-
-    found = texts.mapInArrow(listed, "row long, doc_id long, held_out boolean, pair long").join(scored, F.col("pair") == F.col("of_pair"))
-    return found.groupBy("row", "doc_id", "held_out").agg(
-        F.count("*").alias("n_tokens"), F.sum("known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        F.sum("base").alias("base_score"), F.sum("mixed").alias("score"),
-    ).drop("row")
+            for row in batch.to_pylist():
+                first, n, n_before, n_word = _token_counts(row)
+                share = weights[_bucket(n_before)]
+                mixed = share[:, 0] * n / np.maximum(n_before, 1) + share[:, 1] * n_word / max(tokens, 1) + share[:, 2] / (vocabulary + 1)
+                base = (n_word + 0.5) / (tokens + 0.5 * (vocabulary + 1))
+                known, base, mixed = (np.add.reduceat(x, first[:-1]) for x in ((n_word > 0).astype(np.int64), np.log10(base), np.log10(mixed)))
+                columns = [pa.array(row["doc_ids"], pa.int64()), row["held_out"], np.diff(first), known, np.full(len(known), tokens), base, mixed]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=SCORES.replace(" long", "").replace(" boolean", "").replace(" double", "").split(", "))
+
+    return counted.mapInArrow(scored, SCORES)
