@@ -30,8 +30,8 @@ from retail_analytics.llm.tables import text_bytes, written
 ROUNDS = 40
 END = np.uint64(0x5851F42D4C957F2D)
 LEAST_EQUAL = 1e-3  # weight of the equal share, at least
-CHUNK_BYTES = 16 << 20  # of text
-PART_BYTES = 64 << 20  # of keys, about
+CHUNK_BYTES = 8 << 20  # of text
+PART_BYTES = 8 << 20  # of tokens, as packed in chunks; their keys take several times as much
 CHUNK = pa.schema([
     ("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("training", pa.int64()),
     ("first", pa.binary()), ("words", pa.binary()), ("places", pa.binary()),
@@ -76,13 +76,15 @@ def _chunks(texts: DataFrame) -> DataFrame:
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in w.blocks(batch.column("text"), CHUNK_BYTES):
-                tokens, _, first = tokens_of(block)
+            for rows in [block.rows for block in w.blocks(batch.column("text"), CHUNK_BYTES)]:
+                own = batch.slice(rows.start, rows.stop - rows.start)
+                parts = [tokens_of(block) for block in w.blocks(own.column("text"))]
+                tokens = np.concatenate([x for x, _, _ in parts])
+                first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(x) for _, _, x in parts]))])
                 words, places = np.unique(tokens, return_inverse=True)
-                ids, held_out = (batch.column(c).slice(block.rows.start, len(first) - 1) for c in ("doc_id", "held_out"))
-                training = np.diff(first)[~held_out.to_numpy(zero_copy_only=False)].sum()
-                columns = [[batch.column("row")[block.rows.start].as_py()], [ids.to_pylist()], [held_out.to_pylist()], [training], [packed(first)], [steps(words)], [packed(places)]]
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, CHUNK)], schema=CHUNK)
+                training = np.diff(first)[~own.column("held_out").to_numpy(zero_copy_only=False)].sum()
+                columns = [own.column("row")[0].as_py(), own.column("doc_id").to_pylist(), own.column("held_out").to_pylist(), training, packed(first), steps(words), packed(places)]
+                yield pa.RecordBatch.from_arrays([pa.array([c], f.type) for c, f in zip(columns, CHUNK)], schema=CHUNK)
 
     return texts.mapInArrow(listed, "chunk long, doc_ids array<long>, held_out array<boolean>, training long, first binary, words binary, places binary")
 
