@@ -6,13 +6,14 @@ import os
 
 import pytest
 
-from retail_analytics.plans import configs, documents, hosts, inventory, linked, logs, orders, values
+from retail_analytics.plans import activity, configs, documents, hosts, inventory, linked, logs, orders, stock, values
+from retail_analytics.streaming import documents as document_streams
 from retail_analytics.streaming import logs as log_streams
 from retail_analytics.streaming import orders as order_streams
 from tests.compare import assert_same, duck_rows, rows_of
 from tests.conftest import duck_connection
 
-MODULES = [inventory, linked, logs, configs, hosts, values, documents, orders]
+MODULES = [inventory, linked, logs, configs, hosts, values, documents, orders, activity, stock]
 CASES = [
     (module.__name__.rsplit(".", 1)[-1], name)
     for module in MODULES
@@ -24,6 +25,7 @@ STREAM_CASES = [
     (log_streams.log_summary_stream, logs.LOG_SUMMARY_SQL),
     (log_streams.log_requests_by_browser_stream, logs.LOG_REQUESTS_BY_BROWSER_SQL),
     (log_streams.log_rejects_stream, logs.LOG_REJECTS_SQL),
+    (document_streams.overdue_documents_stream, document_streams.OVERDUE_DOCUMENTS_SQL),
     (order_streams.reserved_quantity_stream, inventory.RESERVED_QUANTITY_SQL),
 ]
 
