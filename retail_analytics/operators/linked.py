@@ -104,17 +104,21 @@ def link_suggestions(contents: DataFrame, links: DataFrame, places: int = 5, min
     """The ``places`` items most often ordered together with each item and not yet linked from it.
 
     Repeated lines of an item count once per order, so an order adds as many pairs as its
-    distinct items allow. Pairs are counted before anything is ranked, and known links leave
-    before the ranking.
+    distinct items allow. Each pair is counted once and then turned both ways, before known links
+    leave and anything is ranked.
     """
     items = contents.filter(F.col("tmc_id").isNotNull()).select("orders_idd", "tmc_id").distinct()
     others = items.withColumnRenamed("tmc_id", "stmc_id")
-    together = (
+    pairs = (
         items.join(others, "orders_idd")
-        .filter(F.col("tmc_id") != F.col("stmc_id"))
+        .filter(F.col("tmc_id") < F.col("stmc_id"))
         .groupBy("tmc_id", "stmc_id")
         .agg(F.count(F.lit(1)).alias("orders_together"))
         .filter(F.col("orders_together") >= min_orders)
+    )
+    both_ways = F.array(F.struct("tmc_id", "stmc_id"), F.struct(F.col("stmc_id").alias("tmc_id"), F.col("tmc_id").alias("stmc_id")))
+    together = (
+        pairs.select(F.inline(both_ways), "orders_together")
         .join(links.select("tmc_id", "stmc_id"), ["tmc_id", "stmc_id"], "left_anti")
     )
     place = F.row_number().over(Window.partitionBy("tmc_id").orderBy(F.desc("orders_together"), "stmc_id"))

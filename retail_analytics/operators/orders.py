@@ -7,6 +7,7 @@ hour, so that a lot string that most orders ask for still spreads over many task
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -17,6 +18,7 @@ from retail_analytics.functions.lots import lot_fields
 from retail_analytics.operators.inventory import ORDINARY_KIND, RESERVING_STATUSES, reserving_orders
 
 TOTAL = "decimal(38,4)"
+LAST = dt.datetime(9999, 12, 31)  # stands for a missing time, which comes last
 PAIR = ["tmc_id", "measure_name"]
 
 
@@ -29,11 +31,11 @@ def order_allocation(
 ) -> DataFrame:
     """What each stock-holding order needs of a lot string and what it gets, first come first served.
 
-    Stock is that of all warehouses together. Orders of the same moment are served by id. A lot
-    string or item that is NULL has no stock.
+    Stock is that of all warehouses together. Orders of the same moment are served by id, and
+    orders without a time after all others. A lot string or item that is NULL has no stock.
     """
     heads = reserving_orders(orders, statuses, kind).select(F.col("idd").alias("orders_idd"))
-    times = orders.select(F.col("idd").alias("orders_idd"), "created_at")
+    times = orders.select(F.col("idd").alias("orders_idd"), F.coalesce("created_at", F.lit(LAST).cast("timestamp_ntz")).alias("created_at"))
     needed = (
         contents.join(heads.join(times, "orders_idd"), "orders_idd")
         .groupBy("orders_idd", "created_at", *PAIR)

@@ -7,6 +7,7 @@ per-host files are exported to a separate folder, replacing only the hosts rewri
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,8 +58,11 @@ def config_rewrite(spark: SparkSession, tables_dir: str, export_dir: str | None
 
 
 def config_export_files(spark: SparkSession, tables_dir: str, export_dir: str | None = None) -> DataFrame:
-    """Export the rewritten files and return them as they then lie on disk, to check an export."""
-    export_dir = export_dir or job_path(spark, "config_export", tables_dir, "files")
+    """Export the rewritten files and return them as they then lie on disk, to check an export.
+
+    Without ``export_dir`` every run exports to a new folder, so that it holds this run's files alone.
+    """
+    export_dir = export_dir or job_path(spark, "config_export", tables_dir, f"files-{uuid.uuid4().hex}")
     files = _files(spark, tables_dir)
     rewritten = _rewrite_and_export(spark, files, tables_dir, rules.BLANK_PROMOTIONS, "config_export", export_dir)
     return read_exported_files(rewritten, export_dir)

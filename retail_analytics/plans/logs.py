@@ -33,19 +33,18 @@ def log_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_requests_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log loaded into a table of requests in one folder per UTC day, for queries by day.
 
-    Lines that do not have the combined format lie in the table's folder for no day, from
-    which they are copied to quarantine; so the log is parsed once. A rerun replaces both
-    tables. Tasks write the days they hold without a shuffle, since a gateway logs in time order.
+    Lines that do not have the combined format go to a quarantine table beside it. One write makes
+    both, in folders of their own, so the log is parsed once and a rerun replaces both. Requests of
+    a day are brought together first, so that a day has few files and a large one is still split.
     """
     (log,) = load_tables(spark, tables_dir, "access_log")
     parsed = lg.combined_requests(log).withColumns({
         "line": F.when(F.col("requested_at").isNull(), F.col("line")),
+        "kept_as": F.when(F.col("requested_at").isNull(), "quarantine").otherwise("requests"),
         "day": F.to_date("requested_at"),
-    })
-    table = write_table(parsed, job_path(spark, "log_requests_table", tables_dir, "table"), ["day"])
-    rejects = table.filter(F.col("day").isNull()).select("log_file", "line")
-    write_table(rejects, job_path(spark, "log_requests_table", tables_dir, "quarantine"))
-    return table.filter(F.col("day").isNotNull()).drop("line", "day")
+    }).hint("rebalance", "kept_as", "day")
+    tables = write_table(parsed, job_path(spark, "log_requests_table", tables_dir, "tables"), ["kept_as", "day"])
+    return tables.filter(F.col("kept_as") == "requests").drop("line", "kept_as", "day")
 
 
 def log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:

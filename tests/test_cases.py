@@ -108,3 +108,11 @@ def test_allocation_across_hours_and_ties(spark):
     )
     got = {(r["orders_idd"], r["tmc_id"], r["measure_name"]): r["allocated"] for r in order_allocation(lots, orders, contents).collect()}
     assert got == {(4, 10, "L1"): 4, (2, 10, "L1"): 2, (3, 10, "L1"): 1, (2, 10, None): 0, (3, None, "L1"): 0}
+
+
+def test_an_order_without_a_time_is_served_last(spark):
+    lots = _lots(spark, [(1, 1, 10, 5, 5, "L1")])
+    orders = spark.createDataFrame([(1, 6, 0, None), (2, 6, 0, dt.datetime(2026, 1, 1))], schema("pos_orders"))
+    contents = spark.createDataFrame([(1, 10, "L1", D(4)), (2, 10, "L1", D(2))], schema("order_contents"))
+    got = {r["orders_idd"]: r["allocated"] for r in order_allocation(lots, orders, contents).collect()}
+    assert got == {1: 3, 2: 2}

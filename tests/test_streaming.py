@@ -20,6 +20,7 @@ import pytest
 from retail_analytics.plans import configs, inventory, logs
 from retail_analytics.sources.configs import read_config_files
 from retail_analytics.streaming import configs as config_streams
+from retail_analytics.streaming import documents as document_streams
 from retail_analytics.streaming import logs as log_streams
 from retail_analytics.streaming import orders as order_streams
 from tests.compare import assert_same, rows_of
@@ -136,3 +137,17 @@ def test_newest_upload_wins_whatever_its_arrival(spark):
     assert exported() == newest
     assert upload("b.parquet", ("2", b"B=old\r\n", 4)) == newest
     assert exported() == newest
+
+
+def test_overdue_documents_whatever_the_order_of_arrival(spark, tables_dir):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    orders, documents = (_split(tables_dir, folder, t, 4) for t in ("pos_orders", "skko_document"))
+    held_back = _hide([orders[0], *documents[1:]])  # the first orders come last, after their documents
+    job = functools.partial(document_streams.overdue_documents_stream, max_files_per_trigger=1, compact_every=2)
+    first = rows_of(job(spark, folder))
+    for hidden, visible in held_back:
+        os.rename(hidden, visible)
+    expected = rows_of(document_streams.overdue_documents_stream(spark, tables_dir))
+    assert_same(rows_of(job(spark, folder)), expected)
+    assert_same(rows_of(job(spark, folder)), expected)
+    assert first != expected
