@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_analytics.llm.tables import written
+from retail_analytics.llm.tables import numbered, written
 
 WORD = r"[^ \t-\r]+"
 OFFSETS = 16
@@ -52,13 +52,13 @@ def _with_targets(sources: DataFrame, most: float) -> DataFrame:
     return sources.withColumn("target", F.least(cap, F.col("weight") * F.lit(level)))
 
 
-def mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0) -> DataFrame:
+def mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0, carry: Sequence[str] = ()) -> DataFrame:
     """How often each document is taken: doc_id, source, size, source_size, target, copies.
 
-    ``weights`` are given to the sources in order and repeat.
+    ``weights`` are given to the sources in order and repeat. Columns to ``carry`` follow.
     """
     sized = written(
-        documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
+        documents.select(*carry, "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
         "sizes",
     )
     sources = _numbered(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_documents")))
@@ -101,12 +101,19 @@ def mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float
     ]))["offset"]
     chosen = written(missed.select(F.col("source").alias("of_source"), nearest.alias("offset")), "offsets")
     taken = placed.join(chosen, same_source).withColumn("copies", copies(first + F.col("offset")))
-    return taken.select("doc_id", "source", "size", "source_size", "target", "copies")
+    return taken.select("doc_id", "source", "size", "source_size", "target", "copies", *carry)
 
 
-def emit(documents: DataFrame, copies: DataFrame) -> DataFrame:
-    """The mixed documents: each row once for every copy, numbered in ``copy``."""
-    taken = copies.where("copies > 0").select(F.col("doc_id").alias("of_doc"), "copies").dropDuplicates(["of_doc"])
-    rows = documents.join(taken, documents["doc_id"].eqNullSafe(taken["of_doc"]))
-    return rows.select(*[documents[c] for c in documents.columns if c != "copy"],
-                       F.explode(F.sequence(F.lit(1), taken["copies"].cast("int"))).alias("copy"))
+def emit(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0) -> DataFrame:
+    """The mixed documents: each row once for every copy that ``mix`` gives it.
+
+    The copies are numbered from 1 in a last column ``copy``; if the documents have a column of
+    that name, in ``copy_``.
+    """
+    rows = numbered(documents)
+    taken = mix(rows.select("row", "document.doc_id", "document.text", "document.source"), weights, most, carry=["row"])
+    copies = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    name = "copy"
+    while name.lower() in [c.lower() for c in documents.columns]:
+        name += "_"
+    return rows.join(taken.where("copies > 0").select("row", "copies"), "row").select("document.*", copies.alias(name))

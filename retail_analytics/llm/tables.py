@@ -32,6 +32,15 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``row``, a number of its own for each row, and ``document``, the row's columns, written and read back.
+
+    So rows are told apart whatever their ids and columns, and keep their number if tasks run again.
+    """
+    rows = df.select(F.monotonically_increasing_id().alias("row"), F.struct(*[df[c] for c in df.columns]).alias("document"))
+    return written(rows, "numbered")
+
+
 def text_bytes(column: str = "text") -> F.Column:
     """The UTF-8 bytes of a text column; NULL counts as empty."""
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
