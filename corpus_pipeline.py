@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_analytics.llm import decontamination, mixing, neardup, quality, secrets
-from retail_analytics.llm.tables import load, text_bytes, written
+from retail_analytics.llm.tables import load, numbered, text_bytes, written
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -33,11 +33,15 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, and one row of each id."""
-    dropped = neardup.find_groups(docs).where("not kept").select(F.col("doc_id").alias("of_doc")).distinct()
-    named = docs.where(docs["doc_id"].isNotNull())
-    left = named.join(written(dropped, "dropped"), named["doc_id"] == F.col("of_doc"), "left_anti")
-    return left.dropDuplicates(["doc_id"]).union(docs.where(docs["doc_id"].isNull()))
+    """Keep one row of each group of near-duplicates, that of the smallest id.
+
+    Rows are compared one by one, so rows that share an id but not a text all count.
+    """
+    rows = numbered(docs)
+    groups = neardup.find_groups(rows.select(F.col("row").alias("doc_id"), "document.text")).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.struct(F.col("document.doc_id").isNull(), "document.doc_id", "row")
+    kept = rows.select("row", first.alias("first")).join(groups, "row").groupBy("component_id").agg(F.min("first")["row"].alias("row"))
+    return rows.join(written(kept.select("row"), "kept"), "row", "left_semi").select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +60,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take from each source the words that its weight gives it."""
-    return mixing.emit(docs, mixing.mix(docs))
+    return mixing.emit(docs)
 
 
 STAGES = [
