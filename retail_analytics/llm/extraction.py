@@ -11,7 +11,8 @@ classes, nested by their paths, are the template, and what stands between its ta
 A host's text is in the slots that differ between its pages and are not mostly links, above
 all in the largest. Names are a hint for the others: menus, footers, adverts or comments are
 left out, unless the largest slot lies in the same container, and if the largest slot lies in
-an article, so are small slots outside articles. Text in a container that is no part of the
+an article, so are small slots outside articles. A slot with the same text on most pages is kept
+only between blocks of the text, as the headings of recipes are. Text in a container that is no part of the
 template belongs to the slot around it. A page without any text in its host's slots is judged
 like a host of its own.
 
@@ -30,7 +31,7 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_analytics.llm.tables import written
@@ -165,14 +166,18 @@ class Slot(NamedTuple):
     constant: bool = False  # the same text on all its pages
 
 
-def choose_slots(of_pages: int, slots: list[Slot]) -> list[str]:
-    """The paths of those slots that hold the text of a host with ``of_pages`` pages."""
-    differing = [s for s in slots if s.chars and not (s.constant and s.pages > 2 and s.pages * 2 > of_pages)]
-    few_links = {s.path for s in differing if s.link_chars * 2 <= s.chars}
+def choose_slots(of_pages: int, slots: list[Slot]) -> tuple[list[str], list[str]]:
+    """The paths of those slots that hold the text of a host with ``of_pages`` pages, and of those that may lie within it.
+
+    The second kind has the same text on most pages, such as the headings of recipes.
+    """
+    filled = [s for s in slots if s.chars]
+    differing = [s for s in filled if not (s.constant and s.pages > 2 and s.pages * 2 > of_pages)]
+    few_links = {s.path for s in filled if s.link_chars * 2 <= s.chars}
     shown = lambda s: of_pages > 2 or "/-" not in s.path
     able = [s for s in differing if s.path in few_links and (shown(s) or s.chars >= LEAST_CHARS * s.pages)]
     if not able:
-        return []
+        return [], []
     main = max(able, key=lambda s: (shown(s), s.chars, s.path))
     around = main.path.split("/")
 
@@ -186,7 +191,8 @@ def choose_slots(of_pages: int, slots: list[Slot]) -> list[str]:
         small = s.chars * main.pages < SMALL * main.chars * s.pages and own[-1].partition(".")[0] not in HEADINGS
         return "/+" in s.path or s.path in few_links and not small
 
-    return [s.path for s in differing if holds_text(s)]
+    text = [s.path for s in differing if holds_text(s)]
+    return text, [s.path for s in filled if s not in differing and holds_text(s)]
 
 
 def _chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,24 +202,25 @@ def _chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         paths = [[s["path"] for s in own] for own in slots]
         texts = pa.list_(pa.string())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hosts, pa.string()), pa.array(paths, texts), pa.array(chosen, texts)], names=["of_host", "template", "text_slots"]
+            [pa.array(hosts, pa.string()), pa.array(paths, texts), pa.array([c for c, _ in chosen], texts), pa.array([c for _, c in chosen], texts)],
+            names=["of_host", "template", "text_slots", "inner_slots"],
         )
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """For each host of ``pages`` (host, page_key, html): the template's paths, and those of its text."""
+    """For each host of ``pages`` (host, page_key, html): the template's paths, those of its text, and those that may lie within it."""
     schema = "host string, path string, " + ", ".join(f"{n} long" for n in _SUM_NAMES[2:])
     paths = pages.mapInArrow(_sums, schema).groupBy("host", "path").agg(
         *[F.sum(n).alias(n) for n in _SUM_NAMES[2:6]], F.min("least_text").alias("least_text"), F.max("most_text").alias("most_text")
     )
-    classes = paths.groupBy("host", "opened", "pages").agg(
+    of_pages = F.max(F.when(F.col("path") == "", F.col("pages"))).over(Window.partitionBy("host"))
+    valid = paths.withColumn("of_pages", of_pages).where(F.col("pages") >= F.col("of_pages") * LEAST_SHARE)
+    classes = valid.groupBy("host", "of_pages", "opened", "pages").agg(
         F.collect_list(F.struct("path", "pages", "chars", "link_chars", (F.col("least_text") == F.col("most_text")).alias("constant"))).alias("members")
     )
-    whole = F.max(F.when(F.exists("members", lambda m: m["path"] == ""), F.col("pages")))
-    hosts = classes.groupBy("host").agg(whole.alias("of_pages"), F.collect_list(F.struct("pages", "members")).alias("classes"))
-    valid = F.flatten(F.transform(F.filter("classes", lambda c: c["pages"] >= F.col("of_pages") * LEAST_SHARE), lambda c: c["members"]))
-    return hosts.select("host", "of_pages", valid.alias("slots")).mapInArrow(
-        _chosen, "of_host string, template array<string>, text_slots array<string>"
+    hosts = classes.groupBy("host", "of_pages").agg(F.flatten(F.collect_list("members")).alias("slots"))
+    return hosts.mapInArrow(
+        _chosen, "of_host string, template array<string>, text_slots array<string>, inner_slots array<string>"
     )
 
 
@@ -224,20 +231,26 @@ def slot_of(path: str, template: frozenset[str]) -> str:
     return path
 
 
-def page_text(page: str, template: frozenset[str], text_slots: frozenset[str]) -> str:
-    """The blocks of a page that lie in slots of text, one on a line."""
+def page_text(page: str, template: frozenset[str], text_slots: frozenset[str], inner_slots: frozenset[str]) -> str:
+    """The blocks of a page that lie in slots of text, one on a line, with those of inner slots between them."""
     found = read_blocks(page)[0]
-    kept = []
+    kept: list[str] = []
+    between: list[str] = []
     for path, text, _ in found:
         slot = slot_of(path, template)
-        if slot in text_slots and "/-" not in path[len(slot):]:
-            kept.append(text)
+        if "/-" in path[len(slot):]:
+            continue
+        if slot in text_slots:
+            kept += [*between, text]
+            between = []
+        elif slot in inner_slots and kept:
+            between.append(text)
     if not kept:
         sizes: dict[str, list[int]] = defaultdict(lambda: [0, 0])
         for path, text, linked in found:
             sizes[path][0] += len(text)
             sizes[path][1] += len(text) * linked
-        own = set(choose_slots(1, [Slot(path, 1, *size) for path, size in sizes.items()]))
+        own = set(choose_slots(1, [Slot(path, 1, *size) for path, size in sizes.items()])[0])
         kept = [text for path, text, _ in found if path in own]
     return "\n".join(kept)
 
@@ -253,8 +266,8 @@ def extract(pages: DataFrame) -> DataFrame:
         sets = lru_cache(maxsize=256)(lambda paths: frozenset(paths))
         for batch in batches:
             texts = [
-                page_text(page, sets(tuple(template or ())), sets(tuple(slots or ())))
-                for page, template, slots in zip(*(batch.column(c).to_pylist() for c in ("html", "template", "text_slots")))
+                page_text(page, *(sets(tuple(paths or ())) for paths in of_host))
+                for page, *of_host in zip(*(batch.column(c).to_pylist() for c in ("html", "template", "text_slots", "inner_slots")))
             ]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"]
@@ -262,6 +275,6 @@ def extract(pages: DataFrame) -> DataFrame:
 
     types = dict(pages.dtypes)
     with_template = rows.drop("page_key").join(template, F.col("host") == F.col("of_host"), "left")
-    return with_template.select("page_id", "url", "html", "template", "text_slots").mapInArrow(
+    return with_template.select("page_id", "url", "html", "template", "text_slots", "inner_slots").mapInArrow(
         extracted, f"page_id {types['page_id']}, url {types['url']}, text string"
     )

@@ -2,10 +2,10 @@
 
 Each line with a word is held against three rules:
 
-* punctuation: symbols (``#*$%&|<>``) come to more than a fifth of its words, or exclamation
-  marks to more than half;
-* navigation: half or more of its words are bare separators such as ``|`` or ``»``, or it
-  is a list of at least three short items between separators;
+* punctuation: stray symbols (``#*$%&|<>``, but not the signs of an amount such as ``$5``) come to
+  more than a fifth of its words, or exclamation marks to more than half;
+* navigation: half or more of its words are bare separators such as ``|`` or ``»``, or it is a list
+  of at least three items between separators, that are mostly single words or all short and no sentence;
 * boilerplate: it has a stock phrase of sites, such as a cookie notice, for every
   ``PHRASE_WORDS`` of its words; a paragraph that only mentions one stays.
 
@@ -31,11 +31,22 @@ SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 MOST_SYMBOLS = 0.2
 MOST_EXCLAMATIONS = 0.5
 SEPARATORS = re.compile(r"\s(?:\||»|›|>|·|•|/)(?=\s|$)".encode())
+SENTENCE_END = (b".", b"!", b"?", "…".encode())
+ITEM_WORDS = 4
+# Signs of money, per cent and "and" belong to the text if they touch a letter or digit.
+STRAY_SYMBOLS = re.compile(rb"[#*|<>]|(?<![0-9A-Za-z])[%$&](?![0-9A-Za-z])")
 PHRASE_WORDS = 15
+# Notices and links that sites repeat on their pages, in English, German, French and Spanish.
 STOCK_PHRASES = re.compile(
-    rb"(?i)accept (?:all )?cookies|we use cookies|enable javascript|javascript is disabled"
-    rb"|skip to (?:main )?content|click here to|sign up for our newsletter|terms of (?:use|service)"
-    rb"|privacy policy|back to top|share on (?:facebook|twitter)"
+    "(?i)accept (?:all )?cookies|we use cookies|enable javascript|javascript is disabled"
+    "|skip to (?:main )?content|click here to|sign up for our newsletter|terms of (?:use|service)"
+    "|privacy policy|back to top|share on (?:facebook|twitter)"
+    "|cookies akzeptieren|verwenden cookies|javascript aktivieren|zum inhalt springen|klicken sie hier"
+    "|newsletter abonnieren|nutzungsbedingungen|datenschutzerklärung|nach oben|auf facebook teilen"
+    "|accepter (?:tous )?les cookies|utilisons des cookies|activer javascript|aller au contenu|cliquez ici"
+    "|abonnez-vous à notre newsletter|conditions d'utilisation|politique de confidentialité|haut de page|partager sur facebook"
+    "|aceptar (?:todas )?las cookies|utilizamos cookies|activar javascript|saltar al contenido|haga clic aquí"
+    "|suscríbete a nuestro boletín|condiciones de uso|política de privacidad|volver arriba|compartir en facebook".encode()
 )
 
 FIELDS = [
@@ -51,10 +62,12 @@ def line_fails(line: bytes) -> bool:
     if not n:
         return False
     symbols = len(line) - len(line.translate(None, b"#*$%&|<>"))
-    if symbols > MOST_SYMBOLS * n or line.count(b"!") > MOST_EXCLAMATIONS * n:
+    if symbols > MOST_SYMBOLS * n and len(STRAY_SYMBOLS.findall(line)) > MOST_SYMBOLS * n or line.count(b"!") > MOST_EXCLAMATIONS * n:
         return True
-    separators = len(SEPARATORS.findall(line))
-    if separators >= 2 and n <= 6 * (separators + 1) or separators * 2 >= n:
+    items = [len(item.split()) for item in SEPARATORS.split(line)]
+    if 2 * (len(items) - 1) >= n:
+        return True
+    if len(items) > 2 and (2 * sum(items) <= 3 * len(items) or max(items) <= ITEM_WORDS and not line.rstrip().endswith(SENTENCE_END)):
         return True
     return len(STOCK_PHRASES.findall(line)) * PHRASE_WORDS >= n
 
