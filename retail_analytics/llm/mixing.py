@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_analytics.llm.tables import numbered, written
+from retail_analytics.llm.tables import written
 
 WORD = r"[^ \t-\r]+"
 OFFSETS = 16
@@ -107,13 +107,17 @@ def mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float
 def emit(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0) -> DataFrame:
     """The mixed documents: each row once for every copy that ``mix`` gives it.
 
-    The copies are numbered from 1 in a last column ``copy``; if the documents have a column of
+    Rows are told apart by id, source and text; rows that are equal in all three share their copies
+    out. The copies are numbered from 1 in a last column ``copy``; if the documents have a column of
     that name, in ``copy_``.
     """
-    rows = numbered(documents)
-    taken = mix(rows.select("row", "document.doc_id", "document.text", "document.source"), weights, most, carry=["row"])
-    copies = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    alike = F.xxhash64("doc_id", "source", "text").alias("alike")
+    taken = mix(documents.select(alike, "doc_id", "text", "source"), weights, most, carry=["alike"])
+    taken = taken.groupBy("alike").agg(F.sum("copies").alias("copies"), F.count("*").alias("n")).where("copies > 0")
+    nth = F.row_number().over(Window.partitionBy("alike").orderBy("alike"))
+    rows = documents.select(alike, F.struct(*[documents[c] for c in documents.columns]).alias("document")).withColumn("nth", nth).join(taken, "alike")
+    rows = rows.withColumn("own", F.expr("copies div n + if(nth <= copies % n, 1, 0)").cast("int")).where("own > 0")
     name = "copy"
     while name.lower() in [c.lower() for c in documents.columns]:
         name += "_"
-    return rows.join(taken.where("copies > 0").select("row", "copies"), "row").select("document.*", copies.alias(name))
+    return rows.select("document.*", F.explode(F.sequence(F.lit(1), "own")).alias(name))

@@ -18,7 +18,7 @@ and are rejected; rows with equal ids are judged one by one.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -37,17 +37,18 @@ ITEM_WORDS = 4
 STRAY_SYMBOLS = re.compile(rb"[#*|<>]|(?<![0-9A-Za-z])[%$&](?![0-9A-Za-z])")
 PHRASE_WORDS = 15
 # Notices and links that sites repeat on their pages, in English, German, French and Spanish.
-STOCK_PHRASES = re.compile(
-    "(?i)accept (?:all )?cookies|we use cookies|enable javascript|javascript is disabled"
-    "|skip to (?:main )?content|click here to|sign up for our newsletter|terms of (?:use|service)"
-    "|privacy policy|back to top|share on (?:facebook|twitter)"
-    "|cookies akzeptieren|verwenden cookies|javascript aktivieren|zum inhalt springen|klicken sie hier"
-    "|newsletter abonnieren|nutzungsbedingungen|datenschutzerklärung|nach oben|auf facebook teilen"
-    "|accepter (?:tous )?les cookies|utilisons des cookies|activer javascript|aller au contenu|cliquez ici"
-    "|abonnez-vous à notre newsletter|conditions d'utilisation|politique de confidentialité|haut de page|partager sur facebook"
-    "|aceptar (?:todas )?las cookies|utilizamos cookies|activar javascript|saltar al contenido|haga clic aquí"
-    "|suscríbete a nuestro boletín|condiciones de uso|política de privacidad|volver arriba|compartir en facebook".encode()
-)
+STOCK_PHRASES = [phrase.encode() for phrase in (
+    "accept cookies", "accept all cookies", "we use cookies", "enable javascript", "javascript is disabled", "skip to content",
+    "skip to main content", "click here to", "sign up for our newsletter", "terms of use", "terms of service", "privacy policy",
+    "back to top", "share on facebook", "share on twitter",
+    "cookies akzeptieren", "verwenden cookies", "javascript aktivieren", "zum inhalt springen", "klicken sie hier",
+    "newsletter abonnieren", "nutzungsbedingungen", "datenschutzerklärung", "nach oben", "auf facebook teilen",
+    "accepter les cookies", "accepter tous les cookies", "utilisons des cookies", "activer javascript", "aller au contenu", "cliquez ici",
+    "abonnez-vous à notre newsletter", "conditions d'utilisation", "politique de confidentialité", "haut de page", "partager sur facebook",
+    "aceptar las cookies", "aceptar todas las cookies", "utilizamos cookies", "activar javascript", "saltar al contenido",
+    "haga clic aquí", "suscríbete a nuestro boletín", "condiciones de uso", "política de privacidad", "volver arriba",
+    "compartir en facebook",
+)]
 
 FIELDS = [
     ("n_words", LongType()), ("word_chars", LongType()), ("n_symbols", LongType()),
@@ -56,8 +57,11 @@ FIELDS = [
 ]
 
 
-def line_fails(line: bytes) -> bool:
-    """Whether any of the line rules removes this line; a line without words stays."""
+def line_fails(line: bytes, phrases: Sequence[bytes] = STOCK_PHRASES) -> bool:
+    """Whether any of the line rules removes this line; a line without words stays.
+
+    ``phrases`` may leave out stock phrases that the line is known not to have.
+    """
     n = len(line.split())
     if not n:
         return False
@@ -69,12 +73,15 @@ def line_fails(line: bytes) -> bool:
         return True
     if len(items) > 2 and (2 * sum(items) <= 3 * len(items) or max(items) <= ITEM_WORDS and not line.rstrip().endswith(SENTENCE_END)):
         return True
-    return len(STOCK_PHRASES.findall(line)) * PHRASE_WORDS >= n
+    lower = line.lower() if phrases else b""
+    return sum(map(lower.count, phrases)) * PHRASE_WORDS >= n
 
 
 def clean_lines(text: bytes) -> tuple[bytes, int, int]:
     """The text without failing lines, the words removed, and the repeated lines."""
     lines = text.split(b"\n")
+    lower = text.lower()
+    phrases = [p for p in STOCK_PHRASES if p in lower]
     seen: set[bytes] = set()
     kept, removed, repeated = [], 0, 0
     for line in lines:
@@ -82,7 +89,7 @@ def clean_lines(text: bytes) -> tuple[bytes, int, int]:
             repeated += 1
         elif line and not line.isspace():
             seen.add(line)
-        if line_fails(line):
+        if line_fails(line, phrases):
             removed += len(line.split())
         else:
             kept.append(line)

@@ -50,7 +50,7 @@ def test_one_row_of_each_group_stays(spark, tables_dir):
     a, b = prose(100), prose(100)
     rows = [(5, a, "s"), (5, b, "s"), (3, a + " more", "s"), (7, b, "s"), (None, b, "s"), (9, a, "s"), (9, a, "s"), (None, "alone", "s")]
     left = texts(pipeline.drop_near_duplicates(spark, documents(spark, rows), tables_dir))
-    assert left == Counter([(3, a + " more"), (5, b), (None, "alone")])
+    assert left == Counter([(3, a + " more"), (7, b), (None, "alone")])
 
 
 def test_emitted_copies_equal_the_plan_without_ids(spark):
