@@ -33,15 +33,20 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near-duplicates, that of the smallest id.
+    """Keep one row of each group of near-duplicates, that of the smallest id that no other row has.
 
-    Rows are compared one by one, so rows that share an id but not a text all count.
+    Rows that lack an id or share it are numbered after the largest id, so that each is compared and
+    kept or dropped by itself.
     """
-    rows = numbered(docs)
-    groups = neardup.find_groups(rows.select(F.col("row").alias("doc_id"), "document.text")).select(F.col("doc_id").alias("row"), "component_id")
-    first = F.struct(F.col("document.doc_id").isNull(), "document.doc_id", "row")
-    kept = rows.select("row", first.alias("first")).join(groups, "row").groupBy("component_id").agg(F.min("first")["row"].alias("row"))
-    return rows.join(written(kept.select("row"), "kept"), "row", "left_semi").select("document.*")
+    repeated = written(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select(F.col("doc_id").alias("of_doc")), "repeated")
+    single = docs.where(docs["doc_id"].isNotNull()).join(repeated, docs["doc_id"] == F.col("of_doc"), "left_anti")
+    shared = numbered(docs.join(repeated, docs["doc_id"] == F.col("of_doc"), "left").where(docs["doc_id"].isNull() | F.col("of_doc").isNotNull()).select(*[docs[c] for c in docs.columns]))
+    largest = docs.agg(F.coalesce(F.max("doc_id"), F.lit(0))).first()[0]
+    number = (F.col("row") + 1 + F.lit(largest)).alias("doc_id")
+    groups = neardup.find_groups(single.select("doc_id", "text").unionByName(shared.select(number, "document.text")))
+    dropped = written(groups.where("not kept").select(F.col("doc_id").alias("number")).distinct(), "dropped")
+    left = single.join(dropped, single["doc_id"] == F.col("number"), "left_anti")
+    return left.unionByName(shared.withColumn("number", number).join(dropped, "number", "left_anti").select("document.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
