@@ -12,7 +12,7 @@ an id are scanned one by one.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -41,6 +41,8 @@ TOKEN_RULES = (
 )
 RULES = BASE_RULES + TOKEN_RULES
 SPAN = "array<struct<start:int,rule:int,end:int>>"
+RUN = 100  # values added up in one go
+PIECE = 1024  # code points
 
 
 def _close(pattern: str, at: int) -> int:
@@ -142,27 +144,58 @@ def candidates(index: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return held.where(either).select("of_doc", *[c.alias(n) for n, c in flags.items()])
 
 
+def _bound(value: F.Column, use: Callable[[F.Column], F.Column]) -> F.Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(values: F.Column, combine: Callable[[F.Column, F.Column], F.Column]) -> F.Column:
+    """What the values before each one come to, from 0 on, and at the end what all come to.
+
+    Appending to an array copies it, so the array is cut into runs whose results are short.
+    """
+
+    def within(run: F.Column) -> F.Column:
+        begun = F.array(F.lit(0))
+        return F.aggregate(run, begun, lambda seen, v: F.concat(seen, F.array(combine(F.element_at(seen, -1), v))))
+
+    def joined(runs: F.Column) -> F.Column:
+        totals = F.transform(runs, lambda run: F.element_at(run, -1))
+        placed = lambda before: F.flatten(F.transform(runs, lambda run, i: F.transform(
+            F.slice(run, 1, F.size(run) - 1), lambda v: combine(v, F.get(before, i)))))
+        return _bound(within(totals), lambda before: F.concat(placed(before), F.array(F.element_at(before, -1))))
+
+    def cut(values: F.Column) -> F.Column:
+        numbers = F.sequence(F.lit(0), F.floor(F.size(values) / RUN).cast("int"))
+        return _bound(F.transform(numbers, lambda i: within(F.slice(values, i * RUN + 1, RUN))), joined)
+
+    return _bound(values, cut)
+
+
 def _matches(number: int, rule: Rule) -> F.Column:
     """The spans of a rule's leftmost matches, without those that are too short.
 
-    The pieces between the matches, and the matches, tell where each match starts.
+    The lengths of the pieces between the matches, and of the matches, tell where each starts.
     """
     text, pattern = F.col("text"), F.lit(rule.pattern)
+    lengths = lambda strings: F.transform(strings, lambda s: F.length(s))
     found = F.arrays_zip(
-        F.split(text, rule.pattern, -1).alias("before"),
-        F.regexp_extract_all(text, pattern, F.lit(0)).alias("all"),
-        F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
+        lengths(F.split(text, rule.pattern, -1)).alias("before"),
+        lengths(F.regexp_extract_all(text, pattern, F.lit(0))).alias("all"),
+        lengths(F.regexp_extract_all(text, pattern, F.lit(rule.group))).alias("value"),
     )
 
-    def step(state: F.Column, match: F.Column) -> F.Column:
-        start = state["at"] + F.length(match["before"])
-        end = start + F.coalesce(F.length(match["all"]), F.lit(0))
-        span = F.array(F.struct(start.alias("start"), F.lit(number).alias("rule"), end.alias("end")))
-        spans = F.when(F.length(match["value"]) >= rule.least, F.concat(state["spans"], span)).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+    def spans(found: F.Column) -> F.Column:
+        steps = F.transform(found, lambda m: m["before"] + F.coalesce(m["all"], F.lit(0)))
+
+        def placed(at: F.Column) -> F.Column:
+            span = lambda m, i: F.when(m["value"] >= rule.least, F.struct(
+                (F.get(at, i) + m["before"]).alias("start"), F.lit(number).alias("rule"), F.get(at, i + 1).alias("end")))
+            return F.array_compact(F.transform(found, span))
+
+        return _bound(_running(steps, lambda a, b: a + b), placed)
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-    return F.aggregate(found, start, step, lambda state: state["spans"])
+    return _bound(found, spans).cast(SPAN)
 
 
 def _quick(rule: Rule) -> str:
@@ -196,17 +229,28 @@ def described(spans: F.Column, rules: Sequence[Rule] = RULES) -> F.Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["rule"]), s["start"], s["end"])), ",")
 
 
+def _stretch(pieces: F.Column, start: F.Column, end: F.Column) -> F.Column:
+    """The code points from ``start`` to ``end`` of a text cut into pieces of ``PIECE``."""
+    first, last = F.floor(start / PIECE).cast("int"), F.floor(end / PIECE).cast("int")
+    part = lambda piece, at, size: F.coalesce(F.substring(F.get(pieces, piece), at, size), F.lit(""))
+    between = F.array_join(F.slice(pieces, first + 2, last - first - 1), "")
+    across = F.concat(part(first, start % PIECE + 1, F.lit(PIECE)), between, part(last, F.lit(1), end % PIECE))
+    return F.when(first == last, part(first, start % PIECE + 1, end - start)).otherwise(across)
+
+
 def redacted(text: F.Column, spans: F.Column, mark: str = "[REDACTED]") -> F.Column:
-    """The text with ``mark`` in place of each span; spans that overlap share one."""
-
-    def step(state: F.Column, span: F.Column) -> F.Column:
-        fresh = span["start"] >= state["at"]
-        gap = F.concat(F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit(mark))
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(state["done"], gap)).otherwise(state["done"]).alias("done"),
-        )
-
-    begun = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-    rest = F.aggregate(spans, begun, step, lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    """The text with ``mark`` in place of each span; spans that overlap share one.
+
+    Finding a place in a text reads it from its start, so the text is first cut into short pieces.
+    """
+
+    def marked(pieces: F.Column, reached: F.Column) -> F.Column:
+        before = lambda span, i: F.when(
+            span["start"] >= F.get(reached, i), F.concat(_stretch(pieces, F.get(reached, i), span["start"]), F.lit(mark)))
+        rest = _stretch(pieces, F.element_at(reached, -1), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, before), ""), rest)
+
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    ends = F.transform(spans, lambda span: span["end"])
+    done = _bound(pieces, lambda p: _bound(_running(ends, lambda a, b: F.greatest(a, b)), lambda reached: marked(p, reached)))
+    return F.when(F.size(spans) > 0, done).otherwise(text)
