@@ -8,9 +8,10 @@ against independent hashes, and steps above every kept rank are never drawn.
 
 Documents with equal sets form a class, of which one member goes on. Classes that agree in
 a band of the signature meet in a bucket, where whole sets are compared; only links that
-join groups are passed on. Buckets of any size are compared in full, in blocks of bounded
-size that each hold two parts of the bucket. Linked classes are grouped by passing the
-smallest id along.
+join groups are passed on. Buckets with the same members count as one. A large bucket is dealt
+into parts of bounded size, each with the bucket's first member, which links most of the others.
+The few that are not linked to the bucket's largest group then meet all parts, so every bucket is
+compared in full. Linked classes are grouped by passing the smallest id along.
 
 Texts without words have empty sets and stand alone, as do rows without an id. Rows that
 share an id count as one document. A link at the threshold is missed with a chance of
@@ -31,7 +32,8 @@ from retail_analytics.llm import words as w
 from retail_analytics.llm.tables import text_bytes, written
 
 BANDS, ROWS = 24, 4
-BLOCK = 1000
+BLOCK = 1000  # sets in a part of a bucket
+BLOCK_SHINGLES = 1 << 22  # and their shingles, of 8 bytes each
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -151,7 +153,7 @@ def _compare(sets: DataFrame, similarity: float) -> DataFrame:
                     found += links()
                     ids, held, current = [], [], block
                 ids.append(doc)
-                held.append(np.frombuffer(data.as_buffer(), dtype=np.uint32))
+                held.append(np.frombuffer(data.as_buffer(), dtype=np.uint64))
             yield _pairs(found)
         yield _pairs(links())
 
@@ -164,18 +166,13 @@ def _pairs(links: list[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def _with_sets(documents: DataFrame, length: int) -> DataFrame:
-    """(block, doc_id, shingles) for each of a document's ``blocks``.
-
-    Shingles are 4 bytes here. Within two sets of a thousand, one pair in 4000 shares one
-    shingle too many that way.
-    """
+    """(block, doc_id, shingles) for each of a document's ``blocks``."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in w.blocks(batch.column("text")):
                 sets, first = shingle_sets(w.split(w.LOWER_CASE[block.data], block.bounds), length)
-                small = (sets >> np.uint64(32)).astype(np.uint32)
-                data = [small[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
+                data = [sets[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[block.rows], batch.column("blocks")[block.rows], pa.array(data, pa.binary())],
                     names=["doc_id", "blocks", "shingles"],
@@ -185,6 +182,48 @@ def _with_sets(documents: DataFrame, length: int) -> DataFrame:
     return sets.select(F.explode("blocks").alias("block"), "doc_id", "shingles")
 
 
+def _parts(count: F.Column, shingles: F.Column) -> F.Column:
+    """How many parts keep to the bounds of a block."""
+    return F.ceil(F.greatest(count / BLOCK, shingles / BLOCK_SHINGLES))
+
+
+def _buckets(classes: DataFrame) -> DataFrame:
+    """(member, n_shingles, bucket, first, parts) for each class that shares a band with others."""
+    agreeing = classes.select("member", "n_shingles", F.posexplode("bands").alias("band", "value"))
+    agreeing = agreeing.select("member", "n_shingles", F.xxhash64("band", "value").alias("value"))
+    shared = agreeing.groupBy(F.col("value").alias("of_value")).agg(
+        F.count("*").alias("n"), F.min("member").alias("first"), F.bit_xor(F.xxhash64("member")).alias("members"), F.sum("n_shingles").alias("size"),
+    ).where("n > 1")
+    shared = written(shared.select("of_value", F.xxhash64("n", "first", "members").alias("bucket"), "first", _parts(F.col("n"), F.col("size")).alias("parts")), "buckets")
+    met = agreeing.join(shared, F.col("value") == F.col("of_value"))
+    return written(met.select("member", "n_shingles", "bucket", "first", "parts").distinct(), "members")
+
+
+def _first_blocks(met: DataFrame) -> DataFrame:
+    """(member, block): every member in one part of its bucket, the first member in all."""
+    all_parts = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    own = F.array(F.pmod(F.xxhash64("member"), F.col("parts")))
+    part = F.explode(F.when(F.col("member") == F.col("first"), all_parts).otherwise(own))
+    return met.select("member", "bucket", part.alias("part")).select("member", F.xxhash64("bucket", "part").alias("block"))
+
+
+def _further_blocks(large: DataFrame, linked: DataFrame) -> DataFrame:
+    """(member, block) by which members outside their bucket's largest group meet all others."""
+    rooted = large.join(linked, F.col("member") == F.col("id"), "left").withColumn("root", F.coalesce("root", "member"))
+    order = F.struct("n", "root")
+    split = rooted.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size")).groupBy(F.col("bucket").alias("of_bucket")).agg(
+        F.max_by("root", order).alias("main"), (F.sum("n") - F.max("n")).alias("n"), (F.sum("size") - F.max_by("size", order)).alias("size"),
+    ).where("n > 0").select("of_bucket", "main", _parts(F.col("n"), F.col("size")).alias("outer_parts"))
+    rows = rooted.join(split, F.col("bucket") == F.col("of_bucket"))
+    spread = lambda parts: F.pmod(F.xxhash64("member"), F.col(parts))
+    each = lambda parts, block: F.transform(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1), block)
+    inner, outer = spread("parts"), spread("outer_parts")
+    pair = lambda kind, a, b: F.xxhash64("bucket", F.lit(kind), a, b)
+    as_inner = each("outer_parts", lambda k: pair("inner", inner, k))
+    as_outer = F.concat(each("parts", lambda k: pair("inner", k, outer)), each("outer_parts", lambda k: pair("outer", F.least(k, outer), F.greatest(k, outer))))
+    return rows.select("member", F.explode(F.when(F.col("root") == F.col("main"), as_inner).otherwise(as_outer)).alias("block"))
+
+
 def groups(links: DataFrame) -> DataFrame:
     """(id, root): every linked id with the smallest id it reaches.
 
@@ -221,19 +260,20 @@ def find_groups(documents: DataFrame, length: int = 5, similarity: float = 0.8)
     sketches = written(_sketches(rows, length), "sketches")
     classes = written(
         sketches.where("doc_id is not null and set_key is not null").groupBy("set_key").agg(
-            F.min("doc_id").alias("member"), F.first("bands").alias("bands")
+            F.min("doc_id").alias("member"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n_shingles")
         ), "classes",
     )
-    agreeing = classes.select("member", F.posexplode("bands").alias("band", "value")).select("member", F.xxhash64("band", "value").alias("bucket"))
-    shared = agreeing.groupBy(F.col("bucket").alias("of_bucket")).agg(F.count("*").alias("n")).where("n > 1")
-    parts = F.ceil(F.col("n") / BLOCK)
-    part = F.pmod(F.xxhash64("member"), parts)
-    other = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
-    met = agreeing.join(written(shared, "buckets"), F.col("bucket") == F.col("of_bucket")).select("member", "bucket", part.alias("part"), other.alias("other"))
-    block = F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other"))
-    blocks = written(met.groupBy("member").agg(F.collect_set(block).alias("blocks")), "blocks")
-    sets = _with_sets(rows.join(blocks, F.col("doc_id") == F.col("member")).select("doc_id", "blocks", "text"), length)
-    linked = groups(_compare(sets.repartition("block").sortWithinPartitions("block"), similarity))
+
+    def links(blocks: DataFrame) -> DataFrame:
+        of_member = written(blocks.groupBy("member").agg(F.collect_set("block").alias("blocks")), "blocks")
+        sets = _with_sets(rows.join(of_member, F.col("doc_id") == F.col("member")).select("doc_id", "blocks", "text"), length)
+        return written(_compare(sets.repartition("block").sortWithinPartitions("block"), similarity), "links")
+
+    met = _buckets(classes)
+    found = links(_first_blocks(met))
+    linked, large = groups(found), met.where("parts > 1")
+    if not large.isEmpty():
+        linked = groups(found.union(links(_further_blocks(large, linked))))
 
     roots = classes.select(F.col("set_key").alias("of_set"), "member").join(linked, F.col("member") == F.col("id"), "left")
     roots = roots.select("of_set", F.coalesce("root", "member").alias("root"))
