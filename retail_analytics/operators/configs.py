@@ -229,3 +229,28 @@ def key_inventory(lines: DataFrame) -> DataFrame:
             F.count_distinct("value").alias("distinct_values"),
         )
     )
+
+
+def config_drift(files: DataFrame) -> DataFrame:
+    """Keys whose values in a host's file are not those that over half of all decodable files have.
+
+    A key's values are a list in line order, empty where the key is missing. ``found`` is the host's
+    list, ``usual`` that of most files; keys without such a list yield nothing.
+    """
+    hosts = decodable_files(files).select("host")
+    in_order = F.array_sort(F.collect_list(F.struct("line_no", "value")))
+    held = config_entries(config_lines(files)).groupBy("host", "key").agg(in_order["value"].alias("found"))
+    most = lambda count: 2 * count > hosts.agg(F.count(F.lit(1))).scalar()
+    lists = held.groupBy("key", "found").agg(F.count(F.lit(1)).alias("files"))
+    common = lists.filter(most(F.col("files"))).select("key", F.col("found").alias("usual"))
+    rare = lists.groupBy("key").agg(F.sum("files").alias("files")).filter(
+        most(hosts.agg(F.count(F.lit(1))).scalar() - F.col("files"))).select("key", F.array().cast("array<string>").alias("usual"))
+    different = held.join(common.unionByName(rare), "key").filter(F.col("found") != F.col("usual"))
+
+    # Over half of the files hold each common key, so there are at most twice as many as keys in a file.
+    expected = common.agg(F.collect_list("key")).scalar()
+    keys = hosts.join(held.groupBy("host").agg(F.collect_list("key").alias("keys")), "host", "left")
+    lacking = F.array_except(expected, F.coalesce("keys", F.array().cast("array<string>")))
+    missing = keys.select("host", F.explode(lacking).alias("key")).join(common, "key")
+    return different.select("host", "key", "found", "usual").unionByName(
+        missing.select("host", "key", F.array().cast("array<string>").alias("found"), "usual"))

@@ -131,6 +131,11 @@ def config_key_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cfg.key_inventory(_lines(spark, tables_dir))
 
 
+def config_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terminals whose configuration differs from what most of the fleet has."""
+    return cfg.config_drift(_files(spark, tables_dir))
+
+
 def config_set_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cfg.rewritten_lines(_files(spark, tables_dir), [lambda lines: rules.set_values(lines, SET_RULES)])
 
@@ -203,6 +208,14 @@ SELECT key, count(DISTINCT host) AS hosts, count(*) AS lines, count(DISTINCT val
 FROM ({CONFIG_ENTRIES_SQL}) GROUP BY key
 """
 
+CONFIG_DRIFT_SQL = f"""
+WITH e AS MATERIALIZED ({CONFIG_ENTRIES_SQL}), hosts AS (SELECT host FROM config_files EXCEPT SELECT host FROM ({FILE_BYTES_SQL}) WHERE list_contains(b, '98')),
+lists AS (SELECT h.host, k.key, coalesce(list(value ORDER BY line_no) FILTER (line_no IS NOT NULL), []) AS found
+          FROM hosts h CROSS JOIN (SELECT DISTINCT key FROM e) k LEFT JOIN e ON e.host = h.host AND e.key = k.key GROUP BY ALL),
+usual AS (SELECT key, found AS usual FROM lists GROUP BY ALL HAVING 2 * count(*) > (SELECT count(*) FROM hosts))
+SELECT host, key, found, usual FROM lists JOIN usual USING (key) WHERE found <> usual
+"""
+
 CONFIG_SET_VALUES_SQL = f"""
 SELECT host, line_no,
        CASE WHEN strpos(line, '=') = 0 THEN line
