@@ -8,6 +8,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from retail_analytics.operators import configs as cfg
 from retail_analytics.plans import configs as jobs
 from tests import config_reference as ref
 from tests.compare import assert_same, rows_of
@@ -145,3 +146,12 @@ def test_host_fleet_report(spark, folder):
         (h, ksa.get(h), *cfg.get(h, (False, None, None, None))) for h in set(ksa) | set(cfg)
     ]
     assert_same(rows_of(hosts.host_fleet_report(spark, folder)), _norm(expected))
+
+
+def test_drift_from_the_usual_values(spark):
+    files = {"a": b"k=1\r\nk=2\r\n", "b": b"k=1\nk=2", "c": b"k=1\nk=2\nx=", "d": b"k=2\nk=1", "e": b"", "f": b"k=\x98"}
+    rows = spark.createDataFrame([(h, bytearray(c), None) for h, c in files.items()], "host string, content binary, captured_at timestamp")
+    found = {(r["host"], r["key"]): (r["found"], r["usual"]) for r in cfg.config_drift(rows).collect()}
+    usual = ["1", "2"]
+    assert found == {("c", "x"): ([""], []), ("d", "k"): (["2", "1"], usual), ("e", "k"): ([], usual)}
+    assert cfg.config_drift(rows.limit(0)).count() == 0
