@@ -10,6 +10,10 @@ Plan shape: the minimum is a grouped aggregate (partial aggregation map-side) jo
 back to the lots on (warehouse, item, price). Keying the join on the price as well
 spreads a hot item over many partitions, unlike a window partitioned by item. The
 cheapest lots are found before links multiply them.
+
+An item with many links and many lots returns their product. Its links and lots are cut
+into blocks, and each pair of blocks is joined on its own, so that the rows of one item
+are made by many tasks.
 """
 
 from __future__ import annotations
@@ -21,6 +25,10 @@ from retail_analytics.functions.lots import lot_fields
 from retail_analytics.operators.inventory import select_lots, with_reserved
 from retail_analytics.sources.tables import LOT_COLUMNS
 
+# Links and lots in a block of a busy item. Lots are the wider rows, so they are copied less often.
+LINK_BLOCK = 2000
+LOT_BLOCK = 250
+
 
 def eligible_links(links: DataFrame) -> DataFrame:
     """Links that offer the linked item (quantity exactly 0); repeats kept."""
@@ -50,9 +58,55 @@ def _offered(links: DataFrame) -> DataFrame:
     return eligible_links(links).select(F.col("tmc_id").alias("source_tmc_id"), F.col("stmc_id").alias("tmc_id"))
 
 
+def _busy_items(links: DataFrame, lots: DataFrame) -> DataFrame:
+    """Items whose links times lots exceed one pair of blocks, with their numbers of blocks.
+
+    Such an item has over 1,400 links and lots together, so the list stays small beside the tables.
+    """
+    n_links = _offered(links).groupBy("tmc_id").agg(F.count(F.lit(1)).alias("n_links"))
+    n_lots = lots.groupBy("tmc_id").agg(F.count(F.lit(1)).alias("n_lots"))
+    return (
+        n_links.join(n_lots, "tmc_id")
+        .filter(F.col("n_links") * F.col("n_lots") > LINK_BLOCK * LOT_BLOCK)
+        .select(
+            "tmc_id",
+            F.ceil(F.col("n_links") / LINK_BLOCK).alias("link_blocks"),
+            F.ceil(F.col("n_lots") / LOT_BLOCK).alias("lot_blocks"),
+        )
+    )
+
+
+def _lots_by_link(links: DataFrame, lots: DataFrame, busy: DataFrame) -> DataFrame:
+    """``source_tmc_id`` and the lot's columns for each offering link and each lot of its item.
+
+    Every link and every lot of a busy item falls into one block and is copied once for each block
+    of the other side, so each pair meets exactly once. Copies of a link are numbered, to spread too.
+    """
+    link_blocks, lot_blocks = (F.coalesce(F.col(c), F.lit(1)) for c in ("link_blocks", "lot_blocks"))
+    numbered = (
+        _offered(links).groupBy("source_tmc_id", "tmc_id").agg(F.count(F.lit(1)).alias("copies"))
+        .select("source_tmc_id", "tmc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    )
+    link_side = numbered.join(F.broadcast(busy), "tmc_id", "left").select(
+        "source_tmc_id", "tmc_id",
+        F.pmod(F.xxhash64("source_tmc_id", "copy"), link_blocks).alias("link_block"),
+        F.explode(F.sequence(F.lit(0), lot_blocks - 1)).alias("lot_block"),
+    )
+    lot_side = lots.join(F.broadcast(busy), "tmc_id", "left").select(
+        *lots.columns,
+        F.pmod(F.xxhash64("idd"), lot_blocks).alias("lot_block"),
+        F.explode(F.sequence(F.lit(0), link_blocks - 1)).alias("link_block"),
+    )
+    # The result can be far larger than both sides, so tasks are not merged by the size of what they read.
+    spark = lots.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    keys = ["tmc_id", "link_block", "lot_block"]
+    return lot_side.repartition(tasks, *keys).join(link_side.hint("merge"), keys).select("source_tmc_id", *lots.columns)
+
+
 def linked_lots(links: DataFrame, lots: DataFrame) -> DataFrame:
     """Every lot of every item offered through a zero-quantity link."""
-    return _offered(links).join(lots, "tmc_id", "inner").select("source_tmc_id", *LOT_COLUMNS)
+    return _lots_by_link(links, lots.select(*LOT_COLUMNS), _busy_items(links, lots))
 
 
 def cheapest_linked_lots(
@@ -71,20 +125,25 @@ def cheapest_linked_lots(
     if item is not None:  # only the offered items' lots need a minimum
         lots = lots.join(_offered(links).select("tmc_id").distinct(), "tmc_id", "left_semi").select(*lots.columns)
     cheapest = at_min_price_lots(lots)
+    if item is None:
+        return _lots_by_link(links, cheapest, _busy_items(links, cheapest))
     result = _offered(links).join(cheapest, "tmc_id", "inner")
-    if warehouse is not None and item is not None:
-        return result.select(*LOT_COLUMNS)
-    return result.select("source_tmc_id", *LOT_COLUMNS)
+    return result.select(*LOT_COLUMNS) if warehouse is not None else result.select("source_tmc_id", *LOT_COLUMNS)
 
 
 def linked_lots_with_reserv(links: DataFrame, lots: DataFrame, reserved: DataFrame) -> DataFrame:
-    """Cheapest linked lots with decoded lot attributes and reserved quantity."""
+    """Cheapest linked lots with decoded lot attributes and reserved quantity.
+
+    Both are added to each lot once, before links multiply it.
+    """
+    cheapest = at_min_price_lots(lots)
     fields = lot_fields(F.col("measure_name"))
-    return with_reserved(cheapest_linked_lots(links, lots), reserved).select(
-        "source_tmc_id", "loc_warehouse_id", "idd", "tmc_id", "measure_name", "price_p_all", "rest",
+    shown = with_reserved(cheapest, reserved).select(
+        "loc_warehouse_id", "idd", "tmc_id", "measure_name", "price_p_all", "rest",
         *[fields[c].alias(c) for c in ("date_end", "date_open", "cell_number", "series")],
         "reserv",
     )
+    return _lots_by_link(links, shown, _busy_items(links, cheapest))
 
 
 def linked_items_without_stock(links: DataFrame, lots: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -58,6 +59,32 @@ def test_cheapest_linked_lots_keep_ties_and_sold_out(spark):
     assert [(r["loc_warehouse_id"], r["source_tmc_id"], r["stmc_id"]) for r in missing] == [(1, 10, 30)]
 
 
+def test_linked_lots_of_busy_items_pair_each_link_and_lot_once(spark, monkeypatch):
+    monkeypatch.setattr(lk, "LINK_BLOCK", 3)
+    monkeypatch.setattr(lk, "LOT_BLOCK", 2)
+    stock = [(idd, 1 + idd % 2, 20, 5, idd % 3, f"L{idd}") for idd in range(1, 10)] + [(50, 1, 30, 5, 1, "a"), (51, 1, 40, 5, 1, "b")]
+    pairs = [(source, 20) for source in (1, 2, 3, 4, 5, 6, 7, 20, 7, 7, 7, 7, None)] + [(1, 30), (1, 30), (2, 60)]
+    lots = _lots(spark, stock)
+    links = spark.createDataFrame([(*pair, D(0)) for pair in pairs] + [(9, 20, D(1)), (9, 20, None)], schema("add_tmc"))
+    expected = Counter((source, lot[0]) for source, item in pairs for lot in stock if lot[2] == item)
+    assert Counter((r["source_tmc_id"], r["idd"]) for r in lk.linked_lots(links, lots).collect()) == expected
+    cheapest = Counter((r["source_tmc_id"], r["idd"]) for r in lk.cheapest_linked_lots(links, lots).collect())
+    assert cheapest == expected  # one price, and every item has stock
+    reserved = spark.createDataFrame([(20, "L4", D("2.5"))], "tmc_id bigint, measure_name string, reserv decimal(19,4)")
+    shown = lk.linked_lots_with_reserv(links, lots, reserved).collect()
+    assert Counter((r["source_tmc_id"], r["idd"]) for r in shown) == expected
+    assert {(r["idd"], r["reserv"]) for r in shown if r["reserv"]} == {(4, D("2.5000"))}
+
+
+def test_linked_lots_of_a_busy_item_are_spread_over_tasks(spark):
+    lots = _lots(spark, [(idd, 1, 20, 5, 1, "L") for idd in range(2000)]).coalesce(1)
+    links = spark.createDataFrame([(source, 20, D(0)) for source in range(5000)], schema("add_tmc")).coalesce(1)
+    for result in (lk.linked_lots(links, lots), lk.cheapest_linked_lots(links, lots)):
+        sizes = [r["count"] for r in result.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+        assert sum(sizes) == 10_000_000
+        assert max(sizes) < 2_500_000
+
+
 def test_empty_inputs(spark):
     empty_log = spark.createDataFrame([], schema("access_log"))
     assert tuple(lg.log_summary(empty_log).first()) == (0, 0, 0)
