op3_secret_scan: move only texts that may hold a secret

Symptom: the secret scan shuffled more than it read: every text was moved to meet the few ids found by the trigram index.
Evidence: over 0.51 GB of documents, 567 MB were shuffled, 563 of them texts, for about 5,000 candidates among 256,410 documents.
Fix: the candidates are written first, and a bit filter of bounded size tells which texts may be among them; only those are joined, all others are scanned where they are read. The documents are read once more for this. Near-duplicate search uses the same filter.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 400 -> 338 s, shuffle 0.69 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.81 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 2240 -> 1784 s, shuffle 6.88 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 18.13 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 0.6 GB of input CPU 262 -> 222 s, shuffle 0.20 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.53 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -29,12 +29,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_analytics.llm import words as w
-from retail_analytics.llm.tables import text_bytes, written
+from retail_analytics.llm.tables import text_bytes, with_likely, written
 
 BANDS, ROWS = 24, 4
 BLOCK = 1000  # sets in a part of a bucket
 BLOCK_SHINGLES = 1 << 22  # and their shingles, of 8 bytes each
-FILTER_BITS = 1 << 24
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -183,20 +182,6 @@ def _with_sets(documents: DataFrame, length: int) -> DataFrame:
     return sets.select(F.explode("blocks").alias("block"), "doc_id", "shingles")
 
 
-def _likely(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """``rows`` without most of those whose doc_id is no member, so that fewer texts are moved.
-
-    Each member sets one of ``FILTER_BITS`` bits, so the broadcast table has at most a 64th as many
-    rows, whatever the number of members. With more members it lets more rows pass, but never loses one.
-    """
-    bit = lambda column: F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
-    word = lambda column: F.shiftright(bit(column), 6)
-    set_bits = F.expr("bit_or(shiftleft(1L, cast(place as int)))").alias("set_bits")
-    words = members.select(word("member").alias("word"), (bit("member") % 64).alias("place")).groupBy("word").agg(set_bits)
-    held = rows.join(F.broadcast(words), word("doc_id") == F.col("word"))
-    return held.where(F.getbit("set_bits", (bit("doc_id") % 64).cast("int")) == 1).select(*rows.columns)
-
-
 def _parts(count: F.Column, shingles: F.Column) -> F.Column:
     """How many parts keep to the bounds of a block."""
     return F.ceil(F.greatest(count / BLOCK, shingles / BLOCK_SHINGLES))
@@ -281,7 +266,8 @@ def find_groups(documents: DataFrame, length: int = 5, similarity: float = 0.8)
 
     def links(blocks: DataFrame) -> DataFrame:
         of_member = written(blocks.groupBy("member").agg(F.collect_set("block").alias("blocks")), "blocks")
-        sets = _with_sets(_likely(rows, of_member).join(of_member, F.col("doc_id") == F.col("member")).select("doc_id", "blocks", "text"), length)
+        likely = with_likely(rows, "doc_id", of_member.select("member")).where("likely")
+        sets = _with_sets(likely.join(of_member, F.col("doc_id") == F.col("member")).select("doc_id", "blocks", "text"), length)
         return written(_compare(sets.repartition("block").sortWithinPartitions("block"), similarity), "links")
 
     met = _buckets(classes)

@@ -4,6 +4,7 @@ From each rule's pattern comes a query of trigrams that every match must hold: a
 of sets that must all occur. The index lists, for each trigram that any rule asks for, the
 documents that hold it in either case. Intersecting these lists leaves candidates, on which
 the pattern itself then runs. Rules whose pattern requires no trigram run on every text.
+Only texts that may be candidates are moved to meet the index; all others stay where they are read.
 
 Spans count code points, end exclusive. NULL and empty texts hold nothing. Rows that repeat
 an id are scanned one by one.
@@ -18,6 +19,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retail_analytics.llm.tables import with_likely, written
+
 
 class Rule(NamedTuple):
     kind: str
@@ -211,8 +214,10 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
     rest = F.struct(F.lit(0).alias("_"), *[documents[c] for c in names if c not in ("doc_id", "text")])
     rows = documents.select("doc_id", "text", rest.alias("others"))
     if trigrams:
-        possible = candidates(trigram_index(documents, trigrams), rules)
-        rows = rows.join(possible, F.col("doc_id").eqNullSafe(F.col("of_doc")), "left")
+        possible = written(candidates(trigram_index(documents, trigrams), rules), "candidates")
+        rows = with_likely(rows, "doc_id", possible.select("of_doc"))
+        likely = rows.where("likely").join(possible, F.col("doc_id").eqNullSafe(F.col("of_doc")), "left")
+        rows = likely.unionByName(rows.where("not likely"), allowMissingColumns=True)
     spans = []
     for n, (rule, query) in enumerate(zip(rules, queries)):
         run = F.col("text").rlike(_quick(rule))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from retail_analytics.sources.storage import output_path
 from retail_analytics.sources.tables import table_path
 
+FILTER_BITS = 1 << 24
+
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan one text table; Spark opens the path, so any store it knows will do."""
@@ -41,6 +43,20 @@ def numbered(df: DataFrame) -> DataFrame:
     return written(rows, "numbered")
 
 
+def with_likely(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """``rows`` with ``likely``: true wherever ``column`` is in the single column of ``ids``, and seldom elsewhere.
+
+    Each id sets one of ``FILTER_BITS`` bits, so the broadcast table has at most a 64th as many rows,
+    whatever the number of ids. With more ids more rows are likely, but none is ever missed; NULL is an id too.
+    """
+    bit = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
+    word = lambda c: F.shiftright(bit(c), 6)
+    set_bits = F.expr("bit_or(shiftleft(1L, cast(place as int)))").alias("set_bits")
+    words = ids.select(word(ids.columns[0]).alias("word"), (bit(ids.columns[0]) % 64).alias("place")).groupBy("word").agg(set_bits)
+    is_set = F.getbit("set_bits", (bit(column) % 64).cast("int")) == 1
+    return rows.join(F.broadcast(words), word(column) == F.col("word"), "left").select(*rows.columns, F.coalesce(is_set, F.lit(False)).alias("likely"))
+
+
 def text_bytes(column: str = "text") -> F.Column:
     """The UTF-8 bytes of a text column; NULL counts as empty."""
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
