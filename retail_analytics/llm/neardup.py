op4_superminhash: move the sets of close texts once, not once a band

Symptom: near-duplicate grouping shuffled almost twice its input, most of it whole shingle sets.
Evidence: over 0.51 GB of documents, 39,695 likely members were sent as 167,876 sets (511 of 949 MB in a profile), as close texts agree in many bands and each band had a bucket of its own.
Fix: bands with the same smallest member share one bucket. Every pair that met before still meets; parts of large buckets keep their bounds.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 405 -> 541 s, shuffle 0.80 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 2.08 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2998 -> 2041 s, shuffle 12.42 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 20.84 -> 20.76 GB, longest task 39 -> 36 s, peak JVM execution memory of a task 705 -> 638 MB; with hot keys, at 0.6 GB of input CPU 800 -> 470 s, shuffle 0.78 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.76 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 103 -> 69 MB.

@@ -8,8 +8,9 @@ against independent hashes, and steps above every kept rank are never drawn.
 
 Documents with equal sets form a class, of which one member goes on. Classes that agree in
 a band of the signature meet in a bucket, where whole sets are compared; only links that
-join groups are passed on. Buckets with the same members count as one. A large bucket is dealt
-into parts of bounded size, each with the bucket's first member, which links most of the others.
+join groups are passed on. The bands with the same smallest member share one bucket, so that
+close texts, which agree in many bands, move their sets once and not once a band. A large bucket is dealt
+into parts of bounded size, each with the bucket's smallest member, which links most of the others.
 The few that are not linked to the bucket's largest group then meet all parts, so every bucket is
 compared in full. Linked classes are grouped by passing the smallest id along.
 
@@ -188,22 +189,25 @@ def _parts(count: F.Column, shingles: F.Column) -> F.Column:
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
-    """(member, n_shingles, bucket, first, parts) for each class that shares a band with others."""
+    """(member, n_shingles, bucket, parts) for each class that shares a band with others.
+
+    ``bucket`` is the smallest member that agrees in the band.
+    """
     agreeing = classes.select("member", "n_shingles", F.posexplode("bands").alias("band", "value"))
     agreeing = agreeing.select("member", "n_shingles", F.xxhash64("band", "value").alias("value"))
-    shared = agreeing.groupBy(F.col("value").alias("of_value")).agg(
-        F.count("*").alias("n"), F.min("member").alias("first"), F.bit_xor(F.xxhash64("member")).alias("members"), F.sum("n_shingles").alias("size"),
-    ).where("n > 1")
-    shared = written(shared.select("of_value", F.xxhash64("n", "first", "members").alias("bucket"), "first", _parts(F.col("n"), F.col("size")).alias("parts")), "buckets")
-    met = agreeing.join(shared, F.col("value") == F.col("of_value"))
-    return written(met.select("member", "n_shingles", "bucket", "first", "parts").distinct(), "members")
+    shared = agreeing.groupBy(F.col("value").alias("of_value")).agg(F.count("*").alias("n"), F.min("member").alias("bucket")).where("n > 1")
+    shared = written(shared.select("of_value", "bucket"), "buckets")
+    met = written(agreeing.join(shared, F.col("value") == F.col("of_value")).select("member", "n_shingles", "bucket").distinct(), "members")
+    parts = met.groupBy(F.col("bucket").alias("of_bucket")).agg(_parts(F.count("*"), F.sum("n_shingles")).alias("parts"))
+    large = written(parts.where("parts > 1"), "large")
+    return met.join(large, F.col("bucket") == F.col("of_bucket"), "left").select(*met.columns, F.coalesce("parts", F.lit(1).cast("long")).alias("parts"))
 
 
 def _first_blocks(met: DataFrame) -> DataFrame:
-    """(member, block): every member in one part of its bucket, the first member in all."""
+    """(member, block): every member in one part of its bucket, the smallest member in all."""
     all_parts = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
     own = F.array(F.pmod(F.xxhash64("member"), F.col("parts")))
-    part = F.explode(F.when(F.col("member") == F.col("first"), all_parts).otherwise(own))
+    part = F.explode(F.when(F.col("member") == F.col("bucket"), all_parts).otherwise(own))
     return met.select("member", "bucket", part.alias("part")).select("member", F.xxhash64("bucket", "part").alias("block"))
 
 

@@ -53,3 +53,11 @@ def test_pair_below_the_threshold_stays_apart_though_half_hashes_agree():
     other = np.append(shared, [np.uint64((1 << 60) + 1), *(np.uint64(1 << k) for k in range(42, 60))])
     assert neardup.joining_links([one, other], 0.8) == []
     assert neardup.joining_links([one, one[:-1]], 0.8) == [(0, 1)]
+
+
+def test_texts_that_agree_in_many_bands_move_their_sets_once(spark):
+    bands = {1: [7, 7, 7], 2: [7, 7, 0], 3: [7, 7, 1], 4: [7, 2, 7], 5: [7, 3, 7], 8: [4, 9, 4], 9: [5, 9, 5], 10: [6, 6, 6]}
+    classes = spark.createDataFrame([(m, 100, b) for m, b in bands.items()], "member long, n_shingles long, bands array<long>")
+    met = neardup._buckets(classes)
+    assert sorted((r.bucket, r.member, r.parts) for r in met.collect()) == [(1, m, 1) for m in range(1, 6)] + [(8, 8, 1), (8, 9, 1)]
+    assert neardup._first_blocks(met).count() == 7
