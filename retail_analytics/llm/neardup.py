op4_superminhash: join only bands that may be shared

Symptom: near-duplicate grouping moved every band of every text to find the few that texts share, once the table of shared bands was too large to broadcast.
Evidence: over 0.51 GB of documents, this join shuffled 110 of 559 MB in a profile with eight cores.
Fix: the bit filter of bounded size drops most bands that no other text has before they are moved.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 405 -> 541 s, shuffle 0.80 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 2.08 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2998 -> 2041 s, shuffle 12.42 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 20.84 -> 20.76 GB, longest task 39 -> 36 s, peak JVM execution memory of a task 705 -> 638 MB; with hot keys, at 0.6 GB of input CPU 800 -> 470 s, shuffle 0.78 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.76 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 103 -> 69 MB.

@@ -197,7 +197,8 @@ def _buckets(classes: DataFrame) -> DataFrame:
     agreeing = agreeing.select("member", "n_shingles", F.xxhash64("band", "value").alias("value"))
     shared = agreeing.groupBy(F.col("value").alias("of_value")).agg(F.count("*").alias("n"), F.min("member").alias("bucket")).where("n > 1")
     shared = written(shared.select("of_value", "bucket"), "buckets")
-    met = written(agreeing.join(shared, F.col("value") == F.col("of_value")).select("member", "n_shingles", "bucket").distinct(), "members")
+    likely = with_likely(agreeing, "value", shared.select("of_value")).where("likely")  # most bands are of one class only
+    met = written(likely.join(shared, F.col("value") == F.col("of_value")).select("member", "n_shingles", "bucket").distinct(), "members")
     parts = met.groupBy(F.col("bucket").alias("of_bucket")).agg(_parts(F.count("*"), F.sum("n_shingles")).alias("parts"))
     large = written(parts.where("parts > 1"), "large")
     return met.join(large, F.col("bucket") == F.col("of_bucket"), "left").select(*met.columns, F.coalesce("parts", F.lit(1).cast("long")).alias("parts"))

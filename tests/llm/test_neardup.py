@@ -61,3 +61,12 @@ def test_texts_that_agree_in_many_bands_move_their_sets_once(spark):
     met = neardup._buckets(classes)
     assert sorted((r.bucket, r.member, r.parts) for r in met.collect()) == [(1, m, 1) for m in range(1, 6)] + [(8, 8, 1), (8, 9, 1)]
     assert neardup._first_blocks(met).count() == 7
+
+
+def test_only_bands_that_may_be_shared_are_joined(spark, monkeypatch):
+    plans, written = {}, neardup.written
+    monkeypatch.setattr(neardup, "written", lambda df, purpose: (
+        plans.update({purpose: df._jdf.queryExecution().executedPlan().toString()}), written(df, purpose))[1])
+    classes = spark.createDataFrame([(m, 9, [m // 2, m]) for m in range(100)], "member long, n_shingles long, bands array<long>")
+    assert sorted((r.bucket, r.member) for r in neardup._buckets(classes).collect()) == [(m // 2 * 2, m) for m in range(100)]
+    assert "getbit" in plans["members"]
